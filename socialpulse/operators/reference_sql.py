@@ -52,6 +52,31 @@ staged AS (
 )
 """
 
+def unicode_lower_sql(expr: str) -> str:
+    """Lower-casing by Unicode default case mapping, as a DuckDB expression."""
+    return (
+        "lower(regexp_replace(replace(" + expr + ", 'İ', 'i̇'), "
+        "'(\\p{L}\\p{M}*)Σ([^\\p{L}\\p{M}]|$)', '\\1ς\\2', 'g'))"
+    )
+
+
+# Distinct valid post lines whose record text is a string, with the decoded text
+# lower-cased, and the first declared language when it is a string.
+DECODED_POSTS_CTE = STAGED_EVENTS_CTE + """
+, decoded_posts AS (
+    SELECT file_name, line_no, "timestamp", repo, path,
+           """ + unicode_lower_sql("json_extract_string(record, '$.text')") + """ AS text,
+           CASE WHEN json_type(record, '$.langs[0]') = 'VARCHAR'
+                THEN json_extract_string(record, '$.langs[0]') END AS lang
+    FROM valid_lines
+    WHERE event_name = 'post' AND json_type(record, '$.text') = 'VARCHAR'
+),
+post_words AS (
+    SELECT "timestamp", lang, regexp_extract_all(text, '[\\p{L}\\p{M}\\p{N}]+') AS words
+    FROM decoded_posts
+)
+"""
+
 STAGE_EVENTS_SQL = STAGED_EVENTS_CTE + "SELECT * FROM staged"
 
 QUARANTINE_LINES_SQL = STAGED_EVENTS_CTE + r"""
