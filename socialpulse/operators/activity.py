@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialpulse.operators.ranking import top_k_per_group
-from socialpulse.operators.reference_sql import STAGED_EVENTS_CTE
+from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.schemas import ACTIVITY_KINDS
 
 

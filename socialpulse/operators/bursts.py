@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialpulse.functions.times import epoch_micros
-from socialpulse.operators.reference_sql import STAGED_EVENTS_CTE
+from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 
 MICROS = 1_000_000
 DEFAULT_LIKES = 50

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.records import record_variant, string_field
 from socialpulse.operators.ranking import top_k
-from socialpulse.operators.reference_sql import STAGED_EVENTS_CTE
+from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.session import checkpoint_root
 from socialpulse.sources.event_log import valid_lines
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.kinds import typed_kind
 from socialpulse.functions.times import floor_minute, epoch_micros
-from socialpulse.operators.reference_sql import STAGED_EVENTS_CTE
+from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
 
 

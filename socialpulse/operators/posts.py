@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.records import record_variant, string_array_field, string_field
 from socialpulse.operators.ranking import top_k
-from socialpulse.operators.reference_sql import STAGED_EVENTS_CTE
+from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
 
 # Address of a liked post: at://AUTHOR/COLLECTION/KEY with non-empty parts.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from socialpulse.functions.records import record_variant, string_array_field, string_field
 from socialpulse.functions.text import hashtags, space_tokens, words
 from socialpulse.operators.ranking import top_k, top_k_per_group
-from socialpulse.operators.reference_sql import DECODED_POSTS_CTE, STAGED_EVENTS_CTE, unicode_lower_sql
+from socialpulse.operators.staging_sql import DECODED_POSTS_CTE, STAGED_EVENTS_CTE, unicode_lower_sql
 from socialpulse.schemas import KEYWORD, STOP_WORDS
 from socialpulse.sources.event_log import valid_lines
 

@@ -1,4 +1,4 @@
-"""Publishing the reference metrics as tables and CSV files.
+"""Publishing the core metrics as tables and CSV files.
 
 ``refresh_metrics`` stages the event log once, writes the staged rows to a table in
 the job folder (a durable, lineage-free input shared by all metrics), computes the
@@ -52,7 +52,7 @@ def stage_to_table(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def compute_metrics(staged: DataFrame) -> dict[str, DataFrame]:
-    """The four reference metrics over one staged relation."""
+    """The four core metrics over one staged relation."""
     return {
         "likes_per_minute": likes.likes_per_minute(staged),
         "fast_likers": bursts.fast_likers(staged),

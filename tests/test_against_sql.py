@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from socialpulse.operators import activity, bursts, commits, graph, likes, posts, quality, reference_sql, staging, words
+from socialpulse.operators import activity, bursts, commits, graph, likes, posts, quality, staging_sql, staging, words
 from socialpulse.sources import tables
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_rows
@@ -26,8 +26,8 @@ def _cases(spark, root):
     st = staging.stage_events(lines)
     edges = graph.follow_edges(lines)
     return {
-        "stage": (st, reference_sql.STAGE_EVENTS_SQL),
-        "quarantine": (staging.quarantine_lines(lines), reference_sql.QUARANTINE_LINES_SQL),
+        "stage": (st, staging_sql.STAGE_EVENTS_SQL),
+        "quarantine": (staging.quarantine_lines(lines), staging_sql.QUARANTINE_LINES_SQL),
         "likes_per_minute": (likes.likes_per_minute(st), likes.LIKES_PER_MINUTE_SQL),
         "typed_scan": (likes.likes_per_minute_typed_scan(lines), likes.LIKES_PER_MINUTE_TYPED_SCAN_SQL),
         "by_kind": (likes.events_per_minute_by_kind(st), likes.EVENTS_PER_MINUTE_BY_KIND_SQL),

@@ -8,7 +8,7 @@ from tests.helpers import event, lines_df
 
 
 def test_event_kind_rules(spark):
-    paths = ["app.bsky.feed.like/3k", "com.example.feed.like/1", "a.b.c.d.e/1", "com.example.note/1", "com.example.note/x.like", None]
+    paths = ["app.example.feed.like/3k", "com.example.feed.like/1", "a.b.c.d.e/1", "com.example.note/1", "com.example.note/x.like", None]
     df = spark.createDataFrame([(p,) for p in paths], "path string")
     got = [tuple(r) for r in df.select(event_kind(F.col("path")), typed_kind(F.col("path"))).collect()]
     assert got == [("like", "like"), ("like", "like"), ("d", "d"), ("", None), ("like", None), (None, None)]
