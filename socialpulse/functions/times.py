@@ -32,9 +32,14 @@ def epoch_seconds_floor(ts: Column) -> Column:
     return F.unix_seconds(ts.cast("timestamp"))
 
 
+def floor_to(ts: Column, grain: str) -> Column:
+    """The timestamp floored to ``grain`` (``second``, ``minute``, ``hour``, ``day``...), kept zoneless."""
+    return F.date_trunc(grain, ts.cast("timestamp")).cast("timestamp_ntz")
+
+
 def floor_minute(ts: Column) -> Column:
     """The timestamp floored to its calendar minute, kept zoneless."""
-    return F.date_trunc("minute", ts.cast("timestamp")).cast("timestamp_ntz")
+    return floor_to(ts, "minute")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

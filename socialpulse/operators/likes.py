@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.functions.kinds import typed_kind
-from socialpulse.functions.times import floor_minute, epoch_micros
+from socialpulse.functions.times import floor_minute, floor_to
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
 
 
-def likes_per_minute(staged: DataFrame, event: str = "like") -> DataFrame:
+def likes_per_minute(staged: DataFrame, event: str = "like", grain: str = "minute") -> DataFrame:
     """Rows of kind ``event`` per calendar minute: ``ts_minute, likes``, ascending.
 
     Any namespace counts (``com.example.feed.like`` is a like); replays count each
-    time; minutes without likes have no row.
+    time; minutes without likes have no row.  ``grain`` coarsens the buckets (for
+    example ``hour``); the column keeps its name.
     """
     return (
         staged.where(F.col("event_name") == event)
-        .groupBy(floor_minute(F.col("timestamp")).alias("ts_minute"))
+        .groupBy(floor_to(F.col("timestamp"), grain).alias("ts_minute"))
         .agg(F.count(F.lit(1)).alias("likes"))
         .orderBy(F.asc_nulls_last("ts_minute"))
     )
@@ -121,3 +122,5 @@ all_minutes AS (
 SELECT m.ts_minute, COALESCE(lpm.likes, 0) AS likes
 FROM all_minutes m LEFT JOIN lpm USING (ts_minute)
 """
+
+METRIC_PREVIEW_SQL = LIKES_PER_MINUTE_SQL.rstrip() + " LIMIT 5\n"

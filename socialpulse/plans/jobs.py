@@ -29,7 +29,7 @@ from socialpulse.plans import incremental, publish, sql_metrics
 from socialpulse.session import use_utc, work_path
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
-from socialpulse.sources.sinks import save_table, write_csv_file, write_ndjson
+from socialpulse.sources.sinks import preview, save_table, write_csv_file, write_ndjson
 
 TIME_KIND_USER = ("timestamp", "event_name", "user_id")
 
@@ -117,6 +117,12 @@ def likes_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return _publish(df, "likes_per_minute", "likes-per-minute.csv", [F.asc("ts_minute")])
 
 
+def metric_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five minutes of the likes-per-minute table, for a quick look after a run."""
+    df = likes.likes_per_minute(_staged(spark, root, ("timestamp", "event_name")))
+    return preview(df, 5, [F.asc("ts_minute")])
+
+
 def likes_per_minute_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Script variant, exported as ``likes_per_minute_python.csv``."""
     df = likes.likes_per_minute_typed_scan(_lines(spark, root))

@@ -74,6 +74,11 @@ def write_ndjson(df: DataFrame, path: str) -> str:
     return path
 
 
+def preview(df: DataFrame, n: int = 5, order_by=()) -> DataFrame:
+    """The first ``n`` rows of a metric table; ordered first when rows must repeat."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file (for inspecting exports)."""
     return spark.read.text(path)

@@ -134,32 +134,47 @@ def stream_events_per_minute_by_kind(spark: SparkSession, landing_folder: str, o
     return table.read(spark).select("ts_minute", "event_name", F.col("n").alias("events"))
 
 
-def stream_publish_likes_csv(
-    spark: SparkSession, landing_folder: str, out: str, every: str = "30 seconds", drain: bool = True, max_files_per_trigger=None
+def publish_stream(
+    changes: DataFrame,
+    keys: list[str],
+    table_dir: str,
+    csv_path: str,
+    checkpoint: str,
+    every: str = "30 seconds",
+    drain: bool = True,
+    order_by=None,
 ):
-    """Keep ``likes-per-minutes.csv`` (``time,likes``) current from the stream.
+    """Keep a metric's table and CSV file current from a stream of changed rows.
 
-    Each micro-batch upserts the changed minutes into the published table and rewrites
-    the CSV file from it.  ``drain=True`` processes the available files and stops;
-    otherwise the query runs with a ``every`` processing-time trigger.
+    ``changes`` is an update-mode aggregate; each micro-batch upserts its rows by
+    ``keys`` into a :class:`VersionedTable` and rewrites the CSV as one file from the
+    new version.  ``drain=True`` processes what is available and stops (returning the
+    final table); otherwise the query runs on an ``every`` processing-time trigger
+    and the running query is returned.
     """
-    staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
-    counts = _windowed_counts(staged.where(F.col("event_name") == "like"), [])
-    table = VersionedTable(f"{out}/table")
-    csv_path = f"{out}/likes-per-minutes.csv"
+    table = VersionedTable(table_dir)
+    order = order_by or [F.asc(k) for k in keys]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(F.col("ts_minute").alias("time"), F.col("n").alias("likes"))
-        table.apply(fresh, batch_id, upsert(["time"]))
-        write_csv_file(table.read(batch.sparkSession), csv_path, order_by=[F.asc("time")])
+        table.apply(batch, batch_id, upsert(keys))
+        write_csv_file(table.read(batch.sparkSession), csv_path, order_by=order)
 
     query = _run(
-        counts.writeStream.outputMode("update").foreachBatch(write),
-        f"{out}/_checkpoint",
-        available_now=drain,
-        processing_time=every,
+        changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now=drain, processing_time=every
+    )
+    return table.read(changes.sparkSession) if drain else query
+
+
+def stream_publish_likes_csv(
+    spark: SparkSession, landing_folder: str, out: str, every: str = "30 seconds", drain: bool = True, max_files_per_trigger=None
+):
+    """Keep ``likes-per-minutes.csv`` (``time,likes``) current from the landing stream."""
+    staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
+    counts = _windowed_counts(staged.where(F.col("event_name") == "like"), [])
+    changes = counts.select(F.col("ts_minute").alias("time"), F.col("n").alias("likes"))
+    return publish_stream(
+        changes, ["time"], f"{out}/table", f"{out}/likes-per-minutes.csv", f"{out}/_checkpoint", every=every, drain=drain
     )
-    return table.read(spark) if drain else query
 
 
 def stream_daily_active_users(spark: SparkSession, landing_folder: str, out: str, max_files_per_trigger=None) -> DataFrame:
@@ -194,25 +209,26 @@ def stream_top_words(
 ) -> DataFrame:
     """Running top ``k`` raw tokens of texts containing ``keyword``.
 
-    All-time word counts are streaming aggregation state; the watermark only bounds
-    the line de-duplication state and is set far enough back that no line is dropped
-    for lateness.  Each micro-batch upserts changed counts and rewrites the ranking.
+    All-time word counts live in the streaming aggregation state; in complete mode
+    each micro-batch sees the whole count table and keeps only its top ``k`` (a
+    per-task top-k, no global sort), written as ranking version ``v<batch id>``.  The
+    watermark only bounds the line de-duplication state and is set far enough back
+    that no line is dropped for lateness.
     """
     landing = read_landing_stream(spark, landing_folder, max_files_per_trigger)
     staged = staged_stream(landing, delay="3650 days")
     texts = staged.where(F.col("record_text").contains(keyword))
     tokens = texts.select(F.explode(space_tokens(F.col("record_text"))).alias("word"))
     counts = tokens.where(~F.col("word").isin(excluded_words(keyword))).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    table = VersionedTable(f"{out}/counts")
-    ranking_path = f"{out}/ranking"
+    ranking = VersionedTable(f"{out}/ranking")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id, upsert(["word"]))
-        ranking = table.read(batch.sparkSession).orderBy(F.desc("word_count"), F.asc("word")).limit(k)
-        ranking.write.mode("overwrite").parquet(ranking_path)
+        top = batch.orderBy(F.desc("word_count"), F.asc("word")).limit(k)
+        ranking.apply(top, batch_id, lambda current, fresh: fresh)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.parquet(ranking_path)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
+    result = ranking.read(spark)
+    return result if result is not None else spark.createDataFrame([], "word string, word_count bigint")
 
 
 FAST_STATE_SCHEMA = "us array<bigint>, owned array<boolean>, emitted boolean"
