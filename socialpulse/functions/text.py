@@ -17,6 +17,16 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 HASHTAG_PATTERN = r"#([\p{L}\p{M}\p{N}]+)"
 
 
+def strip_whitespace(text: Column) -> Column:
+    """Remove surrounding white space of any kind (Unicode), not only spaces."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def normalize_handle(handle: Column) -> Column:
+    """A handle as compared between accounts: surrounding white space removed, lower-cased."""
+    return F.lower(strip_whitespace(handle))
+
+
 def strip_commas_and_stops(text: Column) -> Column:
     """Delete every ',' and '.' without leaving a space, so ``a,b`` becomes ``ab``."""
     return F.translate(text, ",.", "")

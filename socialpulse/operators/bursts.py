@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialpulse.functions.text import normalize_handle
 from socialpulse.functions.times import epoch_micros
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 
@@ -206,7 +207,7 @@ def with_account_details(fast: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fast likers with their account's trimmed, lower-cased handle and creation time."""
     acc = accounts.select(
         F.col("did").alias("user_id"),
-        F.lower(F.trim(F.col("handle"))).alias("handle"),
+        normalize_handle(F.col("handle")).alias("handle"),
         "created_at",
         F.lit(True).alias("_found"),
     )
@@ -294,6 +295,6 @@ FAST_LIKERS_WITH_ACCOUNTS_SQL = _LIKE_ORDER_CTE + """
     SELECT DISTINCT user_id FROM ordered
     WHERE b IS NOT NULL AND (epoch_us(b) // 1000000) - (epoch_us(a) // 1000000) < 60
 )
-SELECT f.user_id, lower(trim(a.handle)) AS handle, a.created_at, a.did IS NOT NULL AS in_accounts
+SELECT f.user_id, lower(regexp_replace(a.handle, '^\\s+|\\s+$', '', 'g')) AS handle, a.created_at, a.did IS NOT NULL AS in_accounts
 FROM fast f LEFT JOIN accounts a ON a.did = f.user_id
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialpulse.functions.kinds import typed_kind
+from socialpulse.functions.text import normalize_handle
 from socialpulse.functions.times import epoch_micros, floor_minute
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.schemas import STAGED_COLUMNS
@@ -122,7 +123,7 @@ def orphan_event_accounts(staged: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def account_handle_conflicts(accounts: DataFrame) -> DataFrame:
     """Normalised handles claimed by two or more accounts: ``handle, accounts``."""
-    handle = F.lower(F.trim(F.col("handle")))
+    handle = normalize_handle(F.col("handle"))
     valid = accounts.select("did", handle.alias("handle")).where(
         F.col("handle").isNotNull() & (F.col("handle") != "handle.invalid")
     )
@@ -203,8 +204,8 @@ GROUP BY user_id
 """
 
 ACCOUNT_HANDLE_CONFLICTS_SQL = """
-SELECT lower(trim(handle)) AS handle, count(DISTINCT did) AS accounts FROM accounts
-WHERE handle IS NOT NULL AND lower(trim(handle)) <> 'handle.invalid'
+SELECT lower(regexp_replace(handle, '^\\s+|\\s+$', '', 'g')) AS handle, count(DISTINCT did) AS accounts FROM accounts
+WHERE handle IS NOT NULL AND lower(regexp_replace(handle, '^\\s+|\\s+$', '', 'g')) <> 'handle.invalid'
 GROUP BY 1 HAVING count(DISTINCT did) >= 2
 """
 

@@ -102,12 +102,15 @@ def top_hashtags_per_day(lines: DataFrame, k: int = 5) -> DataFrame:
 
 
 def keyword_posts_per_day(lines: DataFrame, keyword: str = KEYWORD) -> DataFrame:
-    """Per date: posts, posts with ``keyword`` as a whole word, and their share."""
-    posts = decoded_posts(lines)
-    flagged = posts.select(
-        F.to_date("timestamp").alias("ts_date"),
-        F.array_contains(words(F.col("text")), keyword).cast("int").alias("hit"),
-    )
+    """Per date: all post lines, those with ``keyword`` as a whole word, and their share.
+
+    Posts whose text is absent, null or not a string count as posts without the word.
+    """
+    text = string_field(record_variant(F.col("record")), "$.text")
+    rows = valid_lines(lines, "timestamp", "event_name", F.lower(text).alias("text"))
+    posts = rows.where(F.col("event_name") == "post")
+    hit = F.coalesce(F.array_contains(words(F.col("text")), keyword), F.lit(False))
+    flagged = posts.select(F.to_date("timestamp").alias("ts_date"), hit.cast("int").alias("hit"))
     daily = flagged.groupBy("ts_date").agg(F.count(F.lit(1)).alias("posts"), F.sum("hit").cast("bigint").alias("keyword_posts"))
     return daily.withColumn("share", F.col("keyword_posts") / F.col("posts"))
 
@@ -188,8 +191,15 @@ SELECT ts_date, CAST(rank AS INTEGER) AS rank, tag, posts FROM (
 """
 
 KEYWORD_POSTS_PER_DAY_SQL = DECODED_POSTS_CTE + """
+, all_posts AS (
+    SELECT v."timestamp", COALESCE(list_contains(w.words, 'engineering'), false) AS hit
+    FROM valid_lines v
+    LEFT JOIN (SELECT file_name, line_no, regexp_extract_all(text, '[\\p{L}\\p{M}\\p{N}]+') AS words FROM decoded_posts) w
+      USING (file_name, line_no)
+    WHERE v.event_name = 'post'
+)
 SELECT CAST("timestamp" AS DATE) AS ts_date, count(*) AS posts,
-       count(*) FILTER (WHERE list_contains(words, 'engineering')) AS keyword_posts,
-       count(*) FILTER (WHERE list_contains(words, 'engineering')) / count(*) AS share
-FROM post_words GROUP BY 1
+       count(*) FILTER (WHERE hit) AS keyword_posts,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM all_posts GROUP BY 1
 """

@@ -62,3 +62,24 @@ def test_commit_filters(spark):
     ]
     events = commits.commits_to_events(spark.createDataFrame(rows, REPO_COMMITS_SCHEMA)).orderBy("op_index").collect()
     assert [(e.seq, e.op_index, e.record_found, e.record_thumb) for e in events] == [(4, 0, True, "<binary>"), (4, 1, False, None)]
+
+
+def test_handle_conflicts_ignore_case_and_surrounding_space(spark):
+    rows = [("d1", "Alice.example"), ("d2", " alice.EXAMPLE\t"), ("d3", "handle.invalid"), ("d4", "HANDLE.INVALID "),
+            ("d5", None), ("d6", None), ("d7", "bob.example")]
+    df = spark.createDataFrame(rows, "did string, handle string")
+    assert [tuple(r) for r in quality.account_handle_conflicts(df).collect()] == [("alice.example", 2)]
+
+
+def test_keyword_share_counts_posts_without_text(spark):
+    from socialpulse.operators import words
+    from tests.helpers import event, lines_df
+
+    raw = [
+        event("2025-03-10T10:00:00", "app.x.feed.post/1", record={"text": "Re-Engineering, again"}),
+        event("2025-03-10T10:01:00", "app.x.feed.post/2", record={"text": "bioengineering"}),
+        event("2025-03-10T10:02:00", "app.x.feed.post/3", record={"langs": ["en"]}),
+        event("2025-03-10T10:03:00", "app.x.feed.post/4", record=None),
+    ]
+    row = words.keyword_posts_per_day(lines_df(spark, raw)).first()
+    assert (row.posts, row.keyword_posts, row.share) == (4, 1, 0.25)
