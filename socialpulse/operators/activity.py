@@ -177,14 +177,16 @@ def new_account_features(
 ) -> DataFrame:
     """Per new account: first-week activity count and whether it returned in week three.
 
-    ``user_id, cohort_date, first_week, returned``.  Activity rows are aggregated per
-    user before the join, so the join sees one row per account.
+    ``user_id, cohort_date, first_week, returned``.  Activity is counted per
+    ``(user, date)`` before the join, so the join sees at most one row per user and
+    date however active an account is.
     """
     cohort = _cohort_accounts(accounts, first, last)
-    rows = activity_rows(staged).select("user_id", "ts_date").join(cohort, "user_id")
+    daily = activity_rows(staged).groupBy("user_id", "ts_date").agg(F.count(F.lit(1)).alias("n"))
+    rows = daily.join(cohort, "user_id")
     offset = F.datediff("ts_date", "cohort_date")
     per_user = rows.groupBy("user_id").agg(
-        F.count(F.when(offset.between(0, 6), F.lit(1))).alias("first_week"),
+        F.coalesce(F.sum(F.when(offset.between(0, 6), F.col("n"))), F.lit(0)).alias("first_week"),
         (F.count(F.when(offset.between(14, 20), F.lit(1))) > 0).alias("returned"),
     )
     return cohort.join(per_user, "user_id", "left").select(

@@ -189,16 +189,16 @@ def fast_liker_episodes(
 def fast_liker_like_share(staged: DataFrame, fast: DataFrame) -> DataFrame:
     """Per date: all likes, likes by the given fast likers, and their share.
 
-    ``fast`` holds one row per fast-liker ``user_id``; the join is left to adaptive
-    execution, which broadcasts it only when its measured size is small.
+    Likes are first counted per ``(date, user)`` (a two-phase aggregate, so a hot
+    account is one row per date before any join); only those counts meet ``fast``,
+    which adaptive execution broadcasts when its measured size is small.
     """
-    likes = staged.where(F.col("event_name") == "like").select(
-        F.to_date("timestamp").alias("ts_date"), "user_id"
-    )
-    marked = likes.join(fast.select("user_id", F.lit(1).alias("_fast")), "user_id", "left")
+    likes = staged.where(F.col("event_name") == "like")
+    per_user = likes.groupBy(F.to_date("timestamp").alias("ts_date"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    marked = per_user.join(fast.select("user_id", F.lit(True).alias("_fast")), "user_id", "left")
     daily = marked.groupBy("ts_date").agg(
-        F.count(F.lit(1)).alias("likes"),
-        F.count("_fast").alias("fast_liker_likes"),
+        F.sum("n").cast("bigint").alias("likes"),
+        F.coalesce(F.sum(F.when(F.col("_fast"), F.col("n"))), F.lit(0)).cast("bigint").alias("fast_liker_likes"),
     )
     return daily.withColumn("share", F.col("fast_liker_likes") / F.col("likes"))
 

@@ -23,13 +23,14 @@ FEATURES = ["first_week_events", "first_week_days", "first_week_likes", "first_w
 def first_week_features(staged: DataFrame, accounts: DataFrame, first: str, last: str) -> DataFrame:
     """Per account created in ``[first, last]``: first-week features and the return label."""
     cohort = _cohort_accounts(accounts, first, last)
-    rows = activity_rows(staged).select("user_id", "ts_date", "event_name").join(cohort, "user_id")
+    daily = activity_rows(staged).groupBy("user_id", "ts_date", "event_name").agg(F.count(F.lit(1)).alias("n"))
+    rows = daily.join(cohort, "user_id")
     offset = F.datediff("ts_date", "cohort_date")
     in_week = offset.between(0, 6)
 
     def week_count(kind=None):
         cond = in_week if kind is None else in_week & (F.col("event_name") == kind)
-        return F.count(F.when(cond, F.lit(1)))
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
 
     per_user = rows.groupBy("user_id").agg(
         week_count().alias("first_week_events"),

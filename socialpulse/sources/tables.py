@@ -10,9 +10,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that scans into fewer partitions than there are task slots.
+
+    Parsing JSON is the costliest step of every job, and a log stored as one or two
+    large row groups would otherwise be parsed by one or two tasks.  A large log scans
+    into far more partitions than the cluster has cores and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def event_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed event log: ``file_name, line_no, landed_at, line``."""
-    return read_table(spark, root, "event_lines")
+    return spread_small_input(read_table(spark, root, "event_lines"))
 
 
 def repo_commits(spark: SparkSession, root: str) -> DataFrame:
