@@ -57,40 +57,78 @@ def incremental_daily_refresh(lines: DataFrame, table_dir: str, cutoff: str = "2
     return spark.read.parquet(second)
 
 
+SUMMARY_COUNTS = ("events", "likes", "posts", "reposts", "follows")
+
+
+def _merge_summary_version(
+    spark, lines: DataFrame, previous: str | None, target: str
+) -> DataFrame:
+    """Write version ``target`` = version ``previous`` merged with ``lines``.
+
+    A version holds three tables: ``summary`` (the published rows), ``user_days``
+    (distinct user-date pairs, from which active days are counted) and
+    ``merged_files`` (landed files already merged).  Files already merged are skipped,
+    so merging the same files again changes nothing.  The merge combines per-user
+    partial aggregates: counts add, first and last sightings take min and max, and
+    active days grow by the user-date pairs not seen before.
+    """
+    if previous is None:
+        summary = spark.createDataFrame(
+            [], "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint, likes bigint, "
+            "posts bigint, reposts bigint, follows bigint, active_days bigint"
+        )
+        user_days = spark.createDataFrame([], "user_id string, ts_date date")
+        merged_files = spark.createDataFrame([], "file_name string")
+    else:
+        summary = spark.read.parquet(f"{previous}/summary")
+        user_days = spark.read.parquet(f"{previous}/user_days")
+        merged_files = spark.read.parquet(f"{previous}/merged_files")
+
+    fresh_lines = lines.join(merged_files, "file_name", "left_anti")
+    staged = staging.stage_events(fresh_lines, columns=("timestamp", "event_name", "user_id")).where(
+        F.col("user_id").isNotNull()
+    )
+    partial = activity.user_activity_summary(staged).drop("active_days")
+    days = staged.select("user_id", F.to_date("timestamp").alias("ts_date")).distinct()
+    new_days = days.join(user_days, ["user_id", "ts_date"], "left_anti")
+    day_increments = new_days.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
+
+    zero = F.lit(0).cast("bigint")
+    parts = summary.unionByName(
+        partial.withColumn("active_days", zero), allowMissingColumns=False
+    ).unionByName(
+        day_increments.select(
+            "user_id",
+            F.lit(None).cast("timestamp_ntz").alias("first_seen"),
+            F.lit(None).cast("timestamp_ntz").alias("last_seen"),
+            *[zero.alias(c) for c in SUMMARY_COUNTS],
+            "active_days",
+        )
+    )
+    merged = parts.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COUNTS],
+        F.sum("active_days").cast("bigint").alias("active_days"),
+    )
+    merged.write.mode("overwrite").parquet(f"{target}/summary")
+    user_days.unionByName(new_days).write.mode("overwrite").parquet(f"{target}/user_days")
+    merged_files.unionByName(fresh_lines.select("file_name").distinct()).write.mode("overwrite").parquet(
+        f"{target}/merged_files"
+    )
+    return spark.read.parquet(f"{target}/summary")
+
+
 def merge_user_activity_summary(lines: DataFrame, table_dir: str, cutoff: str = "2025-03-20 00:00:00") -> DataFrame:
-    """Store the user activity summary of early lines, then merge later lines into it.
-
-    Merging needs per-user partial state that combines exactly: counts add, first
-    and last sightings take min and max, and active days need the set of dates.  The
-    stored table keeps, next to the published columns, one row per ``(user, date)``
-    of the lines merged so far, keyed by line; re-merging the same lines is a no-op
-    because lines are de-duplicated by ``(file_name, line_no)`` against those already
-    merged.
+    """Store the user activity summary of lines landed before ``cutoff``, then merge the rest.
+
+    Returns the summary after the merge, equal to the summary over all lines.
     """
     spark = lines.sparkSession
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    cols = ("timestamp", "event_name", "user_id")
-
-    def merged_lines(version: str) -> str:
-        return f"{version}/lines"
-
     first = _version(table_dir, 1)
-    early = staging.stage_events(lines.where(F.col("landed_at") < cut), columns=cols)
-    early.where(F.col("user_id").isNotNull()).write.mode("overwrite").parquet(merged_lines(first))
-    activity.user_activity_summary(spark.read.parquet(merged_lines(first))).write.mode("overwrite").parquet(f"{first}/summary")
-
-    seen = spark.read.parquet(merged_lines(first))
-    incoming = staging.stage_events(lines.where(F.col("landed_at") >= cut), columns=cols).where(F.col("user_id").isNotNull())
-    new_lines = incoming.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    second = _version(table_dir, 2)
-    seen.unionByName(new_lines).write.mode("overwrite").parquet(merged_lines(second))
-
-    current = spark.read.parquet(f"{first}/summary")
-    changed_users = new_lines.select("user_id").distinct()
-    all_lines = spark.read.parquet(merged_lines(second))
-    recomputed = activity.user_activity_summary(all_lines.join(changed_users, "user_id", "left_semi"))
-    replace_keys(current, recomputed, ["user_id"]).write.mode("overwrite").parquet(f"{second}/summary")
-    return spark.read.parquet(f"{second}/summary")
+    _merge_summary_version(spark, lines.where(F.col("landed_at") < cut), None, first)
+    return _merge_summary_version(spark, lines.where(F.col("landed_at") >= cut), first, _version(table_dir, 2))
 
 
 def persist_staged_events_by_date(lines: DataFrame, table_dir: str) -> DataFrame:

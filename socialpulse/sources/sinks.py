@@ -34,6 +34,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _plain(spark: SparkSession, fs):
+    """The file system without client-side checksum files (local paths only)."""
+    checksummed = spark.sparkContext._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    return fs.getRawFileSystem() if checksummed.isInstance(fs) else fs
+
+
 def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Replace table ``name`` (stored as Parquet at ``location``) with ``df``; returns it read back."""
     spark = df.sparkSession
@@ -56,12 +62,13 @@ def write_csv_file(df: DataFrame, path: str, order_by=(), rename: dict | None =
     fs, staging_path = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     _, target = _fs(spark, path)
-    if fs.exists(target):
-        fs.delete(target, False)
+    mover = _plain(spark, fs)
+    if mover.exists(target):
+        mover.delete(target, False)
     if parts:
-        fs.rename(parts[0], target)
+        mover.rename(parts[0], target)
     else:
-        out = fs.create(target, True)
+        out = mover.create(target, True)
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
         out.close()
     fs.delete(staging_path, True)
