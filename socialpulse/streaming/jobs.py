@@ -180,18 +180,20 @@ def stream_publish_likes_csv(
 def stream_daily_active_users(spark: SparkSession, landing_folder: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Exact daily active users from the stream.
 
-    Distinct ``(user, day)`` pairs are kept in the de-duplication state, keyed on the
-    day start, until the watermark passes the day; each newly seen pair adds one to its
-    day's count in the published table.
+    Distinct ``(user, day)`` pairs are kept in de-duplication state keyed on the
+    one-day event-time window, which Spark evicts once the two-minute watermark
+    passes the end of the day; each newly seen pair adds one to its day's count in
+    the published table (a versioned sink, so a replayed batch adds nothing twice).
     """
-    landing = read_landing_stream(spark, landing_folder, max_files_per_trigger)
-    staged = staged_stream(landing, by_day=True, delay="1 day 2 minutes")
+    staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
     activity = staged.where(F.col("event_name").isin("follow", "like", "post", "repost") & F.col("user_id").isNotNull())
-    pairs = activity.select("user_id", F.col("event_day").alias("day")).dropDuplicates(["user_id", "day"])
+    days = activity.select("user_id", F.window("event_time", "1 day").alias("day"))
+    pairs = days.dropDuplicates(["user_id", "day"])
     table = VersionedTable(f"{out}/table")
 
     def add_counts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        increments = batch.groupBy(F.to_date("day").alias("ts_date")).agg(F.count(F.lit(1)).alias("daus"))
+        day = F.to_date(F.col("day.start").cast("timestamp_ntz"))
+        increments = batch.groupBy(day.alias("ts_date")).agg(F.count(F.lit(1)).alias("daus"))
         if current is None:
             return increments
         both = current.unionByName(increments)
