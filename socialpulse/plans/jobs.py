@@ -26,7 +26,7 @@ from socialpulse.operators import (
     words,
 )
 from socialpulse.plans import incremental, publish, sql_metrics
-from socialpulse.session import use_utc, work_path
+from socialpulse.session import input_bytes, size_shuffles, use_utc, work_path
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
 from socialpulse.sources.sinks import preview, save_table, write_csv_file, write_ndjson
@@ -34,8 +34,14 @@ from socialpulse.sources.sinks import preview, save_table, write_csv_file, write
 TIME_KIND_USER = ("timestamp", "event_name", "user_id")
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _prepare(spark: SparkSession, root: str, *names: str) -> None:
+    """Pin the clock to UTC and size shuffles for the tables a job reads."""
     use_utc(spark)
+    size_shuffles(spark, sum(input_bytes(spark, f"{root.rstrip('/')}/{n}.parquet") for n in names))
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    _prepare(spark, root, "event_lines")
     return tables.event_lines(spark, root)
 
 
@@ -335,7 +341,7 @@ def most_blocked_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    _prepare(spark, root, "repo_commits")
     return tables.repo_commits(spark, root)
 
 
@@ -370,7 +376,8 @@ def missing_block_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_event_logs(spark: SparkSession, root: str) -> DataFrame:
-    return unions.union_event_logs(_lines(spark, root), commits.commits_to_events(_commits(spark, root)))
+    commit_events = commits.commits_to_events(_commits(spark, root))
+    return unions.union_event_logs(_lines(spark, root), commit_events)
 
 
 # Publishing and maintenance.

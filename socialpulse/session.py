@@ -48,3 +48,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/socialpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Share of the input bytes that the widest shuffle of a job carries: jobs parse
+# JSON lines and shuffle only a few narrow parsed columns.
+SHUFFLE_SHARE = 0.25
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def size_shuffles(spark: SparkSession, total_input_bytes: int) -> int:
+    """Size shuffles for an input of ``total_input_bytes``; returns the partition count.
+
+    Adaptive execution starts from enough partitions for the widest shuffle to be
+    cut into pieces of about ``ADVISORY_PARTITION_BYTES`` (never fewer than twice the
+    task slots), coalesces small ones at run time and splits skewed join partitions.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    wanted = int(total_input_bytes * SHUFFLE_SHARE // ADVISORY_PARTITION_BYTES) + 1
+    partitions = max(2 * slots, wanted)
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions
