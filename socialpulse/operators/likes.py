@@ -37,7 +37,7 @@ def likes_per_minute_typed_scan(lines: DataFrame) -> DataFrame:
     Output ``ts_min, len``.  The kind is item four of the '.'-split head of the path,
     so ``org.example.note/3lj.like`` is not a like here.
     """
-    valid = valid_lines(lines, "timestamp", "path")
+    valid = valid_lines(lines, "timestamp", "path", fields=("timestamp", "path"))
     return (
         valid.where(typed_kind(F.col("path")) == "like")
         .groupBy(floor_minute(F.col("timestamp")).alias("ts_min"))
@@ -59,7 +59,9 @@ def likes_per_minute_deduplicated(lines: DataFrame) -> DataFrame:
     A replayed like counts at the least timestamp among its lines.  Null parts of the
     identity equal null parts (``<=>`` grouping semantics of ``groupBy``).
     """
-    likes = valid_lines(lines, "timestamp", "repo", "path", "cid", "event_name").where(F.col("event_name") == "like")
+    likes = valid_lines(
+        lines, "timestamp", "repo", "path", "cid", "event_name", fields=("timestamp", "repo", "path", "cid")
+    ).where(F.col("event_name") == "like")
     first = likes.groupBy("repo", "path", "cid").agg(F.min("timestamp").alias("first_seen"))
     return first.groupBy(floor_minute(F.col("first_seen")).alias("ts_minute")).agg(
         F.count(F.lit(1)).alias("likes")

@@ -95,7 +95,7 @@ def record_field_inventory(lines: DataFrame) -> DataFrame:
 
 def duplicate_events(lines: DataFrame) -> DataFrame:
     """Event identities ``(repo, path, cid)`` seen on two or more distinct lines."""
-    rows = valid_lines(lines, "timestamp", "repo", "path", "cid").where(F.col("repo").isNotNull() & F.col("path").isNotNull())
+    rows = valid_lines(lines, "timestamp", "repo", "path", "cid", fields=("timestamp", "repo", "path", "cid")).where(F.col("repo").isNotNull() & F.col("path").isNotNull())
     grouped = rows.groupBy(F.col("repo").alias("user_id"), "path", "cid").agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
@@ -104,7 +104,9 @@ def duplicate_events(lines: DataFrame) -> DataFrame:
 
 def event_kind_disagreements(lines: DataFrame) -> DataFrame:
     """``staged_kind, typed_kind, lines`` where the two event-kind rules differ."""
-    rows = valid_lines(lines, "event_name", typed_kind(F.col("path")).alias("typed_kind"), "path")
+    rows = valid_lines(
+        lines, "event_name", typed_kind(F.col("path")).alias("typed_kind"), "path", fields=("timestamp", "path")
+    )
     differ = rows.where(F.col("path").isNotNull() & ~F.col("event_name").eqNullSafe(F.col("typed_kind")))
     return differ.groupBy(F.col("event_name").alias("staged_kind"), "typed_kind").agg(F.count(F.lit(1)).alias("lines"))
 
@@ -139,7 +141,7 @@ def late_lines(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
     maximum over distinct landing times: one row per landing time, however many
     lines share it.  Output: ``timestamp, event_name, landed_at``.
     """
-    rows = valid_lines(lines, "landed_at", "timestamp", "event_name")
+    rows = valid_lines(lines, "landed_at", "timestamp", "event_name", fields=("timestamp", "path"))
     per_landing = rows.groupBy("landed_at").agg(F.max("timestamp").alias("batch_max"))
     # One row per landing time (files land once per collector and minute), so this
     # globally ordered running maximum grows with elapsed time, not with data volume.

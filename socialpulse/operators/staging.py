@@ -46,15 +46,27 @@ def staged_columns(text_mode: str = "json") -> dict:
     }
 
 
+# Raw fields each staged column is computed from.
+STAGED_SOURCES = {
+    "timestamp": "timestamp",
+    "action": "action",
+    "event_name": "path",
+    "record_text": "record",
+    "user_id": "repo",
+}
+
+
 def stage_events(lines: DataFrame, text_mode: str = "json", columns=None) -> DataFrame:
     """Stage landed event lines: one row per distinct valid line, in the staged schema.
 
     ``columns`` restricts the staged columns beyond the ``file_name, line_no`` key;
-    a job that reads only time and kind then neither decodes texts nor shuffles them.
+    a job that reads only time and kind then parses only those raw fields (the
+    nested record is not even re-encoded), and neither decodes texts nor shuffles them.
     """
     exprs = staged_columns(text_mode)
     wanted = [c for c in STAGED_COLUMNS[2:] if columns is None or c in columns]
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
+    fields = tuple(dict.fromkeys(["timestamp", *[STAGED_SOURCES[c] for c in wanted]]))
+    parsed = parse_lines(lines, fields).where(F.col("reason").isNull())
     return distinct_lines(parsed, *[exprs[c].alias(c) for c in wanted])
 
 

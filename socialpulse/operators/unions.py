@@ -20,7 +20,7 @@ def event_key(user_id: Column, path: Column, cid: Column) -> Column:
 
 def union_event_logs(lines: DataFrame, commit_events: DataFrame) -> DataFrame:
     """Valid landed lines and commit events with a shared ``event_key``."""
-    landed = valid_lines(lines, "timestamp", "repo", "path", "cid").select(
+    landed = valid_lines(lines, "timestamp", "repo", "path", "cid", fields=("timestamp", "repo", "path", "cid")).select(
         F.lit("event_lines").alias("source"), F.col("repo").alias("user_id"), "path", "cid", "timestamp"
     )
     decoded = commit_events.select(

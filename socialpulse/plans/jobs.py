@@ -311,7 +311,8 @@ def approx_distinct_liked_posts_per_day(spark: SparkSession, root: str) -> DataF
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_ingest_lag_quantiles(valid_lines(_lines(spark, root), "landed_at", "timestamp"))
+    lagged = valid_lines(_lines(spark, root), "landed_at", "timestamp", fields=("timestamp",))
+    return approx.approx_ingest_lag_quantiles(lagged)
 
 
 # Graph.

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialpulse.functions.kinds import event_kind
 from socialpulse.functions.times import parse_event_time
-from socialpulse.schemas import CORRUPT_COLUMN, RAW_EVENT_SCHEMA
+from socialpulse.schemas import CORRUPT_COLUMN, RAW_EVENT_FIELDS, RAW_EVENT_SCHEMA
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -34,16 +35,31 @@ def _looks_like_object(line: Column) -> Column:
 PARSED_COLUMNS = ("landed_at", "line", "timestamp", "action", "path", "cid", "record", "repo", "event_name")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def raw_schema(fields=RAW_EVENT_FIELDS) -> T.StructType:
+    """The declared raw schema restricted to ``fields`` (plus the corrupt-record column)."""
+    unknown = set(fields) - set(RAW_EVENT_FIELDS)
+    if unknown or "timestamp" not in fields:
+        raise ValueError(f"fields must include timestamp and come from {RAW_EVENT_FIELDS}")
+    return T.StructType([f for f in RAW_EVENT_SCHEMA.fields if f.name in fields or f.name == CORRUPT_COLUMN])
+
+
+def parse_lines(lines: DataFrame, fields=RAW_EVENT_FIELDS) -> DataFrame:
     """Every landed row with its parsed fields and a rejection reason (no de-duplication).
 
     Columns: ``file_name, line_no, landed_at, line, timestamp, action, path, cid,
     record, repo, event_name, reason``.  ``reason`` is null for a stageable line,
     ``not_json`` when the line is not a JSON object (empty and torn lines included) and
     ``bad_timestamp`` when the object lacks a well-formed, real event time.
+    ``fields`` narrows the declared schema the parser materialises; fields left out
+    come back null.
     """
-    parsed = F.from_json("line", RAW_EVENT_SCHEMA, _JSON_OPTIONS).alias("j")
+    schema = raw_schema(fields)
+    parsed = F.from_json("line", schema, _JSON_OPTIONS).alias("j")
     out = lines.select("file_name", "line_no", "landed_at", "line", parsed)
+
+    def field(name: str):
+        return F.col(f"j.{name}") if name in fields else F.lit(None).cast("string")
+
     is_object = F.col(f"j.{CORRUPT_COLUMN}").isNull() & _looks_like_object(F.col("line"))
     ts = parse_event_time(F.col("j.timestamp"))
     return out.select(
@@ -52,12 +68,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "landed_at",
         "line",
         F.when(is_object, ts).alias("timestamp"),
-        F.col("j.action").alias("action"),
-        F.col("j.path").alias("path"),
-        F.col("j.cid").alias("cid"),
-        F.col("j.record").alias("record"),
-        F.col("j.repo").alias("repo"),
-        event_kind(F.col("j.path")).alias("event_name"),
+        field("action").alias("action"),
+        field("path").alias("path"),
+        field("cid").alias("cid"),
+        field("record").alias("record"),
+        field("repo").alias("repo"),
+        event_kind(field("path")).alias("event_name"),
         F.when(~is_object, F.lit("not_json"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
         .alias("reason"),
@@ -73,13 +89,14 @@ def distinct_lines(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
-def valid_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
+def valid_lines(lines: DataFrame, *columns: str | Column, fields=RAW_EVENT_FIELDS) -> DataFrame:
     """Distinct stageable lines with the requested parsed columns (default: all).
 
     The validity filter runs on every landed row before the shuffle; the requested
-    columns are the only ones the de-duplication moves.
+    columns are the only ones the de-duplication moves.  ``fields`` narrows the
+    parsed raw fields (see :func:`parse_lines`).
     """
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
+    parsed = parse_lines(lines, fields).where(F.col("reason").isNull())
     return distinct_lines(parsed, *(columns or PARSED_COLUMNS))
 
 
