@@ -126,7 +126,8 @@ def posts_by_time_of_day(staged: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("number_of_posts"))
 
 
-def _cohort_accounts(accounts: DataFrame, first: str, last: str) -> DataFrame:
+def cohort_accounts(accounts: DataFrame, first: str, last: str) -> DataFrame:
+    """Accounts created between ``first`` and ``last`` (dates): ``user_id, cohort_date``."""
     created = F.to_date("created_at")
     return accounts.where(created.between(F.lit(first).cast("date"), F.lit(last).cast("date"))).select(
         F.col("did").alias("user_id"), created.alias("cohort_date")
@@ -141,7 +142,7 @@ def seven_day_retention_by_cohort(
     Offsets past ``last`` are omitted.  The cohort table has one row per account, so
     the join with distinct user-dates is an ordinary equi-join on ``user_id``.
     """
-    cohort = _cohort_accounts(accounts, first, last)
+    cohort = cohort_accounts(accounts, first, last)
     sizes = cohort.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = sizes.select(
         "cohort_date", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day_offset")
@@ -181,7 +182,7 @@ def new_account_features(
     ``(user, date)`` before the join, so the join sees at most one row per user and
     date however active an account is.
     """
-    cohort = _cohort_accounts(accounts, first, last)
+    cohort = cohort_accounts(accounts, first, last)
     daily = activity_rows(staged).groupBy("user_id", "ts_date").agg(F.count(F.lit(1)).alias("n"))
     rows = daily.join(cohort, "user_id")
     offset = F.datediff("ts_date", "cohort_date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.kinds import typed_kind
+from socialpulse.functions.kinds import collection, typed_kind
 from socialpulse.functions.times import floor_minute, floor_to
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
@@ -46,6 +46,22 @@ def likes_per_minute_typed_scan(lines: DataFrame) -> DataFrame:
     )
 
 
+def likes_per_hour_by_namespace(lines: DataFrame) -> DataFrame:
+    """Likes per hour split by collection namespace: ``ts_hour, namespace, likes``.
+
+    The staging rule counts a like from any namespace (``com.example.feed.like``
+    included); the namespace is the first two '.'-fields of the collection, so this
+    shows how much of the like count comes from non-standard namespaces.
+    """
+    namespace = F.substring_index(collection(F.col("path")), ".", 2)
+    rows = valid_lines(lines, "timestamp", "event_name", namespace.alias("namespace"), fields=("timestamp", "path"))
+    return (
+        rows.where(F.col("event_name") == "like")
+        .groupBy(floor_to(F.col("timestamp"), "hour").alias("ts_hour"), "namespace")
+        .agg(F.count(F.lit(1)).alias("likes"))
+    )
+
+
 def events_per_minute_by_kind(staged: DataFrame) -> DataFrame:
     """Rows per (minute, event kind); empty and null kinds form their own groups."""
     return staged.groupBy(
@@ -126,3 +142,10 @@ FROM all_minutes m LEFT JOIN lpm USING (ts_minute)
 """
 
 METRIC_PREVIEW_SQL = LIKES_PER_MINUTE_SQL.rstrip() + " LIMIT 5\n"
+
+LIKES_PER_HOUR_BY_NAMESPACE_SQL = STAGED_EVENTS_CTE + """
+SELECT date_trunc('hour', "timestamp") AS ts_hour,
+       array_to_string(string_split(split_part(path, '/', 1), '.')[1:2], '.') AS namespace,
+       count(*) AS likes
+FROM valid_lines WHERE event_name = 'like' GROUP BY 1, 2
+"""

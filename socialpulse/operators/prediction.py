@@ -15,14 +15,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.operators.activity import _cohort_accounts, activity_rows
+from socialpulse.operators.activity import cohort_accounts, activity_rows
 
 FEATURES = ["first_week_events", "first_week_days", "first_week_likes", "first_week_posts", "first_week_follows"]
 
 
 def first_week_features(staged: DataFrame, accounts: DataFrame, first: str, last: str) -> DataFrame:
     """Per account created in ``[first, last]``: first-week features and the return label."""
-    cohort = _cohort_accounts(accounts, first, last)
+    cohort = cohort_accounts(accounts, first, last)
     daily = activity_rows(staged).groupBy("user_id", "ts_date", "event_name").agg(F.count(F.lit(1)).alias("n"))
     rows = daily.join(cohort, "user_id")
     offset = F.datediff("ts_date", "cohort_date")

@@ -139,6 +139,10 @@ def likes_per_minute_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def likes_per_hour_by_namespace(spark: SparkSession, root: str) -> DataFrame:
+    return likes.likes_per_hour_by_namespace(_lines(spark, root))
+
+
 def events_per_minute_by_kind(spark: SparkSession, root: str) -> DataFrame:
     return likes.events_per_minute_by_kind(_staged(spark, root, ("timestamp", "event_name")))
 

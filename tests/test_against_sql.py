@@ -31,6 +31,7 @@ def _cases(spark, root):
         "likes_per_minute": (likes.likes_per_minute(st), likes.LIKES_PER_MINUTE_SQL),
         "typed_scan": (likes.likes_per_minute_typed_scan(lines), likes.LIKES_PER_MINUTE_TYPED_SCAN_SQL),
         "by_kind": (likes.events_per_minute_by_kind(st), likes.EVENTS_PER_MINUTE_BY_KIND_SQL),
+        "by_namespace": (likes.likes_per_hour_by_namespace(lines), likes.LIKES_PER_HOUR_BY_NAMESPACE_SQL),
         "dedup": (likes.likes_per_minute_deduplicated(lines), likes.LIKES_PER_MINUTE_DEDUPLICATED_SQL),
         "gap_filled": (likes.likes_per_minute_gap_filled(likes.likes_per_minute(st)), likes.LIKES_PER_MINUTE_GAP_FILLED_SQL),
         "fast": (bursts.fast_likers(st), bursts.FAST_LIKERS_SQL),
