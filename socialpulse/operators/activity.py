@@ -4,9 +4,9 @@ Activity rows are staged rows of kind follow, like, post or repost with a user.
 Distinct counts are exact: Spark plans ``count(DISTINCT user)`` per date as an
 aggregate on ``(date, user)`` followed by a count per date, so each stage is a
 two-phase hash aggregate and a prolific user collapses to one row per date early.
-Rolling windows (7 and 28 days) expand each distinct user-date to the dates whose
-window contains it (7 or 28 rows), which keeps every count exact without a per-user
-or per-date sort.
+Rolling windows (7 and 28 days) merge each user's active dates into covered
+intervals and count users per date from interval starts and ends, which keeps every
+count exact while shuffling each distinct user-date once.
 """
 
 from __future__ import annotations
@@ -61,12 +61,45 @@ def _user_dates(staged: DataFrame, kinds=ACTIVITY_KINDS) -> DataFrame:
     return activity_rows(staged, kinds).select("user_id", "ts_date").distinct()
 
 
-def _rolling_distinct(user_dates: DataFrame, days: int, name: str) -> DataFrame:
-    """Distinct users active on ``D - days + 1 .. D`` for every date ``D`` of the range."""
-    spread = user_dates.select(
-        "user_id", F.explode(F.sequence(F.col("ts_date"), F.date_add("ts_date", days - 1))).alias("ts_date")
+def rolling_distinct_users(user_dates: DataFrame, days: int, name: str) -> DataFrame:
+    """Exact distinct users active on ``D - days + 1 .. D``, for every date ``D`` covered.
+
+    A user active on date ``d`` counts for ``d .. d + days - 1``.  Each user's dates
+    are merged into maximal covered intervals with a per-user window (at most one row
+    per calendar day, however active the user is); every interval adds one at its
+    start and removes one after its end, and a running sum over the distinct dates
+    gives the count.  The shuffled volume is the distinct user-dates, not ``days``
+    copies of them.
+    """
+    w = Window.partitionBy("user_id").orderBy("ts_date")
+    gap = F.datediff("ts_date", F.lag("ts_date").over(w))
+    opens = F.when(gap.isNull() | (gap > days), 1).otherwise(0)
+    marked = user_dates.select("user_id", "ts_date", opens.alias("_opens"))
+    island = F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    islands = (
+        marked.withColumn("_island", island)
+        .groupBy("user_id", "_island")
+        .agg(F.min("ts_date").alias("first"), F.max("ts_date").alias("last"))
+    )
+    deltas = islands.select(F.col("first").alias("ts_date"), F.lit(1).alias("delta")).unionByName(
+        islands.select(F.date_add("last", days).alias("ts_date"), F.lit(-1).alias("delta"))
+    )
+    per_date = deltas.groupBy("ts_date").agg(F.sum("delta").alias("delta"))
+    # One row per distinct date: the running sum is over the calendar, not the data.
+    running = Window.orderBy("ts_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_date.select("ts_date", F.sum("delta").over(running).cast("bigint").alias(name))
+
+
+def _counts_on(dates: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+    """Values of a step function (given at its change dates) on each of ``dates``."""
+    w = Window.orderBy("ts_date").rowsBetween(Window.unboundedPreceding, 0)
+    marked = dates.select("ts_date", F.lit(None).cast("bigint").alias(name), F.lit(0).alias("_change")).unionByName(
+        changes.select("ts_date", name, F.lit(1).alias("_change"))
+    )
+    filled = marked.select(
+        "ts_date", "_change", F.last(name, ignorenulls=True).over(w.orderBy("ts_date", F.desc("_change"))).alias(name)
     )
-    return spread.groupBy("ts_date").agg(F.count_distinct("user_id").alias(name))
+    return filled.where(F.col("_change") == 0).select("ts_date", F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
 
 
 def weekly_active_users(staged: DataFrame, kinds=ACTIVITY_KINDS) -> DataFrame:
@@ -74,15 +107,14 @@ def weekly_active_users(staged: DataFrame, kinds=ACTIVITY_KINDS) -> DataFrame:
     user_dates = _user_dates(staged, kinds)
     bounds = user_dates.agg(F.min("ts_date").alias("lo"), F.max("ts_date").alias("hi"))
     dates = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("ts_date"))
-    wau = _rolling_distinct(user_dates, 7, "wau")
-    return dates.join(wau, "ts_date", "left").select("ts_date", F.coalesce("wau", F.lit(0)).cast("bigint").alias("wau"))
+    return _counts_on(dates, rolling_distinct_users(user_dates, 7, "wau"), "wau")
 
 
 def dau_mau_stickiness(staged: DataFrame, kinds=ACTIVITY_KINDS, days: int = 28) -> DataFrame:
     """``ts_date, dau, mau, stickiness`` for each activity date (mau over ``days`` days)."""
     user_dates = _user_dates(staged, kinds)
     dau = user_dates.groupBy("ts_date").agg(F.count(F.lit(1)).alias("dau"))
-    mau = _rolling_distinct(user_dates, days, "mau")
+    mau = _counts_on(dau.select("ts_date"), rolling_distinct_users(user_dates, days, "mau"), "mau")
     return dau.join(mau, "ts_date").select("ts_date", "dau", "mau", (F.col("dau") / F.col("mau")).alias("stickiness"))
 
 
