@@ -138,15 +138,22 @@ def late_lines(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
 
     A line is late when its timestamp is more than ``delay_seconds`` before the
     greatest timestamp of files landed strictly earlier.  That maximum is a running
-    maximum over distinct landing times: one row per landing time, however many
-    lines share it.  Output: ``timestamp, event_name, landed_at``.
+    maximum over distinct landing times, computed in two levels so no task holds all
+    landing times: a running maximum within each landing hour, combined with the
+    maximum of all earlier hours (one row per hour).  Output: ``timestamp,
+    event_name, landed_at``.
     """
     rows = valid_lines(lines, "landed_at", "timestamp", "event_name", fields=("timestamp", "path"))
-    per_landing = rows.groupBy("landed_at").agg(F.max("timestamp").alias("batch_max"))
-    # One row per landing time (files land once per collector and minute), so this
-    # globally ordered running maximum grows with elapsed time, not with data volume.
-    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_landing.select("landed_at", F.max("batch_max").over(earlier).alias("seen_max"))
+    hour = F.date_trunc("hour", F.col("landed_at").cast("timestamp")).alias("landing_hour")
+    per_landing = rows.groupBy("landed_at", hour).agg(F.max("timestamp").alias("batch_max"))
+    within = Window.partitionBy("landing_hour").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_landing.groupBy("landing_hour").agg(F.max("batch_max").alias("hour_max"))
+    earlier_hours = Window.orderBy("landing_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour_prefix = per_hour.select("landing_hour", F.max("hour_max").over(earlier_hours).alias("before_hour"))
+    seen = per_landing.select("landed_at", "landing_hour", F.max("batch_max").over(within).alias("in_hour")).join(
+        hour_prefix, "landing_hour"
+    )
+    seen = seen.select("landed_at", F.greatest("in_hour", "before_hour").alias("seen_max"))
     marked = rows.join(seen, "landed_at")
     horizon = epoch_micros(F.col("seen_max")) - F.lit(delay_seconds * 1_000_000)
     return marked.where(epoch_micros(F.col("timestamp")) < horizon).select("timestamp", "event_name", "landed_at")

@@ -135,10 +135,15 @@ def persist_staged_events_by_date(lines: DataFrame, table_dir: str) -> DataFrame
     """Write staged events partitioned by ``event_date``, overwriting touched dates only.
 
     Uses dynamic partition overwrite, so a rerun replaces the partitions it writes and
-    never appends duplicates.  Returns ``event_date, rows, likes`` read back.
+    never appends duplicates.  Rows are range-partitioned by date (then line key)
+    before the write: each task writes one or two dates, a busy date is split over
+    several tasks by the range sampler, and the file count stays near the task count
+    instead of tasks times dates.  Returns ``event_date, rows, likes`` read back.
     """
     spark = lines.sparkSession
     staged = staging.stage_events(lines).withColumn("event_date", F.to_date("timestamp"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = staged.repartitionByRange(partitions, "event_date", "file_name", "line_no")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
