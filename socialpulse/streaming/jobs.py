@@ -236,7 +236,24 @@ def stream_top_words(
 FAST_STATE_SCHEMA = "us array<bigint>, owned array<boolean>, emitted boolean"
 
 
+def _has_burst(times: np.ndarray, owned: np.ndarray, n: int, seconds: int) -> bool:
+    """Whether an owned like starts ``n`` likes within ``seconds`` clock seconds (sorted input)."""
+    if len(times) < n:
+        return False
+    starts = times[: len(times) - n + 1]
+    ends = times[n - 1 :]
+    return bool(((ends // 1_000_000 - starts // 1_000_000 < seconds) & owned[: len(times) - n + 1]).any())
+
+
 def _burst_state_function(n: int, seconds: int, bucket_seconds: int):
+    """State update for one ``(user, bucket)`` key.
+
+    Like times are kept only until the key is reported: after that the state is a
+    flag.  Before it, no ``n`` likes fall within ``seconds``, so the kept times are
+    bounded by about ``(n - 1) * (bucket + margin) / seconds`` whatever the user's
+    volume; new rows are folded in chunk by chunk and the remaining chunks are only
+    drained once a burst is found.
+    """
     horizon = seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
 
@@ -246,28 +263,29 @@ def _burst_state_function(n: int, seconds: int, bucket_seconds: int):
             state.remove()
             return
         if state.exists:
-            us, owned, emitted = state.get
-            us, owned = list(us), list(owned)
+            kept_us, kept_owned, emitted = state.get
+            times = np.asarray(kept_us, dtype=np.int64)
+            owned = np.asarray(kept_owned, dtype=bool)
         else:
-            us, owned, emitted = [], [], False
-        for pdf in batches:
-            us.extend(pdf["us"].astype("int64").tolist())
-            owned.extend(pdf["owned"].astype(bool).tolist())
-        order = np.argsort(np.asarray(us, dtype=np.int64), kind="stable")
-        times = np.asarray(us, dtype=np.int64)[order]
-        flags = np.asarray(owned, dtype=bool)[order]
+            times, owned, emitted = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool), False
         found = False
-        if len(times) >= n:
-            starts = times[: len(times) - n + 1]
-            ends = times[n - 1 :]
-            ok = (ends // 1_000_000 - starts // 1_000_000 < seconds) & flags[: len(times) - n + 1]
-            found = bool(ok.any())
+        for pdf in batches:
+            if emitted or found:
+                continue
+            times = np.concatenate([times, pdf["us"].to_numpy(dtype=np.int64)])
+            owned = np.concatenate([owned, pdf["owned"].to_numpy(dtype=bool)])
+            order = np.argsort(times, kind="stable")
+            times, owned = times[order], owned[order]
+            found = _has_burst(times, owned, n, seconds)
+        done = bool(emitted or found)
+        if done:
+            times, owned = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
         expiry_ms = int((bucket + 1) * bucket_us + horizon) // 1000 + 1
         if expiry_ms <= state.getCurrentWatermarkMs():
             # Late likes for a finished bucket: checked against what is kept, not stored.
             state.remove()
         else:
-            state.update((times.tolist(), flags.tolist(), bool(emitted or found)))
+            state.update((times.tolist(), owned.tolist(), done))
             state.setTimeoutTimestamp(expiry_ms)
         if found and not emitted:
             yield pd.DataFrame({"user_id": [user_id]})
