@@ -31,9 +31,9 @@ CLOCKS = ("boundary", "elapsed")
 
 
 def like_times(staged: DataFrame, event: str = "like") -> DataFrame:
-    """Like rows with a user: ``user_id, timestamp, us`` (epoch microseconds)."""
+    """Like rows with a user: ``file_name, line_no, user_id, timestamp, us`` (epoch microseconds)."""
     return staged.where((F.col("event_name") == event) & F.col("user_id").isNotNull()).select(
-        "user_id", "timestamp", epoch_micros(F.col("timestamp")).alias("us")
+        "file_name", "line_no", "user_id", "timestamp", epoch_micros(F.col("timestamp")).alias("us")
     )
 
 
@@ -41,7 +41,10 @@ def bucketed_with_lookahead(likes: DataFrame, seconds: int, bucket_seconds: int)
     """Assign each like to its time bucket and copy margin likes into the previous one.
 
     Output ``user_id, timestamp, us, bucket, owned``: ``owned`` is true on the like's
-    own bucket and false on the copy.
+    own bucket and false on the copy.  Rows are hash-partitioned by
+    ``(user_id, bucket)`` and copies of a landed line (same ``file_name, line_no``)
+    are collapsed within those partitions, so one shuffle serves both the line
+    de-duplication and the per-bucket windows that follow.
     """
     if bucket_seconds < seconds:
         raise ValueError("bucket_seconds must be at least the burst length")
@@ -52,7 +55,9 @@ def bucketed_with_lookahead(likes: DataFrame, seconds: int, bucket_seconds: int)
     previous = F.struct((own - 1).alias("bucket"), F.lit(False).alias("owned"))
     in_margin = F.col("us") - own * F.lit(bucket_us) < F.lit(horizon_us)
     placements = F.when(in_margin, F.array(home, previous)).otherwise(F.array(home))
-    return likes.select("user_id", "timestamp", "us", F.inline(placements))
+    placed = likes.select("file_name", "line_no", "user_id", "timestamp", "us", F.inline(placements))
+    colocated = placed.repartition("user_id", "bucket")
+    return colocated.dropDuplicates(["user_id", "bucket", "file_name", "line_no", "owned"]).drop("file_name", "line_no")
 
 
 def _bucket_window() -> Window:
@@ -133,7 +138,9 @@ def _cumulative_like_counts(likes: DataFrame, bucket_seconds: int) -> DataFrame:
     buckets; the per-user pass only sees one row per bucket.
     """
     bucket = F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)).alias("bucket")
-    ties = likes.groupBy("user_id", bucket, "us").agg(F.count(F.lit(1)).alias("n"))
+    lines = likes.select("user_id", bucket, "us", "file_name", "line_no").repartition("user_id", "bucket")
+    distinct = lines.dropDuplicates(["user_id", "bucket", "file_name", "line_no"])
+    ties = distinct.groupBy("user_id", "bucket", "us").agg(F.count(F.lit(1)).alias("n"))
     local = ties.withColumn(
         "local_upto", F.sum("n").over(_bucket_window().rowsBetween(Window.unboundedPreceding, 0))
     )

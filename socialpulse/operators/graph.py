@@ -26,7 +26,8 @@ from socialpulse.sources.event_log import valid_lines
 def subject_edges(lines: DataFrame, kind: str, action: str | None = None) -> DataFrame:
     """Distinct ``src, dst`` edges of lines of ``kind`` whose subject is a string."""
     subject = string_field(record_variant(F.col("record")), "$.subject")
-    rows = valid_lines(lines, "event_name", "action", "repo", subject.alias("subject"))
+    # Edges are de-duplicated below, which also collapses copies of a line.
+    rows = valid_lines(lines, "event_name", "action", "repo", subject.alias("subject"), deduplicate=False)
     keep = (F.col("event_name") == kind) & F.col("repo").isNotNull() & F.col("subject").isNotNull()
     if action is not None:
         keep = keep & (F.col("action") == action)

@@ -75,8 +75,16 @@ def likes_per_minute_deduplicated(lines: DataFrame) -> DataFrame:
     A replayed like counts at the least timestamp among its lines.  Null parts of the
     identity equal null parts (``<=>`` grouping semantics of ``groupBy``).
     """
+    # Only the earliest time per identity is used, so copies of a line change nothing.
     likes = valid_lines(
-        lines, "timestamp", "repo", "path", "cid", "event_name", fields=("timestamp", "repo", "path", "cid")
+        lines,
+        "timestamp",
+        "repo",
+        "path",
+        "cid",
+        "event_name",
+        fields=("timestamp", "repo", "path", "cid"),
+        deduplicate=False,
     ).where(F.col("event_name") == "like")
     first = likes.groupBy("repo", "path", "cid").agg(F.min("timestamp").alias("first_seen"))
     return first.groupBy(floor_minute(F.col("first_seen")).alias("ts_minute")).agg(

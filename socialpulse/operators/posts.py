@@ -25,16 +25,21 @@ def post_uri(repo: Column, path: Column) -> Column:
     return F.concat(F.lit("at://"), repo, F.lit("/"), path)
 
 
-def like_targets(lines: DataFrame) -> DataFrame:
-    """Distinct valid like lines with a string subject address: ``timestamp, repo, uri``."""
+def like_targets(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Valid like lines with a string subject address: ``timestamp, repo, uri``.
+
+    ``deduplicate=False`` keeps copies of a line, for uses that only take distinct
+    values or earliest times.
+    """
     uri = string_field(record_variant(F.col("record")), "$.subject.uri")
-    rows = valid_lines(lines, "timestamp", "repo", "event_name", uri.alias("uri"))
+    rows = valid_lines(lines, "timestamp", "repo", "event_name", uri.alias("uri"), deduplicate=deduplicate)
     return rows.where((F.col("event_name") == "like") & F.col("uri").isNotNull())
 
 
-def post_addresses(lines: DataFrame) -> DataFrame:
-    """Distinct valid post lines: ``timestamp, uri``."""
-    rows = valid_lines(lines, "timestamp", "event_name", post_uri(F.col("repo"), F.col("path")).alias("uri"))
+def post_addresses(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Valid post lines: ``timestamp, uri`` (copies kept when ``deduplicate`` is false)."""
+    address = post_uri(F.col("repo"), F.col("path")).alias("uri")
+    rows = valid_lines(lines, "timestamp", "event_name", address, fields=("timestamp", "path", "repo"), deduplicate=deduplicate)
     return rows.where((F.col("event_name") == "post") & F.col("uri").isNotNull())
 
 
@@ -44,7 +49,7 @@ def top_liked_posts(lines: DataFrame, k: int = 100) -> DataFrame:
     top = top_k(counts, k, F.desc("likes"), F.asc("post_uri"))
     # ``top`` holds at most k rows, a proven bound, so it is broadcast to filter posts.
     wanted = F.broadcast(top.select("post_uri"))
-    posts = post_addresses(lines).select(F.col("uri").alias("post_uri"))
+    posts = post_addresses(lines, deduplicate=False).select(F.col("uri").alias("post_uri"))
     posted = posts.join(wanted, "post_uri", "left_semi").distinct().withColumn("in_log", F.lit(True))
     return top.join(posted, "post_uri", "left").select(
         "post_uri", "likes", F.coalesce("in_log", F.lit(False)).alias("in_log")
@@ -62,8 +67,9 @@ def likes_received_per_author(lines: DataFrame) -> DataFrame:
 
 def time_to_first_like(lines: DataFrame) -> DataFrame:
     """Per liked post in the log: first post time, first like time and the delay."""
-    posted = post_addresses(lines).groupBy("uri").agg(F.min("timestamp").alias("posted_at"))
-    liked = like_targets(lines).groupBy("uri").agg(F.min("timestamp").alias("first_like_at"))
+    # Only earliest times are taken, so copies of a line need not be collapsed first.
+    posted = post_addresses(lines, deduplicate=False).groupBy("uri").agg(F.min("timestamp").alias("posted_at"))
+    liked = like_targets(lines, deduplicate=False).groupBy("uri").agg(F.min("timestamp").alias("first_like_at"))
     joined = posted.join(liked, "uri")
     delay = (F.unix_micros(F.col("first_like_at").cast("timestamp")) - F.unix_micros(F.col("posted_at").cast("timestamp"))) / 1e6
     return joined.select(F.col("uri").alias("post_uri"), "posted_at", "first_like_at", delay.alias("seconds_to_first_like"))
@@ -72,8 +78,14 @@ def time_to_first_like(lines: DataFrame) -> DataFrame:
 def reply_counts_per_post(lines: DataFrame) -> DataFrame:
     """Per parent address: distinct replying post addresses and distinct repliers."""
     parent = string_field(record_variant(F.col("record")), "$.reply.parent.uri")
+    # Both counts are distinct counts, so copies of a line need not be collapsed first.
     rows = valid_lines(
-        lines, "event_name", "repo", post_uri(F.col("repo"), F.col("path")).alias("uri"), parent.alias("parent_uri")
+        lines,
+        "event_name",
+        "repo",
+        post_uri(F.col("repo"), F.col("path")).alias("uri"),
+        parent.alias("parent_uri"),
+        deduplicate=False,
     )
     replies = rows.where((F.col("event_name") == "post") & F.col("parent_uri").isNotNull())
     return replies.groupBy("parent_uri").agg(

@@ -28,7 +28,7 @@ def replace_keys(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataF
 
 def touched_dates(lines: DataFrame) -> DataFrame:
     """Distinct dates of the valid staged timestamps of ``lines``."""
-    return valid_lines(lines, "timestamp", fields=("timestamp",)).select(F.to_date("timestamp").alias("ts_date")).distinct()
+    return valid_lines(lines, "timestamp", fields=("timestamp",), deduplicate=False).select(F.to_date("timestamp").alias("ts_date")).distinct()
 
 
 def incremental_daily_refresh(lines: DataFrame, table_dir: str, cutoff: str = "2025-03-20 00:00:00") -> DataFrame:

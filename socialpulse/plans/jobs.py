@@ -45,8 +45,19 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.event_lines(spark, root)
 
 
-def _staged(spark: SparkSession, root: str, columns=TIME_KIND_USER) -> DataFrame:
-    return staging.stage_events(_lines(spark, root), columns=columns)
+def _staged(spark: SparkSession, root: str, columns=TIME_KIND_USER, deduplicate: bool = True) -> DataFrame:
+    """Staged rows; ``deduplicate=False`` keeps copies of a line for jobs they cannot affect."""
+    return staging.stage_events(_lines(spark, root), columns=columns, deduplicate=deduplicate)
+
+
+def _staged_copies_ok(spark: SparkSession, root: str, columns=TIME_KIND_USER) -> DataFrame:
+    """Staged rows with copies kept, for distinct counts, minima/maxima and burst jobs.
+
+    Copies of a line are identical rows: a distinct count or an extreme value does not
+    change, and the burst jobs collapse copies on their own (user, bucket) partitioning,
+    so these jobs skip the log-wide de-duplication shuffle.
+    """
+    return _staged(spark, root, columns, deduplicate=False)
 
 
 def _publish(df: DataFrame, name: str, csv_name: str | None = None, order_by=()) -> DataFrame:
@@ -98,7 +109,7 @@ def event_kind_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return quality.source_freshness(_staged(spark, root, ("timestamp",)))
+    return quality.source_freshness(_staged_copies_ok(spark, root, ("timestamp",)))
 
 
 def orphan_event_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -164,17 +175,17 @@ def approx_like_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def fast_likers(spark: SparkSession, root: str) -> DataFrame:
     """Fast likers (clock-second rule), published as a table and ``fast-likers.csv``."""
-    df = bursts.fast_likers(_staged(spark, root))
+    df = bursts.fast_likers(_staged_copies_ok(spark, root))
     return _publish(df, "fast_likers", "fast-likers.csv", [F.asc("user_id")])
 
 
 def fast_likers_elapsed(spark: SparkSession, root: str) -> DataFrame:
-    return bursts.fast_likers(_staged(spark, root), clock="elapsed")
+    return bursts.fast_likers(_staged_copies_ok(spark, root), clock="elapsed")
 
 
 def fast_liker_counts(spark: SparkSession, root: str) -> DataFrame:
     """Peak likes per fast liker, exported as ``fast-likers.csv`` (``user_id,likes``)."""
-    df = bursts.fast_liker_counts(_staged(spark, root))
+    df = bursts.fast_liker_counts(_staged_copies_ok(spark, root))
     out = work_path(spark, "fast_liker_counts")
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
@@ -183,7 +194,7 @@ def fast_liker_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fast_liker_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return bursts.fast_liker_episodes(_staged(spark, root))
+    return bursts.fast_liker_episodes(_staged_copies_ok(spark, root))
 
 
 def fast_liker_like_share(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +203,7 @@ def fast_liker_like_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fast_likers_with_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return bursts.with_account_details(bursts.fast_likers(_staged(spark, root)), tables.accounts(spark, root))
+    return bursts.with_account_details(bursts.fast_likers(_staged_copies_ok(spark, root)), tables.accounts(spark, root))
 
 
 # Words.
@@ -239,28 +250,28 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily active users, published as ``daus`` and ``daus.csv``."""
-    df = activity.daily_active_users(_staged(spark, root))
+    df = activity.daily_active_users(_staged_copies_ok(spark, root))
     return _publish(df, "daus", "daus.csv", [F.asc("ts_date")])
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return activity.approx_daily_active_users(_staged(spark, root))
+    return activity.approx_daily_active_users(_staged_copies_ok(spark, root))
 
 
 def dau_by_event_kind(spark: SparkSession, root: str) -> DataFrame:
-    return activity.dau_by_event_kind(_staged(spark, root))
+    return activity.dau_by_event_kind(_staged_copies_ok(spark, root))
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return activity.weekly_active_users(_staged(spark, root))
+    return activity.weekly_active_users(_staged_copies_ok(spark, root))
 
 
 def dau_mau_stickiness(spark: SparkSession, root: str) -> DataFrame:
-    return activity.dau_mau_stickiness(_staged(spark, root))
+    return activity.dau_mau_stickiness(_staged_copies_ok(spark, root))
 
 
 def new_users_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return activity.new_users_per_day(_staged(spark, root))
+    return activity.new_users_per_day(_staged_copies_ok(spark, root))
 
 
 def most_active_users_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +287,7 @@ def posts_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seven_day_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return activity.seven_day_retention_by_cohort(_staged(spark, root), tables.accounts(spark, root))
+    return activity.seven_day_retention_by_cohort(_staged_copies_ok(spark, root), tables.accounts(spark, root))
 
 
 def first_week_activity_vs_return(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +322,8 @@ def posts_per_language_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_liked_posts_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_per_day(posts.like_targets(_lines(spark, root)), "uri", "posts_estimate")
+    liked = posts.like_targets(_lines(spark, root), deduplicate=False)
+    return approx.approx_distinct_per_day(liked, "uri", "posts_estimate")
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -89,15 +89,22 @@ def distinct_lines(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
-def valid_lines(lines: DataFrame, *columns: str | Column, fields=RAW_EVENT_FIELDS) -> DataFrame:
+def valid_lines(
+    lines: DataFrame, *columns: str | Column, fields=RAW_EVENT_FIELDS, deduplicate: bool = True
+) -> DataFrame:
     """Distinct stageable lines with the requested parsed columns (default: all).
 
     The validity filter runs on every landed row before the shuffle; the requested
     columns are the only ones the de-duplication moves.  ``fields`` narrows the
-    parsed raw fields (see :func:`parse_lines`).
+    parsed raw fields (see :func:`parse_lines`).  ``deduplicate=False`` keeps copies
+    of a line: jobs whose result depends only on distinct values or on minima and
+    maxima give the same answer and skip the log-wide shuffle.
     """
     parsed = parse_lines(lines, fields).where(F.col("reason").isNull())
-    return distinct_lines(parsed, *(columns or PARSED_COLUMNS))
+    wanted = columns or PARSED_COLUMNS
+    if not deduplicate:
+        return parsed.select(*LINE_KEY, *wanted)
+    return distinct_lines(parsed, *wanted)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -69,3 +69,15 @@ def test_small_buckets_give_same_users(spark):
     default = {r.user_id for r in bursts.fast_likers(staged).collect()}
     narrow = {r.user_id for r in bursts.fast_likers(staged, bucket_seconds=60).collect()}
     assert default == narrow
+
+
+def test_copies_of_lines_do_not_make_bursts(spark):
+    # 30 likes inside a minute, each line landed twice: 60 rows but only 30 likes.
+    events = burst("copied", 30, DAY + "00:00:00", DAY + "00:00:10")
+    events += burst("real", 50, DAY + "00:00:00", DAY + "00:00:10")
+    lines = lines_df(spark, events)
+    doubled = lines.unionByName(lines)
+    raw = staging.stage_events(doubled, columns=("timestamp", "event_name", "user_id"), deduplicate=False)
+    assert {r.user_id for r in bursts.fast_likers(raw).collect()} == {"real"}
+    assert {r.user_id: r.likes for r in bursts.fast_liker_counts(raw).collect()} == {"real": 50}
+    assert {r.user_id: r.likes for r in bursts.fast_liker_episodes(raw).collect()} == {"real": 50}
