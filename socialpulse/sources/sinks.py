@@ -34,10 +34,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _plain(spark: SparkSession, fs):
-    """The file system without client-side checksum files (local paths only)."""
-    checksummed = spark.sparkContext._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
-    return fs.getRawFileSystem() if checksummed.isInstance(fs) else fs
+def _replace(spark: SparkSession, fs, source, target) -> None:
+    """Move ``source`` onto ``target`` in one step, replacing an earlier file there.
+
+    Readers see either the old or the new file, never neither.  Local disks rename
+    through the raw file system (a POSIX rename replaces atomically and no checksum
+    side files follow the data); other stores use the ``FileContext`` rename with
+    the overwrite option.
+    """
+    jvm = spark.sparkContext._jvm
+    checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed.isInstance(fs):
+        fs.getRawFileSystem().rename(source, target)
+        return
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(source, target, options)
 
 
 def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
@@ -51,7 +65,8 @@ def write_csv_file(df: DataFrame, path: str, order_by=(), rename: dict | None =
     """Write ``df`` as exactly one CSV file at ``path`` (replaced in full); returns ``path``.
 
     Rows are sorted by ``order_by`` within the single partition.  The file is written
-    to a fresh sibling folder and then moved over ``path``.
+    to a fresh sibling folder made by this call, then moved onto ``path`` in one
+    rename that replaces the previous file; the sibling folder is removed.
     """
     spark = df.sparkSession
     if rename:
@@ -60,17 +75,15 @@ def write_csv_file(df: DataFrame, path: str, order_by=(), rename: dict | None =
     single = df.coalesce(1) if not order_by else df.repartition(1).sortWithinPartitions(*order_by)
     single.write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
     fs, staging_path = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
+    parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
     _, target = _fs(spark, path)
-    mover = _plain(spark, fs)
-    if mover.exists(target):
-        mover.delete(target, False)
-    if parts:
-        mover.rename(parts[0], target)
-    else:
-        out = mover.create(target, True)
+    if not parts:
+        header = staging_path.suffix("/header.csv")
+        out = fs.create(header, True)
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
         out.close()
+        parts = [header]
+    _replace(spark, fs, parts[0], target)
     fs.delete(staging_path, True)
     return path
 
