@@ -30,10 +30,22 @@ DEFAULT_BUCKET_SECONDS = 600
 CLOCKS = ("boundary", "elapsed")
 
 
+LINE_KEY = ["file_name", "line_no"]
+
+
+def _keyed(df: DataFrame) -> bool:
+    return all(c in df.columns for c in LINE_KEY)
+
+
 def like_times(staged: DataFrame, event: str = "like") -> DataFrame:
-    """Like rows with a user: ``file_name, line_no, user_id, timestamp, us`` (epoch microseconds)."""
+    """Like rows with a user: ``user_id, timestamp, us`` (epoch microseconds).
+
+    The line key (``file_name, line_no``) is kept when present, so copies of a line
+    can be collapsed later; rows without it are taken as distinct likes.
+    """
+    key = LINE_KEY if _keyed(staged) else []
     return staged.where((F.col("event_name") == event) & F.col("user_id").isNotNull()).select(
-        "file_name", "line_no", "user_id", "timestamp", epoch_micros(F.col("timestamp")).alias("us")
+        *key, "user_id", "timestamp", epoch_micros(F.col("timestamp")).alias("us")
     )
 
 
@@ -55,9 +67,12 @@ def bucketed_with_lookahead(likes: DataFrame, seconds: int, bucket_seconds: int)
     previous = F.struct((own - 1).alias("bucket"), F.lit(False).alias("owned"))
     in_margin = F.col("us") - own * F.lit(bucket_us) < F.lit(horizon_us)
     placements = F.when(in_margin, F.array(home, previous)).otherwise(F.array(home))
-    placed = likes.select("file_name", "line_no", "user_id", "timestamp", "us", F.inline(placements))
+    key = LINE_KEY if _keyed(likes) else []
+    placed = likes.select(*key, "user_id", "timestamp", "us", F.inline(placements))
     colocated = placed.repartition("user_id", "bucket")
-    return colocated.dropDuplicates(["user_id", "bucket", "file_name", "line_no", "owned"]).drop("file_name", "line_no")
+    if not key:
+        return colocated
+    return colocated.dropDuplicates(["user_id", "bucket", *key, "owned"]).drop(*key)
 
 
 def _bucket_window() -> Window:
@@ -138,8 +153,9 @@ def _cumulative_like_counts(likes: DataFrame, bucket_seconds: int) -> DataFrame:
     buckets; the per-user pass only sees one row per bucket.
     """
     bucket = F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)).alias("bucket")
-    lines = likes.select("user_id", bucket, "us", "file_name", "line_no").repartition("user_id", "bucket")
-    distinct = lines.dropDuplicates(["user_id", "bucket", "file_name", "line_no"])
+    key = LINE_KEY if _keyed(likes) else []
+    lines = likes.select("user_id", bucket, "us", *key).repartition("user_id", "bucket")
+    distinct = lines.dropDuplicates(["user_id", "bucket", *key]) if key else lines
     ties = distinct.groupBy("user_id", "bucket", "us").agg(F.count(F.lit(1)).alias("n"))
     local = ties.withColumn(
         "local_upto", F.sum("n").over(_bucket_window().rowsBetween(Window.unboundedPreceding, 0))

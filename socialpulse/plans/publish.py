@@ -10,6 +10,7 @@ byte-identical files (rows are written in a total order).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions from a small thread pool; returns results by key.
+
+    Each metric is its own Spark job; submitting them together lets the scheduler
+    fill idle task slots while another job finishes its last stage.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {key: pool.submit(task) for key, task in tasks.items()}
+        return {key: future.result() for key, future in futures.items()}
+
+
 def stage_to_table(lines: DataFrame, out_dir: str) -> DataFrame:
     """Stage the log once and store it; returns the stored staged table."""
     spark = lines.sparkSession
@@ -75,22 +87,32 @@ def refresh_metrics(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     staged = stage_to_table(lines, out_dir)
-    computed = {}
-    for metric, df in compute_metrics(staged).items():
-        location = _path(out_dir, "candidates", metric)
-        df.write.mode("overwrite").parquet(location)
-        computed[metric] = spark.read.parquet(location)
+
+    def candidate(metric: str, df: DataFrame):
+        def run() -> DataFrame:
+            location = _path(out_dir, "candidates", metric)
+            df.write.mode("overwrite").parquet(location)
+            return spark.read.parquet(location)
+
+        return run
+
+    computed = run_concurrently({m: candidate(m, df) for m, df in compute_metrics(staged).items()})
     failures = metric_key_checks(computed).where(~F.col("passed")).collect()
     if failures:
         raise KeyCheckError("; ".join(f"{r.metric}.{r.column_name} {r.check}: {r.failing_rows}" for r in failures))
-    counts = []
-    for metric, df in computed.items():
-        table = save_table(df, metric, _path(out_dir, "tables", metric))
-        file_name, key = METRIC_FILES[metric]
-        order = [F.desc("word_count"), F.asc("word")] if metric == "top_ten_words" else [F.asc(key)]
-        write_csv_file(table, _path(out_dir, "csv", file_name), order_by=order)
-        counts.append((metric, table.count()))
-    return spark.createDataFrame(counts, "metric string, row_count bigint")
+
+    def publish_one(metric: str, df: DataFrame):
+        def run() -> int:
+            table = save_table(df, metric, _path(out_dir, "tables", metric))
+            file_name, key = METRIC_FILES[metric]
+            order = [F.desc("word_count"), F.asc("word")] if metric == "top_ten_words" else [F.asc(key)]
+            write_csv_file(table, _path(out_dir, "csv", file_name), order_by=order)
+            return table.count()
+
+        return run
+
+    counts = run_concurrently({m: publish_one(m, df) for m, df in computed.items()})
+    return spark.createDataFrame(sorted(counts.items()), "metric string, row_count bigint")
 
 
 def publish_requested_metrics(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -103,15 +125,20 @@ def publish_requested_metrics(lines: DataFrame, out_dir: str) -> DataFrame:
         "top_meaningful_words": (words.top_meaningful_words(lines), [F.desc("word_count"), F.asc("word")]),
         "daily_active_users": (activity.daily_active_users(staged), [F.asc("ts_date")]),
     }
-    rows = []
-    for metric, (df, order) in metrics.items():
-        file_name, rename = REQUESTED_FILES[metric]
-        location = _path(out_dir, "results", metric)
-        df.write.mode("overwrite").parquet(location)
-        stored = spark.read.parquet(location)
-        write_csv_file(stored, _path(out_dir, "requested", file_name), order_by=order, rename=rename)
-        header = ",".join(rename.get(c, c) for c in stored.columns)
-        rows.append((file_name, header, stored.count()))
+    def publish_one(metric: str, df: DataFrame, order):
+        def run():
+            file_name, rename = REQUESTED_FILES[metric]
+            location = _path(out_dir, "results", metric)
+            df.write.mode("overwrite").parquet(location)
+            stored = spark.read.parquet(location)
+            write_csv_file(stored, _path(out_dir, "requested", file_name), order_by=order, rename=rename)
+            header = ",".join(rename.get(c, c) for c in stored.columns)
+            return (file_name, header, stored.count())
+
+        return run
+
+    done = run_concurrently({m: publish_one(m, df, order) for m, (df, order) in metrics.items()})
+    rows = [done[m] for m in metrics]
     return spark.createDataFrame(rows, "file_name string, header string, data_rows bigint")
 
 
