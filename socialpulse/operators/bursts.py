@@ -79,6 +79,19 @@ def _bucket_window() -> Window:
     return Window.partitionBy("user_id", "bucket").orderBy("us")
 
 
+def starts_in(rows: DataFrame, n: int, seconds: int, clock: str) -> DataFrame:
+    """Burst starts among bucketed like rows (see :func:`bucketed_with_lookahead`)."""
+    if clock not in CLOCKS:
+        raise ValueError(f"clock must be one of {CLOCKS}")
+    end_us = F.lead("us", n - 1).over(_bucket_window())
+    starts = rows.select("user_id", "bucket", "us", "owned", end_us.alias("end_us"))
+    if clock == "boundary":
+        gap_ok = F.floor(F.col("end_us") / MICROS) - F.floor(F.col("us") / MICROS) < seconds
+    else:
+        gap_ok = F.col("end_us") - F.col("us") < seconds * MICROS
+    return starts.where(F.col("owned") & F.col("end_us").isNotNull() & gap_ok).drop("owned")
+
+
 def burst_starts(
     staged: DataFrame,
     n: int = DEFAULT_LIKES,
@@ -93,16 +106,8 @@ def burst_starts(
     (``floor(b) - floor(a)``), so 00:00:00.9 to 00:01:00.1 counts as 60 seconds; with
     ``elapsed`` it is the exact elapsed time.
     """
-    if clock not in CLOCKS:
-        raise ValueError(f"clock must be one of {CLOCKS}")
     rows = bucketed_with_lookahead(like_times(staged), seconds, bucket_seconds)
-    end_us = F.lead("us", n - 1).over(_bucket_window())
-    starts = rows.select("user_id", "bucket", "us", "owned", end_us.alias("end_us"))
-    if clock == "boundary":
-        gap_ok = F.floor(F.col("end_us") / MICROS) - F.floor(F.col("us") / MICROS) < seconds
-    else:
-        gap_ok = F.col("end_us") - F.col("us") < seconds * MICROS
-    return starts.where(F.col("owned") & F.col("end_us").isNotNull() & gap_ok).drop("owned")
+    return starts_in(rows, n, seconds, clock)
 
 
 def fast_likers(
@@ -146,17 +151,15 @@ def _merge_intervals(spans: DataFrame, keys: list[str], start: str, end: str) ->
     return grouped.groupBy(*keys, "_island").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_island")
 
 
-def _cumulative_like_counts(likes: DataFrame, bucket_seconds: int) -> DataFrame:
+def _cumulative_like_counts(owned_rows: DataFrame) -> DataFrame:
     """``user_id, us, upto, before``: the user's likes at or before / strictly before ``us``.
 
-    Counted per ``(user, bucket)`` and offset by the totals of the user's earlier
-    buckets; the per-user pass only sees one row per bucket.
+    ``owned_rows`` are bucketed like rows on their own bucket (each like once).  Counts
+    are taken per ``(user, bucket)`` on the rows' existing partitioning and offset by
+    the totals of the user's earlier buckets; the per-user pass only sees one row per
+    bucket.
     """
-    bucket = F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)).alias("bucket")
-    key = LINE_KEY if _keyed(likes) else []
-    lines = likes.select("user_id", bucket, "us", *key).repartition("user_id", "bucket")
-    distinct = lines.dropDuplicates(["user_id", "bucket", *key]) if key else lines
-    ties = distinct.groupBy("user_id", "bucket", "us").agg(F.count(F.lit(1)).alias("n"))
+    ties = owned_rows.groupBy("user_id", "bucket", "us").agg(F.count(F.lit(1)).alias("n"))
     local = ties.withColumn(
         "local_upto", F.sum("n").over(_bucket_window().rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -184,10 +187,11 @@ def fast_liker_episodes(
     edge (ending past their bucket, or starting within ``seconds`` of its start) can
     meet islands of other buckets; those few (at most two per user and bucket) are
     merged per user.  Like counts come from cumulative counts looked up at both ends.
+    Spans and counts derive from the same bucketed like rows, so the log is staged
+    and shuffled once.
     """
-    spans = burst_starts(staged, n, seconds, "elapsed", bucket_seconds).select(
-        "user_id", "bucket", F.col("us").alias("start_us"), "end_us"
-    )
+    rows = bucketed_with_lookahead(like_times(staged), seconds, bucket_seconds)
+    spans = starts_in(rows, n, seconds, "elapsed").select("user_id", "bucket", F.col("us").alias("start_us"), "end_us")
     local = _merge_intervals(spans, ["user_id", "bucket"], "start_us", "end_us")
     bucket_us = bucket_seconds * MICROS
     near_edge = (F.col("end_us") >= (F.col("bucket") + 1) * bucket_us) | (
@@ -197,7 +201,7 @@ def fast_liker_episodes(
     edge = _merge_intervals(local.where(near_edge).drop("bucket"), ["user_id"], "start_us", "end_us")
     episodes = inner.unionByName(edge)
 
-    cumulative = _cumulative_like_counts(like_times(staged), bucket_seconds)
+    cumulative = _cumulative_like_counts(rows.where(F.col("owned")))
     at_start = cumulative.select("user_id", F.col("us").alias("start_us"), "before")
     at_end = cumulative.select("user_id", F.col("us").alias("end_us"), "upto")
     counted = episodes.join(at_start, ["user_id", "start_us"]).join(at_end, ["user_id", "end_us"])
