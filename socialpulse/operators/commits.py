@@ -1,11 +1,13 @@
 """Decoded repository commits to raw events, as the collector does, on tables.
 
-A message is one ``seq``; delivered twice it appears as identical rows, so messages
-are de-duplicated by ``seq`` first.  Commit messages with a non-empty block list
-yield one event per ``create`` operation; the operation's record is the block whose
-``cid`` equals the operation's ``cid`` within the same message.  The lookup is an
-in-row array search (``filter`` over the message's blocks), so no join or shuffle is
-needed beyond the message de-duplication.
+A message is one ``seq``; delivered twice it appears as identical rows.  Commit
+messages with a non-empty block list yield one event per ``create`` operation; the
+operation's record is the block whose ``cid`` equals the operation's ``cid`` within
+the same message.  The lookup is an in-row array search (``filter`` over the
+message's blocks), so it needs no join.  Each message is reduced to its narrow output
+rows in place (events, operation groups, missing-block flags) and repeated
+deliveries are collapsed afterwards on those rows: the shuffle never carries block
+contents or raw bytes.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from socialpulse.functions.kinds import collection, event_kind
 from socialpulse.functions.times import floor_minute
 from socialpulse.schemas import BINARY_PLACEHOLDER
 
-MESSAGE_COLUMNS = ["seq", "kind", "received_at", "repo", "ops", "blocks"]
-
-
-def distinct_messages(commits: DataFrame) -> DataFrame:
-    """One row per message: repeated deliveries (identical rows) collapse by ``seq``."""
-    return commits.distinct()
+def _commit_ops(commits: DataFrame) -> DataFrame:
+    """Operations of commit messages with their position: ``seq, op_index, op`` and message columns."""
+    messages = commits.where(F.col("kind") == "commit")
+    return messages.select(
+        "seq", "kind", "received_at", "repo", "blocks", F.posexplode("ops").alias("op_index", "op")
+    )
 
 
 def sample_commits(commits: DataFrame, ratio: float = 0.25, seed: int = 42) -> DataFrame:
@@ -50,11 +52,10 @@ def commits_to_events(commits: DataFrame, actions=("create",)) -> DataFrame:
     record_text, record_langs, record_uri, record_thumb``; ``record_thumb`` is the
     placeholder text when the block carries bytes.
     """
-    messages = distinct_messages(commits).where((F.col("kind") == "commit") & (F.size("blocks") > 0))
-    ops = messages.select("seq", "received_at", "repo", "blocks", F.posexplode("ops").alias("op_index", "op"))
+    ops = _commit_ops(commits.where(F.size("blocks") > 0))
     ops = ops.where(F.col("op.action").isin(list(actions)))
     record = _record_for(F.col("op.cid"), F.col("blocks"))
-    return ops.select(
+    events = ops.select(
         "seq",
         F.col("op_index").cast("int").alias("op_index"),
         F.col("received_at").alias("timestamp"),
@@ -68,6 +69,8 @@ def commits_to_events(commits: DataFrame, actions=("create",)) -> DataFrame:
         record["uri"].alias("record_uri"),
         F.when(record["thumb"].isNotNull(), F.lit(BINARY_PLACEHOLDER)).alias("record_thumb"),
     )
+    # Repeated deliveries of a message give identical event rows.
+    return events.distinct()
 
 
 def mask_binary(df: DataFrame, placeholder: str = BINARY_PLACEHOLDER) -> DataFrame:
@@ -126,14 +129,27 @@ def commit_operation_mix(commits: DataFrame) -> DataFrame:
     """Messages and operations per message kind, operation action and event kind.
 
     Non-commit messages form groups with null action and kind and zero operations.
+    Operations are identified by ``(seq, op_index)``, so repeated deliveries count once.
     """
-    messages = distinct_messages(commits)
-    is_commit = F.col("kind") == "commit"
-    ops = messages.where(is_commit).select("kind", "seq", F.explode("ops").alias("op")).select(
-        "kind", F.col("op.action").alias("action"), event_kind(F.col("op.path")).alias("event_name"), "seq", F.lit(1).alias("op")
+    ops = (
+        _commit_ops(commits)
+        .select(
+            "kind",
+            F.col("op.action").alias("action"),
+            event_kind(F.col("op.path")).alias("event_name"),
+            "seq",
+            "op_index",
+        )
+        .distinct()
+        .withColumn("op", F.lit(1))
     )
-    others = messages.where(~is_commit | F.col("kind").isNull()).select(
-        "kind", F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("event_name"), "seq", F.lit(0).alias("op")
+    others = commits.where((F.col("kind") != "commit") | F.col("kind").isNull()).select(
+        "kind",
+        F.lit(None).cast("string").alias("action"),
+        F.lit(None).cast("string").alias("event_name"),
+        "seq",
+        F.lit(-1).alias("op_index"),
+        F.lit(0).alias("op"),
     )
     rows = ops.unionByName(others)
     return rows.groupBy("kind", "action", "event_name").agg(
@@ -143,12 +159,14 @@ def commit_operation_mix(commits: DataFrame) -> DataFrame:
 
 def missing_block_report(commits: DataFrame) -> DataFrame:
     """Per collection: created or updated operations, and those without a block."""
-    messages = distinct_messages(commits).where(F.col("kind") == "commit")
-    ops = messages.select("blocks", F.explode("ops").alias("op")).where(F.col("op.action").isin("create", "update"))
+    ops = _commit_ops(commits).where(F.col("op.action").isin("create", "update"))
     found = F.exists(F.coalesce(F.col("blocks"), F.array()), lambda b: b["cid"] == F.col("op.cid"))
     missing = F.col("op.cid").isNull() | ~F.coalesce(found, F.lit(False))
-    return ops.groupBy(collection(F.col("op.path")).alias("collection")).agg(
-        F.count(F.lit(1)).alias("ops"), F.count(F.when(missing, F.lit(1))).alias("ops_without_block")
+    flagged = ops.select(
+        "seq", "op_index", collection(F.col("op.path")).alias("collection"), missing.alias("missing")
+    ).distinct()
+    return flagged.groupBy("collection").agg(
+        F.count(F.lit(1)).alias("ops"), F.count(F.when(F.col("missing"), F.lit(1))).alias("ops_without_block")
     )
 
 
