@@ -20,14 +20,33 @@ from socialpulse.functions.kinds import collection, event_kind
 from socialpulse.functions.times import floor_minute
 from socialpulse.schemas import BINARY_PLACEHOLDER
 
-def _commit_ops(commits: DataFrame) -> DataFrame:
-    """Operations of commit messages with their position: ``seq, op_index, op`` and message columns."""
-    messages = commits.where(F.col("kind") == "commit")
+def valid_commits(commits: DataFrame) -> DataFrame:
+    """Messages that are commits and carry a non-empty block list."""
+    return commits.where((F.col("kind") == "commit") & (F.size("blocks") > 0))
+
+
+def explode_ops(messages: DataFrame) -> DataFrame:
+    """One row per operation of each message: ``seq, op_index, op`` plus message columns."""
     return messages.select(
         "seq", "kind", "received_at", "repo", "blocks", F.posexplode("ops").alias("op_index", "op")
     )
 
 
+def _commit_ops(commits: DataFrame) -> DataFrame:
+    """Operations of commit messages (any block list)."""
+    return explode_ops(commits.where(F.col("kind") == "commit"))
+
+
+def keep_actions(ops: DataFrame, actions=("create",)) -> DataFrame:
+    """Operations whose action is one of ``actions``."""
+    return ops.where(F.col("op.action").isin(list(actions)))
+
+
+def resolve_record(ops: DataFrame) -> DataFrame:
+    """Adds ``record``: the block of the operation's own message whose cid matches, else null."""
+    return ops.withColumn("record", F.get(F.filter("blocks", lambda b: b["cid"] == F.col("op.cid")), 0))
+
+
 def sample_commits(commits: DataFrame, ratio: float = 0.25, seed: int = 42) -> DataFrame:
     """Reproducible Bernoulli sample of whole messages, rows unchanged.
 
@@ -40,11 +59,6 @@ def sample_commits(commits: DataFrame, ratio: float = 0.25, seed: int = 42) -> D
     return commits.where(bucket < F.lit(int(ratio * 2**32)))
 
 
-def _record_for(op_cid: Column, blocks: Column) -> Column:
-    matches = F.filter(blocks, lambda b: b["cid"] == op_cid)
-    return F.get(matches, 0)
-
-
 def commits_to_events(commits: DataFrame, actions=("create",)) -> DataFrame:
     """One event per kept operation of a valid commit message.
 
@@ -52,9 +66,8 @@ def commits_to_events(commits: DataFrame, actions=("create",)) -> DataFrame:
     record_text, record_langs, record_uri, record_thumb``; ``record_thumb`` is the
     placeholder text when the block carries bytes.
     """
-    ops = _commit_ops(commits.where(F.size("blocks") > 0))
-    ops = ops.where(F.col("op.action").isin(list(actions)))
-    record = _record_for(F.col("op.cid"), F.col("blocks"))
+    ops = resolve_record(keep_actions(explode_ops(valid_commits(commits)), actions))
+    record = F.col("record")
     events = ops.select(
         "seq",
         F.col("op_index").cast("int").alias("op_index"),
