@@ -66,7 +66,7 @@ def _publish(df: DataFrame, name: str, csv_name: str | None = None, order_by=())
     table = save_table(df, name, f"{out}/table")
     if csv_name:
         write_csv_file(table, f"{out}/{csv_name}", order_by=order_by)
-    return table
+    return table.orderBy(*order_by) if order_by else table
 
 
 # Staging and its reports.
@@ -147,7 +147,7 @@ def likes_per_minute_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/likes_per_minute_python.csv", order_by=[F.asc("ts_min")])
-    return stored
+    return stored.orderBy("ts_min")
 
 
 def likes_per_hour_by_namespace(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +190,7 @@ def fast_liker_counts(spark: SparkSession, root: str) -> DataFrame:
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/fast-likers.csv", order_by=[F.desc("likes"), F.asc("user_id")])
-    return stored
+    return stored.orderBy(F.desc("likes"), F.asc("user_id"))
 
 
 def fast_liker_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +222,7 @@ def top_meaningful_words(spark: SparkSession, root: str) -> DataFrame:
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/top-10-word.csv", order_by=[F.desc("word_count"), F.asc("word")])
-    return stored
+    return stored.orderBy(F.desc("word_count"), F.asc("word"))
 
 
 def top_words_per_day(spark: SparkSession, root: str) -> DataFrame:
