@@ -48,3 +48,12 @@ def test_return_model_beats_majority_on_held_out_accounts(spark):
     assert accuracy >= majority
     scored = prediction.predict_long_term_return(staged, tables.accounts(spark, root)).collect()
     assert scored and all(0.0 <= r.return_probability <= 1.0 for r in scored)
+
+
+def test_command_line_runs_a_job(spark):
+    from socialpulse import cli
+
+    assert {"likes_per_minute", "refresh_metrics", "fast_likers"} <= set(cli.available_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "lpm")
+    assert cli.main(["likes_per_minute", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
