@@ -27,11 +27,6 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
 
-def epoch_seconds_floor(ts: Column) -> Column:
-    """Whole seconds since the epoch, rounded down (clock-second boundaries)."""
-    return F.unix_seconds(ts.cast("timestamp"))
-
-
 def floor_to(ts: Column, grain: str) -> Column:
     """The timestamp floored to ``grain`` (``second``, ``minute``, ``hour``, ``day``...), kept zoneless."""
     return F.date_trunc(grain, ts.cast("timestamp")).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.times import epoch_micros
+from socialpulse.functions.times import seconds_between
 
 
 def quantile_rows(df: DataFrame, column: str, quantiles, name: str, cast: str, accuracy: int = 10000) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_like_rate_quantiles(per_minute: DataFrame, quantiles=(0.5, 0.9, 0.99)
 
 def approx_ingest_lag_quantiles(staged_with_landing: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999)) -> DataFrame:
     """Quantiles of ``landed_at - timestamp`` in seconds: ``quantile, lag_seconds``."""
-    lag = (epoch_micros(F.col("landed_at")) - epoch_micros(F.col("timestamp"))) / F.lit(1e6)
+    lag = seconds_between(F.col("timestamp"), F.col("landed_at"))
     return quantile_rows(staged_with_landing.select(lag.alias("lag")), "lag", quantiles, "lag_seconds", "double")
 
 

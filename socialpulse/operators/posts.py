@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.functions.records import record_variant, string_array_field, string_field
+from socialpulse.functions.times import seconds_between
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
@@ -71,7 +72,7 @@ def time_to_first_like(lines: DataFrame) -> DataFrame:
     posted = post_addresses(lines, deduplicate=False).groupBy("uri").agg(F.min("timestamp").alias("posted_at"))
     liked = like_targets(lines, deduplicate=False).groupBy("uri").agg(F.min("timestamp").alias("first_like_at"))
     joined = posted.join(liked, "uri")
-    delay = (F.unix_micros(F.col("first_like_at").cast("timestamp")) - F.unix_micros(F.col("posted_at").cast("timestamp"))) / 1e6
+    delay = seconds_between(F.col("posted_at"), F.col("first_like_at"))
     return joined.select(F.col("uri").alias("post_uri"), "posted_at", "first_like_at", delay.alias("seconds_to_first_like"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.kinds import typed_kind
 from socialpulse.functions.text import normalize_handle
-from socialpulse.functions.times import epoch_micros, floor_minute
+from socialpulse.functions.times import epoch_micros, floor_minute, seconds_between
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.schemas import STAGED_COLUMNS
 from socialpulse.sources.event_log import valid_lines
@@ -162,7 +162,7 @@ def late_lines(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
 def late_events_by_minute(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
     """Per event minute: late lines, late likes and the largest landing delay."""
     late = late_lines(lines, delay_seconds)
-    delay = (epoch_micros(F.col("landed_at")) - epoch_micros(F.col("timestamp"))) / F.lit(1e6)
+    delay = seconds_between(F.col("timestamp"), F.col("landed_at"))
     return late.groupBy(floor_minute(F.col("timestamp")).alias("ts_minute")).agg(
         F.count(F.lit(1)).alias("late_lines"),
         F.count(F.when(F.col("event_name") == "like", F.lit(1))).alias("late_likes"),

@@ -83,3 +83,23 @@ def test_keyword_share_counts_posts_without_text(spark):
     ]
     row = words.keyword_posts_per_day(lines_df(spark, raw)).first()
     assert (row.posts, row.keyword_posts, row.share) == (4, 1, 0.25)
+
+
+def test_ndjson_round_trip_with_declared_and_inferred_schemas(spark):
+    from socialpulse.schemas import RAW_EVENT_SCHEMA
+    from socialpulse.sources.json_files import read_events, read_typed_scan
+    from socialpulse.sources.sinks import write_ndjson
+
+    rows = [("2025-03-10T10:00:00.5", "create", "app.x.feed.like/1", None, '{"subject": {"uri": "at://a/b/c"}}', "u1"),
+            ("2025-03-10T10:00:01", "create", "app.x.feed.post/2", "c2", None, "u2")]
+    df = spark.createDataFrame(rows, "timestamp string, action string, path string, cid string, record string, repo string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="ndjson-"), "events")
+    write_ndjson(df.withColumn("record", F.from_json("record", "subject struct<uri string>")), folder)
+    typed = read_typed_scan(spark, folder).orderBy("path").collect()
+    assert [r.path for r in typed] == ["app.x.feed.like/1", "app.x.feed.post/2"]
+    assert typed[0].timestamp.microsecond == 500000
+    declared = read_events(spark, folder, RAW_EVENT_SCHEMA).orderBy("path").collect()
+    assert declared[0].record == '{"subject":{"uri":"at://a/b/c"}}' and declared[1].record is None
+    assert declared[1].cid == "c2" and declared[0].cid is None
+    inferred = read_events(spark, folder)
+    assert "subject" in inferred.schema["record"].dataType.fieldNames()
