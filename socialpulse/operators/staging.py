@@ -74,6 +74,28 @@ def stage_events(lines: DataFrame, text_mode: str = "json", columns=None, dedupl
     return distinct_lines(parsed, *[exprs[c].alias(c) for c in wanted])
 
 
+def stage_and_quarantine(lines: DataFrame, text_mode: str = "json") -> DataFrame:
+    """Both outputs of staging from one parse and one de-duplication.
+
+    One row per distinct landed line: the staged columns, ``landed_at``, ``reason``
+    (null for staged lines) and ``line`` (kept only for rejected lines, so the raw
+    text of good lines is not carried).  :func:`split_staging` separates the two.
+    """
+    exprs = staged_columns(text_mode)
+    parsed = parse_lines(lines)
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return distinct_lines(
+        parsed, "landed_at", rejected_text, "reason", *[exprs[c].alias(c) for c in STAGED_COLUMNS[2:]]
+    )
+
+
+def split_staging(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(staged rows, quarantined lines)`` from :func:`stage_and_quarantine` output."""
+    staged = both.where(F.col("reason").isNull()).select(*STAGED_COLUMNS)
+    rejected = both.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "line", "reason")
+    return staged, rejected
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Landed lines that staging rejects, copied unchanged, with ``reason``.
 

@@ -73,8 +73,16 @@ def _publish(df: DataFrame, name: str, csv_name: str | None = None, order_by=())
 
 
 def stage_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged events (JSON-literal text mode), registered as the ``stg_events`` view."""
-    return staging.register_staging(staging.stage_events(_lines(spark, root)))
+    """Stage the log once: staged rows registered as ``stg_events``, rejects as ``quarantine``.
+
+    Lines are parsed and de-duplicated once and written as one table; the staged
+    view and the quarantine table are both read from it.
+    """
+    out = work_path(spark, "stage_events")
+    staging.stage_and_quarantine(_lines(spark, root)).write.mode("overwrite").parquet(f"{out}/lines")
+    staged, rejected = staging.split_staging(spark.read.parquet(f"{out}/lines"))
+    save_table(rejected, "quarantine", f"{out}/quarantine")
+    return staging.register_staging(staged)
 
 
 def stage_events_plain_text(spark: SparkSession, root: str) -> DataFrame:

@@ -45,3 +45,18 @@ def test_unicode_case_mapping(spark):
     raw = [event("2025-03-10T00:00:00", "app.x.feed.post/1", record={"text": "ΟΔΟΣ İstanbul"})]
     text = staging.stage_events(lines_df(spark, raw), text_mode="plain").first().record_text
     assert text == "οδος i̇stanbul"
+
+
+def test_one_pass_staging_splits_like_the_separate_jobs(spark):
+    raw = [
+        event("2025-03-10T17:54:00", "app.x.feed.post/1", record={"text": "Hello, World."}),
+        event("bad", "app.x.feed.post/2"),
+        "{torn",
+        event("2025-03-10T17:55:00", "app.x.feed.like/3"),
+    ]
+    lines = lines_df(spark, raw)
+    lines = lines.unionByName(lines)
+    staged, rejected = staging.split_staging(staging.stage_and_quarantine(lines))
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, staging.stage_events(lines).collect()))
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, staging.quarantine_lines(lines).collect()))
+    assert rejected.count() == 2
