@@ -439,6 +439,7 @@ def persist_staged_events_by_date(spark: SparkSession, root: str) -> DataFrame:
 def custom_sql_metric(spark: SparkSession, root: str) -> DataFrame:
     """An example user SQL metric (events and users per kind and action), published."""
     staged = staging.stage_events(_lines(spark, root))
+    out = work_path(spark, "events_by_kind")
     return sql_metrics.publish_sql_metric(
-        staged, sql_metrics.EVENTS_BY_KIND_SQL, "events_by_kind", work_path(spark, "events_by_kind")
+        staged, sql_metrics.EVENTS_BY_KIND_SQL, "events_by_kind", f"{out}/table", f"{out}/events-by-kind.csv"
     )

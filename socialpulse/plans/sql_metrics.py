@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from socialpulse.operators.staging import register_staging
 from socialpulse.sources.event_log import distinct_lines
 from socialpulse.sources.json_files import read_events, write_text_lines
-from socialpulse.sources.sinks import save_table
+from socialpulse.sources.sinks import save_table, write_csv_file
 
 # An example metric a user might register: events per kind and action.
 EVENTS_BY_KIND_SQL = """
@@ -23,9 +24,15 @@ def sql_metric(staged: DataFrame, sql: str, view: str = "stg_events") -> DataFra
     return staged.sparkSession.sql(sql)
 
 
-def publish_sql_metric(staged: DataFrame, sql: str, name: str, location: str) -> DataFrame:
-    """Run a SQL metric and replace table ``name`` with its result; returns the table."""
-    return save_table(sql_metric(staged, sql), name, location)
+def publish_sql_metric(staged: DataFrame, sql: str, name: str, location: str, csv_path: str | None = None) -> DataFrame:
+    """Run a SQL metric, replace table ``name`` with its result and export it as one CSV file.
+
+    Returns the published table.
+    """
+    table = save_table(sql_metric(staged, sql), name, location)
+    if csv_path:
+        write_csv_file(table, csv_path, order_by=[F.asc(c) for c in table.columns])
+    return table
 
 
 def infer_event_schema(lines: DataFrame, folder: str) -> DataFrame:
