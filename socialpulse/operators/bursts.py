@@ -12,6 +12,10 @@ bucket's partition, so offset windows and range counts computed there equal thos
 over the user's whole history, and a single user's likes spread over as many tasks as
 there are buckets.  Only likes in the look-ahead margin are copied (one tenth of the
 likes for the default sizes).
+
+Copies of a landed line (a file landed twice) are collapsed inside those same
+``(user_id, bucket)`` partitions, so staged rows may be passed in without the
+log-wide de-duplication: one shuffle then serves both.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Parsing landed event lines with the declared raw schema.
 
 ``parse_lines`` is the single place where a landed line becomes typed fields.  It
-parses each line with ``from_json`` against :data:`RAW_EVENT_SCHEMA` (so only declared
-fields are read and ``record`` stays raw JSON), validates the event time, and then
-collapses repeated ``(file_name, line_no)`` rows, which are copies of one line.
+parses each line with ``from_json`` against :data:`RAW_EVENT_SCHEMA`, narrowed to the
+fields a job reads (``record`` stays raw JSON), and validates the event time;
+``valid_lines`` then collapses repeated ``(file_name, line_no)`` rows, which are copies
+of one line, unless the caller's result cannot depend on copies.
 
 Parsing and the validity filter run before the de-duplication shuffle, and callers
 name the columns they need, so the shuffle carries only those (parsed, typically
