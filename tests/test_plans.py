@@ -51,3 +51,22 @@ def test_scan_reads_only_the_line_columns_it_needs(spark):
     plan = _plan(likes.likes_per_minute(staged))
     scan = [row for row in plan.split("\n") if "FileScan parquet" in row][0]
     assert "landed_at" not in scan and "line" in scan
+
+
+def _exchanges(plan: str) -> list[str]:
+    final = plan.split("== Initial Plan ==")[0]
+    return [row.strip() for row in final.split("\n") if "Exchange hashpartitioning" in row or "Exchange rangepartitioning" in row]
+
+
+def test_copy_insensitive_jobs_skip_the_line_shuffle(spark):
+    staged = staging.stage_events(_lines(spark), columns=("timestamp", "event_name", "user_id"), deduplicate=False)
+    exchanges = _exchanges(_plan(activity.daily_active_users(staged)))
+    assert exchanges and not any("file_name" in e for e in exchanges), exchanges
+
+
+def test_burst_input_is_shuffled_once(spark):
+    staged = staging.stage_events(_lines(spark), columns=("timestamp", "event_name", "user_id"), deduplicate=False)
+    exchanges = _exchanges(_plan(bursts.fast_likers(staged)))
+    keyed_by_line = [e for e in exchanges if "file_name" in e]
+    by_bucket = [e for e in exchanges if "hashpartitioning(user_id" in e and "bucket" in e]
+    assert not keyed_by_line and len(by_bucket) == 1, exchanges
