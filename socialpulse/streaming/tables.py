@@ -44,8 +44,19 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:010d}"
 
+    def _complete(self, spark: SparkSession, version: int) -> bool:
+        fs, _ = self._fs(spark)
+        jvm = spark.sparkContext._jvm
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(version)}/_SUCCESS"))
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The latest version (optionally the latest below ``before``), or None."""
+        """The latest version (optionally the latest below ``before``), or None.
+
+        Micro-batch ids are consecutive, so the version just below ``before`` is
+        checked directly; the folder is listed only when it is missing.
+        """
+        if before is not None and before > 0 and self._complete(spark, before - 1):
+            return spark.read.parquet(self.path(before - 1))
         candidates = [v for v in self.versions(spark) if before is None or v < before]
         return spark.read.parquet(self.path(candidates[-1])) if candidates else None
 
