@@ -53,3 +53,33 @@ def test_streams_equal_batch_after_restart(spark):
     assert quarantined.count() == 1
     assert sorted(tuple(r) for r in daus.collect()) == sorted(tuple(r) for r in activity.daily_active_users(batch_staged).collect())
     assert {r.user_id for r in fast.collect()} == {r.user_id for r in bursts.fast_likers(batch_staged).collect()} == {"bot"}
+
+
+def test_late_like_is_flagged_bounded_and_repaired(spark):
+    from socialpulse.operators import quality
+    from socialpulse.plans import incremental
+
+    folder = tempfile.mkdtemp(prefix="late-test-")
+    on_time = [event(f"2025-03-10T10:0{i}:00", f"app.x.feed.like/a{i}", repo="u1") for i in range(6)]
+    later = [
+        event("2025-03-10T09:00:00", "app.x.feed.like/late", repo="u2"),
+        event("2025-03-10T10:06:30", "app.x.feed.like/b1", repo="u3"),
+    ]
+    a = lines_df(spark, on_time, file_name="landing/a.ndjson", landed_at=dt.datetime(2025, 3, 10, 10, 6))
+    b = lines_df(spark, later, file_name="landing/b.ndjson", landed_at=dt.datetime(2025, 3, 10, 10, 7))
+    _land(spark, a, folder, "001")
+    out = os.path.join(folder, "likes")
+    streams.stream_likes_per_minute(spark, os.path.join(folder, "landing"), out)
+    _land(spark, b, folder, "002")
+    streamed = streams.stream_likes_per_minute(spark, os.path.join(folder, "landing"), out)
+
+    all_lines = a.unionByName(b)
+    batch = {r.ts_minute: r.likes for r in likes.likes_per_minute(staging.stage_events(all_lines)).collect()}
+    got = {r.ts_minute: r.likes for r in streamed.collect()}
+    late_minute = dt.datetime(2025, 3, 10, 9, 0)
+    assert [r.timestamp for r in quality.late_lines(all_lines).collect()] == [late_minute]
+    for minute, count in batch.items():
+        floor = count - (1 if minute == late_minute else 0)
+        assert floor <= got.get(minute, 0) <= count
+    repaired = incremental.late_repair_likes_per_minute(all_lines, streamed, os.path.join(folder, "repaired"))
+    assert {r.ts_minute: r.likes for r in repaired.collect()} == batch
