@@ -62,14 +62,21 @@ def stage_to_table(lines: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def compute_metrics(staged: DataFrame) -> dict[str, DataFrame]:
-    """The four core metrics over one staged relation."""
-    return {
-        "likes_per_minute": likes.likes_per_minute(staged),
-        "fast_likers": bursts.fast_likers(staged),
-        "top_ten_words": words.top_ten_words(staged),
-        "daily_active_users": activity.daily_active_users(staged),
-    }
+METRIC_BUILDERS = {
+    "likes_per_minute": likes.likes_per_minute,
+    "fast_likers": bursts.fast_likers,
+    "top_ten_words": words.top_ten_words,
+    "daily_active_users": activity.daily_active_users,
+}
+
+
+def compute_metrics(staged: DataFrame, metrics=None) -> dict[str, DataFrame]:
+    """The core metrics (or the named subset) over one staged relation."""
+    names = list(METRIC_BUILDERS) if metrics is None else list(metrics)
+    unknown = set(names) - set(METRIC_BUILDERS)
+    if unknown:
+        raise ValueError(f"unknown metrics {sorted(unknown)}; choose from {sorted(METRIC_BUILDERS)}")
+    return {name: METRIC_BUILDERS[name](staged) for name in names}
 
 
 def metric_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,8 +84,8 @@ def metric_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return key_check_report({m: (df, METRIC_FILES[m][1]) for m, df in tables.items() if m in METRIC_FILES})
 
 
-def refresh_metrics(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Rebuild, check and publish the four metrics; returns ``metric, row_count``.
+def refresh_metrics(lines: DataFrame, out_dir: str, metrics=None) -> DataFrame:
+    """Rebuild, check and publish the core metrics (or ``metrics``); returns ``metric, row_count``.
 
     Tables are written as ``<out_dir>/tables/<metric>`` and registered under the
     metric name; CSV files go to ``<out_dir>/csv``.  Key checks run on the computed
@@ -95,7 +102,7 @@ def refresh_metrics(lines: DataFrame, out_dir: str) -> DataFrame:
 
         return run
 
-    computed = run_concurrently({m: candidate(m, df) for m, df in compute_metrics(staged).items()})
+    computed = run_concurrently({m: candidate(m, df) for m, df in compute_metrics(staged, metrics).items()})
     failures = metric_key_checks(computed).where(~F.col("passed")).collect()
     if failures:
         raise KeyCheckError("; ".join(f"{r.metric}.{r.column_name} {r.check}: {r.failing_rows}" for r in failures))

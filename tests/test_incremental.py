@@ -63,3 +63,10 @@ def test_refresh_publishes_identical_files_twice(spark):
     assert set(files) == {"likes-per-minute.csv", "fast-likers.csv", "top-ten-word.csv", "daus.csv"}
     assert files["likes-per-minute.csv"].startswith(b"ts_minute,likes\n")
     assert counts["likes_per_minute"] == files["likes-per-minute.csv"].count(b"\n") - 1
+
+
+def test_refresh_can_publish_a_subset(spark):
+    out = tempfile.mkdtemp(prefix="refresh-subset-")
+    counts = publish.refresh_metrics(_lines(spark), out, metrics=["daily_active_users"]).collect()
+    assert [r.metric for r in counts] == ["daily_active_users"]
+    assert os.listdir(os.path.join(out, "csv")) == ["daus.csv"]
