@@ -3,12 +3,9 @@
 Edges come from distinct valid follow lines (``action`` create) from ``repo`` to the
 string ``record.subject``, self-follows excluded; repeated edges are one edge.
 
-The iterative jobs (components, PageRank) keep state as small per-node tables and
-join them with the edge table once per round.  Every few rounds the state is
-checkpointed to the session's checkpoint folder after every round.  Each round reads
-the previous state more than once, so without the cut the plan would double in size
-per round; with it a lost executor recomputes at most one round, and the written
-state is one row per node, small next to the edge table.
+PageRank keeps one row per node and joins it with the edge table once per round.  Each
+round's state is written to the session's checkpoint folder, so a lost executor
+recomputes at most one round and plans stay small.
 """
 
 from __future__ import annotations
@@ -17,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.functions.records import record_variant, string_field
+from socialpulse.operators.components import smallest_reachable
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
-from socialpulse.session import checkpoint_root
 from socialpulse.sources.event_log import valid_lines
+from socialpulse.sources.scratch import ScratchTables
 
 
 def subject_edges(lines: DataFrame, kind: str, action: str | None = None) -> DataFrame:
@@ -62,41 +60,10 @@ def most_blocked_accounts(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, F.desc("blockers"), F.asc("user_id"))
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``user_id, component``: the smallest id of each node's undirected component.
-
-    Min-label propagation with pointer jumping: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    The number of rounds grows with the logarithm of the component diameter for most
-    graphs.  Stops when no label changes.
-    """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _cut_lineage(undirected.distinct())
-    labels = undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _cut_lineage(labels)
-    for _ in range(max_rounds):
-        neighbour = (
-            undirected.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("seen"))
-        )
-        step = labels.join(neighbour, "node").select("node", F.least("label", "seen").alias("label"))
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        )
-        jumped = _cut_lineage(jumped)
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component"))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``user_id, component``: the smallest id of each node's undirected component."""
+    found = smallest_reachable(edges, "src", "dst")
+    return found.select(F.col("node").alias("user_id"), "component")
 
 
 def page_rank(
@@ -110,10 +77,11 @@ def page_rank(
     mass; iteration stops when the L1 change falls below ``tolerance``.
     """
     spark = edges.sparkSession
-    edges = _cut_lineage(edges.select("src", "dst"))
+    tables = ScratchTables(spark, "page-rank")
+    edges = tables.save(edges.select("src", "dst"), "edges")
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
-    nodes = _cut_lineage(nodes.join(out_degree, "node", "left").fillna(0, ["out_degree"]))
+    nodes = tables.save(nodes.join(out_degree, "node", "left").fillna(0, ["out_degree"]), "nodes")
     stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("out_degree") == 0, F.lit(1)))).first()
     n, dangling_nodes = stats[0], stats[1]
     if n == 0:
@@ -130,7 +98,7 @@ def page_rank(
         base = (1.0 - damping) / n + damping * dangling / n
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
         updated = ranks.join(shares, "node", "left").select("node", "out_degree", "rank", new_rank.alias("new_rank"))
-        updated = _cut_lineage(updated)
+        updated = tables.save(updated, "ranks")
         summary = updated.agg(
             F.sum(F.abs(F.col("new_rank") - F.col("rank"))),
             F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("new_rank"))), F.lit(0.0)),
@@ -139,6 +107,8 @@ def page_rank(
         dangling = summary[1]
         if summary[0] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {summary[0]:.3g} in total after {max_rounds} rounds")
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 
