@@ -3,14 +3,15 @@
 Banding needs many table keys per document.  Here two small collections of hashes are
 computed, and every pair of one from each is a key: ``SIDE`` hashes on either side give
 ``SIDE ** 2`` tables, so the MinHash work is about the square root of what separate
-tables would take.
+tables would take.  A key can only be shared where both its halves are, so halves that no
+other document has are dropped before pairs are formed.
 
 Documents that share a key are candidates.  Of each bucket only the smallest and the
-largest document meet all others at first.  Their confirmed links already join most
-groups of copies; of what remains, pairs that share a bucket but not yet a component are
-compared too.  So no pair that could link two components is left out, and a group of
-thousands of copies does not cost millions of comparisons.  Every link is confirmed on
-the full shingle sets.
+largest document meet all others at first, and their confirmed links already join most
+groups of copies.  Documents left in a bucket with another component then go through an
+exact set join, which compares those that share one of their rarest shingles.  So no link
+between components is left out, and a group of thousands of copies does not cost millions
+of comparisons.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,9 +30,12 @@ from socialpulse.sources.scratch import ScratchTables
 #: Percent of all shingles of two documents that they share.
 SIMILARITY = 75
 #: Hashes on each side; each joins ``MINIMA`` minima.  Two documents at the threshold miss
-#: each other with a probability of 2 * (1 - 0.75 ** 2) ** 12, one in ten thousand.
-SIDE = 12
-MINIMA = 2
+#: each other with a probability of 2 * (1 - 0.75 ** 3) ** 18, one in ten thousand.
+SIDE = 18
+MINIMA = 3
+
+#: 64-bit words of a set's parity bits.
+PARITY_WORDS = 16
 
 _seeds = mix(np.arange(1, 2 * SIDE * MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
@@ -78,14 +82,26 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            sets = [shingle_set(text.as_py()).view(np.int64) for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+            sets = [shingle_set(text.as_py()) for text in part.column(1)]
+            odd = [np.bincount((s >> np.uint64(7)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1 for s in sets]
+            columns = [[s.view(np.int64) for s in sets], [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]]
+            arrays = [part.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in columns)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["node", "shingles", "parity"])
+
 
+def _buckets(heads: DataFrame, tables: ScratchTables) -> DataFrame:
+    """``bucket, node``: the table keys of each document whose halves occur in another document too."""
+    halves = [heads.select(F.col("key").alias("node"), F.explode(side).alias("half"), F.lit(side).alias("side")) for side in ("left", "right")]
+    halves = halves[0].unionByName(halves[1]).repartition("half")
+    repeated = halves.groupBy("half").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    both = halves.join(repeated.select("half"), "half", "left_semi").groupBy("node")
+    both = both.agg(*(F.collect_list(F.when(F.col("side") == side, F.col("half"))).alias(side) for side in ("left", "right")))
+    lefts = tables.save(both, "halves").select("node", F.explode("left").alias("half"), "right")
+    return lefts.select("node", "half", F.explode("right").alias("other")).select(F.xxhash64("half", "other").alias("bucket"), "node")
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = texts.join(nodes, "key", "left_semi").select("key", "text").mapInArrow(_sets, "node long, shingles array<long>")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(first, "a").join(second, "b")
@@ -95,6 +111,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(100 * small >= SIMILARITY * large).where(alike).select("a", "b")
 
 
+def _sharing_rare_shingles(sets: DataFrame, tables: ScratchTables) -> DataFrame:
+    """Pairs ``a, b`` of ``sets`` (``node, component, shingles, parity``) that may be similar but are in different components.
+
+    With all shingles in one order, rarest first, two similar sets share a shingle among
+    the first ``n - ceil(0.75 n) + 1`` of each.  Every shingle that only one of two sets
+    holds flips one parity bit, so sets whose bits differ in more places than similar sets
+    may differ in shingles are passed over.
+    """
+    size = F.size("shingles").alias("n")
+    each = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    ordered = each.join(counts, "shingle", "left").groupBy("node", "component", "n")
+    ordered = ordered.agg(F.array_sort(F.collect_list(F.struct(F.coalesce("found", F.lit(1)).alias("found"), "shingle"))).alias("shingles"))
+    first = F.expr(f"slice(shingles, 1, n - cast(ceil({SIMILARITY} * n / 100) as int) + 1)")
+    rare = ordered.select("node", "component", "n", F.explode(first).alias("s")).where("s.found > 1")
+    rare = rare.select("node", "component", "n", "s.shingle").join(sets.select("node", "parity"), "node")
+    rare = tables.save(rare, "rare")
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "parity"))) for x in "ab")
+    sizes = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    flipped = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+    close = F.expr(f"({flipped}) * (100 + {SIMILARITY}) <= (100 - {SIMILARITY}) * (n_a + n_b)")
+    pairs = a.join(b, (a.shingle == b.shingle) & F.expr("node_a < node_b AND component_a <> component_b") & sizes & close)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key, n_shingles, component_id, kept``.
 
@@ -112,26 +153,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Equal sets are one node, named by its smallest key.
     classes = tables.save(worded.groupBy("name").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("n")), "classes")
     heads = worded.join(classes.select("name", F.col("node").alias("key")), ["name", "key"])
-    sides = heads.select(F.col("key").alias("node"), F.explode("left").alias("left"), "right")
-    keys = sides.select("node", "left", F.explode("right").alias("right")).select(F.xxhash64("left", "right").alias("bucket"), "node")
-    keys = keys.repartition("bucket")
+    keys = _buckets(heads, tables).repartition("bucket")
     ends = keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = tables.save(keys.join(ends, "bucket"), "shared")
+    nodes = shared.select(F.col("node").alias("key")).distinct()
+    sets = texts.join(nodes, "key", "left_semi").mapInArrow(_sets, "node long, shingles array<long>, parity array<long>")
+    sets = tables.save(sets, "sets")
 
     tried = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
     tried = tables.save(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "tried")
-    links = tables.save(_confirmed(tried, texts), "links")
-    known = tables.save(smallest_reachable(links, "a", "b"), "known")
-
-    inner = shared.where("node <> low AND node <> high").join(known, "node", "left")
-    inner = inner.select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    apart = inner.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("bucket")
-    inner = tables.save(inner.join(apart, "bucket"), "inner")
-    a, b = (inner.select("bucket", F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-    rest = a.join(b, "bucket").where("a < b AND of_a <> of_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    rest = tables.save(rest, "rest")
-    found = known
-    more = tables.save(_confirmed(rest, texts), "more")
+    links = tables.save(_confirmed(tried, sets), "links")
+    found = tables.save(smallest_reachable(links, "a", "b"), "found")
+
+    members = shared.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    members = tables.save(members, "members")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    open_nodes = members.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "component").distinct()
+    rest = _sharing_rare_shingles(sets.join(open_nodes, "node"), tables).join(tried, ["a", "b"], "left_anti")
+    more = tables.save(_confirmed(rest, sets), "more")
     if not more.isEmpty():
         found = smallest_reachable(links.unionByName(more), "a", "b")
 
