@@ -50,7 +50,7 @@ class _Blocks(HTMLParser):
         self._parts, self._linked = [], 0
 
     def _close_from(self, place: int) -> None:
-        if any(tag not in INLINE for tag, _ in self._open[place:]):
+        if any(tag not in INLINE and tag not in HIDDEN for tag, _ in self._open[place:]):
             self._end_block()
         self._hidden -= sum(tag in HIDDEN for tag, _ in self._open[place:])
         del self._open[place:]
@@ -67,7 +67,7 @@ class _Blocks(HTMLParser):
             self._close_last({"head"})
         if tag == "br":
             self._parts.append(" ")
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN:
             self._end_block()
             if not self._hidden:
                 self._close_last({"p"}, {"table", "td", "th", "button"})

@@ -22,7 +22,7 @@ from socialpulse.llm.boosted_trees import BoostedTrees
 MOST_LABELLED = 20_000
 #: Learned words and beginnings that are kept, the most frequent first.
 MOST_TERMS = 500
-BEGINNINGS = (3, 4, 5, 6, 7, 8)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 INSULTS = frozenset(
     """
