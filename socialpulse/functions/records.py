@@ -1,8 +1,7 @@
-"""Accessors for fields of the raw JSON ``record`` payload.
+"""Accessors for fields of an event's ``record``, a VARIANT.
 
-The record is kept as JSON text on read.  ``record_variant`` parses it once into a
-VARIANT; the accessors below read typed fields from it and return null whenever the
-field is absent, JSON null, or of another JSON type than the one asked for.
+They return null whenever the field is absent, JSON null, or of another JSON type than
+the one asked for.
 """
 
 from __future__ import annotations
@@ -11,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def record_variant(record: Column) -> Column:
-    """Parse a raw record into a VARIANT; null for null or malformed JSON."""
-    return F.try_parse_json(record)
-
-
 def json_literal(variant: Column, path: str) -> Column:
     """The field at ``path`` re-encoded as JSON text (e.g. ``"a\\nb"`` for a string)."""
     return F.to_json(F.try_variant_get(variant, path, "variant"))
@@ -43,5 +37,5 @@ def string_array_field(variant: Column, path: str) -> Column:
 
     Non-string elements become null elements.
     """
-    encoded = json_literal(variant, path)
-    return F.when(encoded.startswith("["), F.from_json(encoded, "array<string>"))
\ No newline at end of file
+    elements = F.try_variant_get(variant, path, "array<variant>")
+    return F.transform(elements, lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string")))

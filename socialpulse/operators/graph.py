@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.records import record_variant, string_field
+from socialpulse.functions.records import string_field
 from socialpulse.operators.components import smallest_reachable
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
@@ -23,7 +23,7 @@ from socialpulse.sources.scratch import ScratchTables
 
 def subject_edges(lines: DataFrame, kind: str, action: str | None = None) -> DataFrame:
     """Distinct ``src, dst`` edges of lines of ``kind`` whose subject is a string."""
-    subject = string_field(record_variant(F.col("record")), "$.subject")
+    subject = string_field(F.col("record"), "$.subject")
     # Edges are de-duplicated below, which also collapses copies of a line.
     rows = valid_lines(lines, "event_name", "action", "repo", subject.alias("subject"), deduplicate=False)
     keep = (F.col("event_name") == kind) & F.col("repo").isNotNull() & F.col("subject").isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.records import record_variant, string_array_field, string_field
+from socialpulse.functions.records import string_array_field, string_field
 from socialpulse.functions.times import seconds_between
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
@@ -32,7 +32,7 @@ def like_targets(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     ``deduplicate=False`` keeps copies of a line, for uses that only take distinct
     values or earliest times.
     """
-    uri = string_field(record_variant(F.col("record")), "$.subject.uri")
+    uri = string_field(F.col("record"), "$.subject.uri")
     rows = valid_lines(lines, "timestamp", "repo", "event_name", uri.alias("uri"), deduplicate=deduplicate)
     return rows.where((F.col("event_name") == "like") & F.col("uri").isNotNull())
 
@@ -78,7 +78,7 @@ def time_to_first_like(lines: DataFrame) -> DataFrame:
 
 def reply_counts_per_post(lines: DataFrame) -> DataFrame:
     """Per parent address: distinct replying post addresses and distinct repliers."""
-    parent = string_field(record_variant(F.col("record")), "$.reply.parent.uri")
+    parent = string_field(F.col("record"), "$.reply.parent.uri")
     # Both counts are distinct counts, so copies of a line need not be collapsed first.
     rows = valid_lines(
         lines,
@@ -99,7 +99,7 @@ def posts_per_language_per_day(lines: DataFrame) -> DataFrame:
 
     Posts with no usable ``langs`` count once under a null language.
     """
-    langs = string_array_field(record_variant(F.col("record")), "$.langs")
+    langs = string_array_field(F.col("record"), "$.langs")
     rows = valid_lines(lines, "timestamp", "event_name", langs.alias("langs"))
     posts = rows.where(F.col("event_name") == "post")
     distinct_langs = F.array_distinct(F.filter("langs", lambda x: x.isNotNull()))

@@ -88,7 +88,7 @@ def null_field_report(staged: DataFrame, columns=STAGED_COLUMNS[2:]) -> DataFram
 
 def record_field_inventory(lines: DataFrame) -> DataFrame:
     """``event_name, field, lines``: lines whose record object has each top-level key."""
-    rows = valid_lines(lines, "event_name", F.json_object_keys("record").alias("keys"))
+    rows = valid_lines(lines, "event_name", F.json_object_keys(F.to_json("record")).alias("keys"))
     keys = rows.where(F.col("keys").isNotNull()).select("event_name", F.explode("keys").alias("field"))
     return keys.groupBy("event_name", "field").agg(F.count(F.lit(1)).alias("lines"))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.records import record_variant, string_field, string_literal_field
+from socialpulse.functions.records import string_field, string_literal_field
 from socialpulse.functions.text import normalize_staged_text
 from socialpulse.sources.event_log import distinct_lines, parse_lines, rejected_lines
 from socialpulse.schemas import STAGED_COLUMNS
@@ -27,11 +27,10 @@ TEXT_MODES = ("json", "plain")
 
 
 def staged_text(record, text_mode: str = "json"):
-    """The normalised ``record_text`` column for a raw record column."""
+    """The normalised ``record_text`` column for a record column."""
     if text_mode not in TEXT_MODES:
         raise ValueError(f"text_mode must be one of {TEXT_MODES}")
-    variant = record_variant(record)
-    raw = string_literal_field(variant, "$.text") if text_mode == "json" else string_field(variant, "$.text")
+    raw = string_literal_field(record, "$.text") if text_mode == "json" else string_field(record, "$.text")
     return normalize_staged_text(raw)
 
 

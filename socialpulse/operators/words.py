@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.functions.records import record_variant, string_array_field, string_field
+from socialpulse.functions.records import string_array_field, string_field
 from socialpulse.functions.text import hashtags, space_tokens, words
 from socialpulse.operators.ranking import top_k, top_k_per_group
 from socialpulse.operators.staging_sql import DECODED_POSTS_CTE, STAGED_EVENTS_CTE, unicode_lower_sql
@@ -51,7 +51,7 @@ def top_ten_words(staged: DataFrame, keyword: str = KEYWORD, k: int = 10, stop_w
 
 def decoded_posts(lines: DataFrame, *extra) -> DataFrame:
     """Distinct valid post lines with a string text: ``timestamp, text`` (lower-cased) plus ``extra``."""
-    variant = record_variant(F.col("record"))
+    variant = F.col("record")
     text = string_field(variant, "$.text")
     rows = valid_lines(lines, "timestamp", "event_name", F.lower(text).alias("text"), *extra)
     return rows.where((F.col("event_name") == "post") & F.col("text").isNotNull())
@@ -82,7 +82,7 @@ def top_words_per_day(lines: DataFrame, keyword: str = KEYWORD, k: int = 10, sto
 
 def top_words_by_language(lines: DataFrame, k: int = 10) -> DataFrame:
     """Per declared language (first ``langs`` entry), the ``k`` most frequent words."""
-    langs = string_array_field(record_variant(F.col("record")), "$.langs")
+    langs = string_array_field(F.col("record"), "$.langs")
     posts = decoded_posts(lines, F.get(langs, 0).alias("lang"))
     w = posts.where(F.col("lang").isNotNull()).select("lang", F.explode(words(F.col("text"))).alias("word"))
     counts = w.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("word_count"))
@@ -92,7 +92,7 @@ def top_words_by_language(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def top_hashtags_per_day(lines: DataFrame, k: int = 5) -> DataFrame:
     """Per date, the ``k`` hashtags used by the most posts (each tag once per post)."""
-    variant = record_variant(F.col("record"))
+    variant = F.col("record")
     rows = valid_lines(lines, "timestamp", "event_name", string_field(variant, "$.text").alias("raw_text"))
     posts = rows.where((F.col("event_name") == "post") & F.col("raw_text").isNotNull())
     tags = posts.select(F.to_date("timestamp").alias("ts_date"), F.explode(hashtags(F.col("raw_text"))).alias("tag"))
@@ -106,7 +106,7 @@ def keyword_posts_per_day(lines: DataFrame, keyword: str = KEYWORD) -> DataFrame
 
     Posts whose text is absent, null or not a string count as posts without the word.
     """
-    text = string_field(record_variant(F.col("record")), "$.text")
+    text = string_field(F.col("record"), "$.text")
     rows = valid_lines(lines, "timestamp", "event_name", F.lower(text).alias("text"))
     posts = rows.where(F.col("event_name") == "post")
     hit = F.coalesce(F.array_contains(words(F.col("text")), keyword), F.lit(False))

@@ -8,6 +8,9 @@ current table.  Re-running a refresh with the same input rewrites identical rows
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,9 @@ def _version(root: str, n: int) -> str:
 
 
 def replace_keys(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose keys are absent from ``fresh``, plus all of ``fresh``."""
-    kept = current.join(fresh.select(*keys), keys, "left_anti")
+    """Rows of ``current`` whose keys are absent from ``fresh``, plus all of ``fresh``; null keys equal each other."""
+    replaced = fresh.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    kept = current.join(replaced, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)), "left_anti")
     return kept.unionByName(fresh)
 
 

@@ -26,7 +26,7 @@ from socialpulse.operators import (
     words,
 )
 from socialpulse.plans import incremental, publish, sql_metrics
-from socialpulse.session import input_bytes, size_shuffles, use_utc, work_path
+from socialpulse.session import input_bytes, size_shuffles, fix_settings, work_path
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
 from socialpulse.sources.sinks import preview, save_table, write_csv_file, write_ndjson
@@ -36,7 +36,7 @@ TIME_KIND_USER = ("timestamp", "event_name", "user_id")
 
 def _prepare(spark: SparkSession, root: str, *names: str) -> None:
     """Pin the clock to UTC and size shuffles for the tables a job reads."""
-    use_utc(spark)
+    fix_settings(spark)
     size_shuffles(spark, sum(input_bytes(spark, f"{root.rstrip('/')}/{n}.parquet") for n in names))
 
 
@@ -125,7 +125,7 @@ def orphan_event_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_handle_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    fix_settings(spark)
     return quality.account_handle_conflicts(tables.accounts(spark, root))
 
 

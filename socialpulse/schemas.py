@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The raw event envelope as the collector prints it.  ``record`` stays raw JSON text,
-# so new record kinds never break a read; ``_corrupt_record`` receives torn lines.
+# The raw event envelope as the collector prints it.  ``record`` stays raw JSON text when
+# files are read, so new record kinds never break a read; ``_corrupt_record`` receives torn
+# lines.
 RAW_EVENT_FIELDS = ("timestamp", "action", "path", "cid", "record", "repo")
 CORRUPT_COLUMN = "_corrupt_record"
 RAW_EVENT_SCHEMA = T.StructType(

@@ -17,9 +17,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, the clock of every event in the log."""
+def fix_settings(spark: SparkSession) -> SparkSession:
+    """Pin the settings that results depend on.
+
+    Event times are UTC.  Of a key that a JSON object repeats, the last value counts;
+    by default a record with such a key could not be read at all.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,8 +1,8 @@
 """Parsing landed event lines with the declared raw schema.
 
 ``parse_lines`` is the single place where a landed line becomes typed fields.  It
-parses each line with ``from_json`` against :data:`RAW_EVENT_SCHEMA`, narrowed to the
-fields a job reads (``record`` stays raw JSON), and validates the event time;
+parses each line once with ``from_json`` for the fields that a job reads and validates
+the event time;
 ``valid_lines`` then collapses repeated ``(file_name, line_no)`` rows, which are copies
 of one line, unless the caller's result cannot depend on copies.
 
@@ -17,67 +17,65 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from socialpulse.functions.kinds import event_kind
 from socialpulse.functions.times import parse_event_time
-from socialpulse.schemas import CORRUPT_COLUMN, RAW_EVENT_FIELDS, RAW_EVENT_SCHEMA
+from socialpulse.schemas import RAW_EVENT_FIELDS
+from socialpulse.session import fix_settings
 
 LINE_KEY = ["file_name", "line_no"]
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-
-
-def _looks_like_object(line: Column) -> Column:
-    trimmed = F.trim(line)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+# JSON as its standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 PARSED_COLUMNS = ("landed_at", "line", "timestamp", "action", "path", "cid", "record", "repo", "event_name")
 
 
-def raw_schema(fields=RAW_EVENT_FIELDS) -> T.StructType:
-    """The declared raw schema restricted to ``fields`` (plus the corrupt-record column)."""
-    unknown = set(fields) - set(RAW_EVENT_FIELDS)
-    if unknown or "timestamp" not in fields:
-        raise ValueError(f"fields must include timestamp and come from {RAW_EVENT_FIELDS}")
-    return T.StructType([f for f in RAW_EVENT_SCHEMA.fields if f.name in fields or f.name == CORRUPT_COLUMN])
+def _record_type(field: str) -> str:
+    return "variant" if field == "record" else "string"
 
 
 def parse_lines(lines: DataFrame, fields=RAW_EVENT_FIELDS) -> DataFrame:
     """Every landed row with its parsed fields and a rejection reason (no de-duplication).
 
     Columns: ``file_name, line_no, landed_at, line, timestamp, action, path, cid,
-    record, repo, event_name, reason``.  ``reason`` is null for a stageable line,
-    ``not_json`` when the line is not a JSON object (empty and torn lines included) and
-    ``bad_timestamp`` when the object lacks a well-formed, real event time.
-    ``fields`` narrows the declared schema the parser materialises; fields left out
-    come back null.
+    record, repo, event_name, reason``; ``record`` is a VARIANT.  ``reason`` is null for a
+    stageable line, ``not_json`` when the line is not one JSON object and nothing else
+    (empty and torn lines included) and ``bad_timestamp`` when the object lacks a
+    well-formed, real event time.  ``fields`` narrows the fields that are parsed; those
+    left out come back null.
+
+    Each line is read as the only element of a JSON array, since a parser of single values
+    would overlook what follows the first.  The array goes through a generator, which
+    keeps the optimizer from repeating the parse in the filters above it.
     """
-    schema = raw_schema(fields)
-    parsed = F.from_json("line", schema, _JSON_OPTIONS).alias("j")
-    out = lines.select("file_name", "line_no", "landed_at", "line", parsed)
+    unknown = set(fields) - set(RAW_EVENT_FIELDS)
+    if unknown or "timestamp" not in fields:
+        raise ValueError(f"fields must include timestamp and come from {RAW_EVENT_FIELDS}")
+    fix_settings(lines.sparkSession)
+    objects = f"array<struct<{', '.join(f'`{f}` {_record_type(f)}' for f in fields)}>>"
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), objects, _STRICT)
+    out = lines.select("file_name", "line_no", "landed_at", "line", F.inline(F.array(F.struct(parsed.alias("parsed")))))
+    out = out.withColumn("j", F.when(F.size("parsed") == 1, F.get("parsed", F.lit(0))))
 
     def field(name: str):
-        return F.col(f"j.{name}") if name in fields else F.lit(None).cast("string")
+        return F.col(f"j.{name}") if name in fields else F.lit(None).cast(_record_type(name))
 
-    is_object = F.col(f"j.{CORRUPT_COLUMN}").isNull() & _looks_like_object(F.col("line"))
     ts = parse_event_time(F.col("j.timestamp"))
     return out.select(
         "file_name",
         "line_no",
         "landed_at",
         "line",
-        F.when(is_object, ts).alias("timestamp"),
+        ts.alias("timestamp"),
         field("action").alias("action"),
         field("path").alias("path"),
         field("cid").alias("cid"),
         field("record").alias("record"),
         field("repo").alias("repo"),
         event_kind(field("path")).alias("event_name"),
-        F.when(~is_object, F.lit("not_json"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .alias("reason"),
+        F.when(F.col("j").isNull(), F.lit("not_json")).when(ts.isNull(), F.lit("bad_timestamp")).alias("reason"),
     )
 
 
@@ -102,7 +100,7 @@ def valid_lines(
     maxima give the same answer and skip the log-wide shuffle.
     """
     parsed = parse_lines(lines, fields).where(F.col("reason").isNull())
-    wanted = columns or PARSED_COLUMNS
+    wanted = columns or [F.to_json(c).alias(c) if c == "record" else c for c in PARSED_COLUMNS]
     if not deduplicate:
         return parsed.select(*LINE_KEY, *wanted)
     return distinct_lines(parsed, *wanted)

@@ -32,7 +32,8 @@ from socialpulse.sources.event_log import LINE_KEY, parse_lines
 from socialpulse.sources.sinks import write_csv_file
 from socialpulse.streaming.tables import VersionedTable, upsert
 
-WATERMARK = "2 minutes"
+# Two minutes late still counts, and Spark drops what is as old as the watermark.
+WATERMARK = "2 minutes 1 millisecond"
 LANDING_DEDUP_DELAY = "10 minutes"
 
 
@@ -55,21 +56,18 @@ def parsed_stream(landing: DataFrame) -> DataFrame:
     return parse_lines(distinct_landed_lines(landing))
 
 
-def staged_stream(landing: DataFrame, text_mode: str = "json", by_day: bool = False, delay: str = WATERMARK) -> DataFrame:
+def staged_stream(landing: DataFrame, text_mode: str = "json") -> DataFrame:
     """Distinct staged rows of a landing stream, with the query's single watermark.
 
-    Adds ``event_time`` (and ``event_day``, its day start).  The watermark is set on
-    ``event_time`` with ``delay``, or on ``event_day`` when ``by_day``; copies of a line
-    (a file landed twice) are identical, so they share the watermarked time and are
-    dropped by ``dropDuplicatesWithinWatermark`` on the line key.
+    Adds ``event_time``, which carries the watermark.  Copies of a line (a file landed
+    twice) are identical, so they share that time and are dropped by
+    ``dropDuplicatesWithinWatermark`` on the line key.
     """
     exprs = staged_columns(text_mode)
     valid = parse_lines(landing).where(F.col("reason").isNull())
     staged = valid.select(*LINE_KEY, *[exprs[c].alias(c) for c in STAGED_COLUMNS[2:]], "landed_at")
     staged = staged.withColumn("event_time", F.col("timestamp").cast("timestamp"))
-    staged = staged.withColumn("event_day", F.date_trunc("day", "event_time"))
-    timed = staged.withWatermark("event_day" if by_day else "event_time", delay)
-    return timed.dropDuplicatesWithinWatermark(LINE_KEY)
+    return staged.withWatermark("event_time", WATERMARK).dropDuplicatesWithinWatermark(LINE_KEY)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -123,7 +121,7 @@ def stream_likes_per_minute(spark: SparkSession, landing_folder: str, out: str,
     likes = staged.where(F.col("event_name") == "like")
     table = VersionedTable(f"{out}/table")
     stream_keyed_counts(likes, table, [], f"{out}/_checkpoint")
-    return table.read(spark).select("ts_minute", F.col("n").alias("likes"))
+    return table.read_or_empty(spark, "ts_minute timestamp_ntz, n bigint").select("ts_minute", F.col("n").alias("likes"))
 
 
 def stream_events_per_minute_by_kind(spark: SparkSession, landing_folder: str, out: str, max_files_per_trigger=None) -> DataFrame:
@@ -131,7 +129,8 @@ def stream_events_per_minute_by_kind(spark: SparkSession, landing_folder: str, o
     staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
     table = VersionedTable(f"{out}/table")
     stream_keyed_counts(staged, table, ["event_name"], f"{out}/_checkpoint")
-    return table.read(spark).select("ts_minute", "event_name", F.col("n").alias("events"))
+    counts = table.read_or_empty(spark, "ts_minute timestamp_ntz, event_name string, n bigint")
+    return counts.select("ts_minute", "event_name", F.col("n").alias("events"))
 
 
 def publish_stream(
@@ -162,7 +161,7 @@ def publish_stream(
     query = _run(
         changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now=drain, processing_time=every
     )
-    return table.read(changes.sparkSession) if drain else query
+    return table.read_or_empty(changes.sparkSession, changes.schema) if drain else query
 
 
 def stream_publish_likes_csv(
@@ -183,17 +182,18 @@ def stream_daily_active_users(spark: SparkSession, landing_folder: str, out: str
     Distinct ``(user, day)`` pairs are kept in de-duplication state keyed on the
     one-day event-time window, which Spark evicts once the two-minute watermark
     passes the end of the day; each newly seen pair adds one to its day's count in
-    the published table (a versioned sink, so a replayed batch adds nothing twice).
+    the published table (a versioned sink, so a replayed batch adds nothing twice).  A day
+    on which only events without a user were seen is listed with none.
     """
     staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
-    activity = staged.where(F.col("event_name").isin("follow", "like", "post", "repost") & F.col("user_id").isNotNull())
+    activity = staged.where(F.col("event_name").isin("follow", "like", "post", "repost"))
     days = activity.select("user_id", F.window("event_time", "1 day").alias("day"))
     pairs = days.dropDuplicates(["user_id", "day"])
     table = VersionedTable(f"{out}/table")
 
     def add_counts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         day = F.to_date(F.col("day.start").cast("timestamp_ntz"))
-        increments = batch.groupBy(day.alias("ts_date")).agg(F.count(F.lit(1)).alias("daus"))
+        increments = batch.groupBy(day.alias("ts_date")).agg(F.count("user_id").alias("daus"))
         if current is None:
             return increments
         both = current.unionByName(increments)
@@ -203,7 +203,7 @@ def stream_daily_active_users(spark: SparkSession, landing_folder: str, out: str
         table.apply(batch, batch_id, add_counts)
 
     _run(pairs.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
-    return table.read(spark)
+    return table.read_or_empty(spark, "ts_date date, daus bigint")
 
 
 def stream_top_words(
@@ -213,12 +213,12 @@ def stream_top_words(
 
     All-time word counts live in the streaming aggregation state; in complete mode
     each micro-batch sees the whole count table and keeps only its top ``k`` (a
-    per-task top-k, no global sort), written as ranking version ``v<batch id>``.  The
-    watermark only bounds the line de-duplication state and is set far enough back
-    that no line is dropped for lateness.
+    per-task top-k, no global sort), written as ranking version ``v<batch id>``.  Copies of
+    a line are told by landing time, so no line is dropped for the age of its event.
     """
     landing = read_landing_stream(spark, landing_folder, max_files_per_trigger)
-    staged = staged_stream(landing, delay="3650 days")
+    valid = parsed_stream(landing).where(F.col("reason").isNull())
+    staged = valid.select(staged_columns()["record_text"].alias("record_text"))
     texts = staged.where(F.col("record_text").contains(keyword))
     tokens = texts.select(F.explode(space_tokens(F.col("record_text"))).alias("word"))
     counts = tokens.where(~F.col("word").isin(excluded_words(keyword))).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
@@ -229,8 +229,7 @@ def stream_top_words(
         ranking.apply(top, batch_id, lambda current, fresh: fresh)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
-    result = ranking.read(spark)
-    return result if result is not None else spark.createDataFrame([], "word string, word_count bigint")
+    return ranking.read_or_empty(spark, "word string, word_count bigint")
 
 
 FAST_STATE_SCHEMA = "us array<bigint>, owned array<boolean>, emitted boolean"

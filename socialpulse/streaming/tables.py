@@ -23,6 +23,7 @@ class VersionedTable:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
@@ -60,11 +61,25 @@ class VersionedTable:
         candidates = [v for v in self.versions(spark) if before is None or v < before]
         return spark.read.parquet(self.path(candidates[-1])) if candidates else None
 
+    def read_or_empty(self, spark: SparkSession, schema) -> DataFrame:
+        """The latest version, or no rows of ``schema`` before the first micro-batch."""
+        latest = self.read(spark)
+        return spark.createDataFrame([], schema) if latest is None else latest
+
     def apply(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Write version ``batch_id`` = ``merge(previous version, batch)``."""
         spark = batch.sparkSession
         merged = merge(self.read(spark, before=batch_id), batch)
         merged.write.mode("overwrite").parquet(self.path(batch_id))
+        self._written.append(batch_id)
+        self._remove_old(spark)
+
+    def _remove_old(self, spark: SparkSession) -> None:
+        """Remove versions written here that no replay can need: all but the last two."""
+        fs, _ = self._fs(spark)
+        for version in self._written[:-2]:
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(version)), True)
+        self._written = self._written[-2:]
 
 
 def upsert(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
