@@ -25,8 +25,9 @@ from socialpulse.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return judge_quality(docs, read_table(spark, root, "labels")).where("predicted = 1").select("row.*")
+    """Drop documents that the quality rules reject; rows that share a rejected row's key go with it."""
+    rejected = judge_quality(docs, read_table(spark, root, "labels")).where("predicted = 0").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

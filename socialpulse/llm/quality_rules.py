@@ -43,16 +43,18 @@ def with_statistics(docs: DataFrame, text: str) -> DataFrame:
     def share(part: Column, total: Column) -> Column:
         return F.coalesce(part / F.when(total > 0, total), F.lit(0.0))
 
+    # The lambda functions here and below also keep Spark from fusing all of this into one
+    # method, which would be too long for the JVM to compile.
     words, lines, size = F.size("_words").cast("double"), F.size("_lines").cast("double"), F.length("_text").cast("double")
     split = docs.withColumn("_text", whole).withColumns(
-        {"_words": F.array_remove(F.split("_text", r"\s+"), ""), "_lines": F.array_remove(F.split("_text", r"\n"), "")}
+        {name: F.filter(F.split("_text", gap), lambda part: part != "") for name, gap in (("_words", r"\s+"), ("_lines", r"\n"))}
     )
     counted = split.withColumns(
         {
             "words": F.log1p(words),
             "word_length": share(size, words),
             "distinct_words": share(F.size(F.array_distinct("_words")).cast("double"), words),
-            "distinct_lines": share(F.size(F.array_distinct("_lines")).cast("double"), lines),
+            "distinct_lines": share(F.size(F.array_distinct(F.filter("_lines", lambda line: line != ""))).cast("double"), lines),
             "capitals": share(count(r"\p{Lu}"), size),
             "digits": share(count("[0-9]"), size),
             "signs": share(count(r"[^\p{L}\p{N}\s.,;:'\"()?-]"), size),
@@ -100,19 +102,20 @@ class QualityRules:
     texts, and no rows give 1: nothing is rejected without a reason.
     """
 
-    def __init__(self, rows: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002):
+    def __init__(self, rows: DataFrame, trees: int = 10, depth: int = 3, penalty: float = 0.002):
         self.weights: dict[tuple[Bound, ...], float] = {}
         low, high = rows.agg(F.min("label"), F.max("label")).first()
         if low == high:
             self.intercept = -20.0 if low == 0 else 20.0
             return
-        rows = rows.select(F.col("label").cast("double").alias("label"), *STATISTICS)
+        # A bounded sample: few partitions keep the many short fitting jobs short.
+        rows = rows.select(F.col("label").cast("double").alias("label"), *STATISTICS).coalesce(2)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=3)
         rules = tree_rules(forest.fit(assemble(rows, STATISTICS)).toDebugString, STATISTICS)
         names = [f"rule_{i}" for i in range(len(rules))]
         fired = rows.select("label", *(self._fires(r).alias(n) for r, n in zip(rules, names)))
         inputs = VectorAssembler(inputCols=names, outputCol="rules").transform(fired)
-        lasso = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=100).fit(inputs)
+        lasso = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=40).fit(inputs)
         self.intercept = lasso.intercept
         self.weights = {r: float(w) for r, w in zip(rules, lasso.coefficients) if w}
 
@@ -127,16 +130,17 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, learned_from: Column | None = None) -> DataFrame:
-    """``row, score, predicted`` per row of ``docs`` (``doc_id, text`` and more), which ``row`` holds whole.
+    """``doc_id, score, predicted`` per row of ``docs`` (``doc_id, text`` and more).
 
     Rules are learned from ``labels`` (``doc_id, quality``) of documents among ``docs``,
     restricted to those where ``learned_from`` holds.  ``predicted`` is 1 for accepted
-    texts.  Null and empty texts are judged as texts without words.
+    texts.  Null and empty texts are judged as texts without words.  Texts are read once,
+    for their statistics; learning and scoring use those.
     """
     tables = ScratchTables(docs.sparkSession, "quality")
+    measured = with_statistics(docs.select("doc_id", F.col("text").alias("body")), "body").drop("body")
+    measured = tables.save(measured, "statistics")
     known = bounded_labels(labels, "doc_id", "quality", F.lit(True) if learned_from is None else learned_from, MOST_LABELLED)
-    texts = docs.select(F.col("doc_id").alias("key"), F.col("text").alias("body")).join(F.broadcast(known), F.col("key") == F.col("doc_id"))
-    rules = QualityRules(tables.save(with_statistics(texts.select("label", "body"), "body").drop("body"), "labelled"))
-    scored = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("body")), "body")
-    scored = scored.select("row", rules.score().alias("score"))
+    rules = QualityRules(tables.save(measured.join(F.broadcast(known), "doc_id"), "labelled"))
+    scored = measured.select("doc_id", rules.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))

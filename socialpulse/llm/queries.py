@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a quarter of the labels, by key, is never learned from."""
     held_out = crc_remainder("doc_id", 4) == 2
     judged = quality_rules.judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
-    return judged.select("row.doc_id", "score", "predicted").select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -87,8 +87,8 @@ def test_quality_rules_on_held_out_texts(spark, rng):
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)] + [(7, None), (None, 1)], "doc_id long, quality int")
     judged = quality_rules.judge_quality(docs, labels)
-    got = {r.row.doc_id: r for r in judged.collect()}
-    assert len(got) == len(rows) and got[3].row.score == "kept"
+    got = {r.doc_id: r for r in judged.collect()}
+    assert len(got) == len(rows)
     assert all(got[i].predicted == int(i % 4 > 0) for i in range(100, 200))
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.predicted for r in quality_rules.judge_quality(docs, labels.limit(0)).collect()} == {1}
