@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -64,16 +65,28 @@ NOTICES = [
 _words = re.compile(r"\w+")
 
 
+@lru_cache(maxsize=10_000)
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    x = np.zeros(PATH_BUCKETS, dtype=np.float32)
+    for i, name in enumerate(path):
+        x[crc32(name.encode()) % PATH_BUCKETS] = 1
+        x[crc32(f"{path[i - 1] if i else ''}>{name}".encode()) % PATH_BUCKETS] += 0.3
+    return x
+
+
+@lru_cache(maxsize=100_000)
+def _word_bucket(word: str) -> int:
+    return crc32(word.encode()) % WORD_BUCKETS
+
+
 def block_vector(block: Block) -> np.ndarray:
     """Tag path (each name, and each with its parent), hashed words, and a few figures."""
     x = np.zeros(PATH_BUCKETS + WORD_BUCKETS + 5, dtype=np.float32)
-    for i, name in enumerate(block.path):
-        x[crc32(name.encode()) % PATH_BUCKETS] = 1
-        x[crc32(f"{block.path[i - 1] if i else ''}>{name}".encode()) % PATH_BUCKETS] += 0.3
+    x[:PATH_BUCKETS] = _path_vector(block.path)
     words = _words.findall(block.text.lower())
-    for word in words:
-        x[PATH_BUCKETS + crc32(word.encode()) % WORD_BUCKETS] += 1
-    x[PATH_BUCKETS:] /= max(1.0, float(np.linalg.norm(x[PATH_BUCKETS:])))
+    if words:
+        counts = np.bincount(np.fromiter(map(_word_bucket, words), np.int64, len(words)), minlength=WORD_BUCKETS)
+        x[PATH_BUCKETS:-5] = counts / np.sqrt(counts @ counts)
     stops = sum(map(block.text.count, ".,;:!?"))
     x[-5:] = 1, np.log1p(len(words)) / 4, block.linked, min(1.0, stops / (len(words) + 1)), len(words) < 5
     return x

@@ -8,7 +8,7 @@ them, how close they stand to "you", and how it uses capitals, signs and disguis
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +46,17 @@ FEATURES = [
     "exclamations", "signs", "disguised", "disguised_insults",
 ]
 
+#: Marks of a word.
+LISTED, LEARNED, YOU, CAPITALS, HIDDEN = 1, 2, 4, 8, 16
+MARK_BITS = 5
+#: Words whose marks one task keeps at a time.
+MOST_KNOWN = 200_000
+#: Code points that hold all scripts with capitals and the signs.
+CODE_POINTS = 0x20000
+
 _word = re.compile(r"[\w@$!*]*\w")
 _disguised = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]|[\d@$!]+[^\W\d_]{2,}")
-_spaced = re.compile(r"\b(?:[^\W\d_][ .*_-]){3,}[^\W\d_]\b")
+_spaced = re.compile(r"(?<!\w)[^\W\d_][ .*_-](?:[^\W\d_][ .*_-]){2,}[^\W\d_]\b")
 
 
 def toxic_terms(labelled: DataFrame, text: str = "text", label: str = "label", most: int = MOST_TERMS) -> list[str]:
@@ -78,49 +86,78 @@ def toxic_terms(labelled: DataFrame, text: str = "text", label: str = "label", m
     return sorted(kept)
 
 
-def text_features(text: str | None, exact: frozenset, beginnings: dict[int, frozenset]) -> list[float]:
-    """The ``FEATURES`` of one text; all 0 for null and texts without words."""
-    words = _word.findall(text) if text else []
-    if not words:
-        return [0.0] * len(FEATURES)
-    lower = [w.lower() for w in words]
-    listed = [i for i, w in enumerate(lower) if w in INSULTS]
-    learned = {i for i, w in enumerate(lower) if w in exact}
-    for n, starts in beginnings.items():
-        learned.update(i for i, w in enumerate(lower) if w[:n] in starts and len(w) > n)
-    hits = sorted(learned.union(listed))
-    near = sum(1 for i in hits if not SECOND_PERSON.isdisjoint(lower[max(0, i - NEAR) : i + NEAR + 1]))
-    odd = [w for w in _disguised.findall(text)]
-    plain = (w.translate(DISGUISE) for w in lower if not w.isalpha())
-    hidden = sum(1 for w in plain if w in INSULTS or w in exact)
-    hidden += sum(1 for w in _spaced.findall(text.lower()) if re.sub(r"[\W_]", "", w) in INSULTS)
-    n, size = len(words), len(text)
-    return [
-        float(np.log1p(n)),
-        len(listed) / n,
-        float(len(listed)),
-        len(learned) / n,
-        float(len(learned)),
-        float(len({lower[i] for i in hits})),
-        near / n,
-        sum(map(str.isupper, text)) / size,
-        sum(1 for w in words if len(w) > 2 and w.isupper()) / n,
-        text.count("!") / n,
-        len(re.findall(r"[^\w\s]", text)) / size,
-        len(odd) / n,
-        float(hidden),
-    ]
+def _character_kinds() -> np.ndarray:
+    """1 for capitals and 2 for signs, by code point; those beyond the table are letters."""
+    characters = map(chr, range(CODE_POINTS))
+    kinds = [1 if c.isupper() else 0 if c.isalnum() or c.isspace() or c == "_" else 2 for c in characters]
+    return np.array([*kinds, 0], dtype=np.uint8)
+
+
+class TextFeatures:
+    """Measures texts by the ``FEATURES``, given the learned terms.
+
+    What counts about a word is worked out once and kept: texts repeat their words far more
+    often than they bring new ones.
+    """
+
+    def __init__(self, terms: Iterable[str]):
+        self._exact = frozenset(t for t in terms if not t.endswith("*"))
+        starts = {n: frozenset(t[:-1] for t in terms if t.endswith("*") and len(t) == n + 1) for n in BEGINNINGS}
+        self._starts = {n: words for n, words in starts.items() if words}
+        self._known: dict[str, int] = {}
+        self._kinds = _character_kinds()
+
+    def _marks(self, word: str) -> int:
+        """The marks of a word as bits; the number of disguised parts stands above them."""
+        lower = word.lower()
+        plain = "" if lower.isalpha() else lower.translate(DISGUISE)
+        learned = lower in self._exact or any(lower[:n] in s and len(lower) > n for n, s in self._starts.items())
+        marks = LISTED * (lower in INSULTS) | LEARNED * learned | YOU * (lower in SECOND_PERSON)
+        marks |= CAPITALS * (len(word) > 2 and word.isupper()) | HIDDEN * (plain in INSULTS or plain in self._exact)
+        if len(self._known) >= MOST_KNOWN:
+            self._known.clear()
+        self._known[word] = marks | len(_disguised.findall(word)) << MARK_BITS
+        return self._known[word]
+
+    def __call__(self, text: str | None) -> list[float]:
+        """All 0 for null and texts without words."""
+        words = _word.findall(text) if text else []
+        if not words:
+            return [0.0] * len(FEATURES)
+        known = self._known.get
+        marks = np.array([m if (m := known(w)) is not None else self._marks(w) for w in words])
+        listed, learned, capital_words, hidden = (np.count_nonzero(marks & bit) for bit in (LISTED, LEARNED, CAPITALS, HIDDEN))
+        hits = np.flatnonzero(marks & (LISTED | LEARNED))
+        you = np.concatenate([[0], np.cumsum(marks & YOU > 0)])
+        near = np.count_nonzero(you[np.minimum(hits + NEAR + 1, len(words))] > you[np.maximum(hits - NEAR, 0)])
+        hidden += sum(1 for w in _spaced.findall(text) if re.sub(r"[\W_]", "", w).lower() in INSULTS)
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        _, capitals, signs = np.bincount(self._kinds[np.minimum(points, CODE_POINTS)], minlength=3)
+        n, size = len(words), len(text)
+        return [
+            float(np.log1p(n)),
+            listed / n,
+            float(listed),
+            learned / n,
+            float(learned),
+            float(len({words[i].lower() for i in hits})),
+            near / n,
+            capitals / size,
+            capital_words / n,
+            text.count("!") / n,
+            signs / size,
+            int((marks >> MARK_BITS).sum()) / n,
+            float(hidden),
+        ]
 
 
 def with_features(docs: DataFrame, terms: list[str], text: str, *keep: str) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the ``FEATURES`` of each text."""
-    exact = frozenset(t for t in terms if not t.endswith("*"))
-    starts = {n: frozenset(t[:-1] for t in terms if t.endswith("*") and len(t) == n + 1) for n in BEGINNINGS}
-    starts = {n: words for n, words in starts.items() if words}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = TextFeatures(terms)
         for batch in batches:
-            values = [text_features(t.as_py(), exact, starts) for t in batch.column(batch.num_columns - 1)]
+            values = [features(t.as_py()) for t in batch.column(batch.num_columns - 1)]
             numbers = np.array(values, dtype=float).reshape(-1, len(FEATURES))
             columns = [*batch.columns[:-1], *(pa.array(numbers[:, i]) for i in range(len(FEATURES)))]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, *FEATURES])
