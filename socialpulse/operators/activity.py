@@ -195,6 +195,35 @@ def seven_day_retention_by_cohort(
     )
 
 
+def retention_churn_split(
+    staged: DataFrame, accounts: DataFrame, changes: DataFrame, first: str = "2025-03-03", last: str = "2025-03-30"
+) -> DataFrame:
+    """Per signup-date cohort and day up to ``last``: members active, closed or merely inactive on that day.
+
+    ``changes`` (``change_id, did, changed_at, status``) tells when accounts were closed or
+    came back; changes without a time or status are ignored.  A member who is active on a
+    day counts as active whatever the status.
+    """
+    cohort = cohort_accounts(accounts, first, last)
+    days = cohort.select("user_id", "cohort_date", F.explode(F.sequence("cohort_date", F.lit(last).cast("date"))).alias("ts_date"))
+    # The last change of each day; those from before the first day count on that day.
+    known = changes.where("changed_at IS NOT NULL AND status IS NOT NULL").withColumnRenamed("did", "user_id").join(cohort, "user_id")
+    known = known.groupBy("user_id", F.greatest(F.to_date("changed_at"), "cohort_date").alias("ts_date")).agg(
+        F.max_by("status", F.struct("changed_at", "change_id")).alias("status")
+    )
+    active = _user_dates(staged).withColumn("active", F.lit(True))
+    members = days.join(known, ["user_id", "ts_date"], "left").join(active, ["user_id", "ts_date"], "left")
+    status = F.last("status", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("ts_date"))
+    closed = F.coalesce(status.isin("deactivated", "suspended", "deleted"), F.lit(False))
+    members = members.withColumn("closed", closed).withColumn("active", F.coalesce("active", F.lit(False)))
+    return members.groupBy("cohort_date", F.datediff("ts_date", "cohort_date").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        F.count_if("active").alias("active_users"),
+        F.count_if(~F.col("active") & ~F.col("closed")).alias("inactive_users"),
+        F.count_if(~F.col("active") & F.col("closed")).alias("closed_users"),
+    )
+
+
 def activity_buckets(count_col):
     """Bucket label for a first-week activity count: '0', '1-4', '5-19' or '20+'."""
     return (
@@ -316,6 +345,24 @@ SELECT g.cohort_date, CAST(g.day_offset AS INTEGER) AS day_offset, g.cohort_size
 FROM grid g WHERE g.cohort_date + CAST(g.day_offset AS INTEGER) <= DATE '2025-03-30'
 """
 
+RETENTION_CHURN_SPLIT_SQL = _ACTIVITY_CTE + """
+, cohort AS (
+    SELECT DISTINCT did AS user_id, CAST(created_at AS DATE) AS c FROM accounts
+    WHERE CAST(created_at AS DATE) BETWEEN DATE '2025-03-03' AND DATE '2025-03-30'
+),
+days AS (SELECT user_id, c, unnest(range(0, DATE '2025-03-30' - c + 1)) AS day_offset FROM cohort),
+judged AS (
+    SELECT d.*, EXISTS (SELECT 1 FROM user_dates u WHERE u.user_id = d.user_id AND u.ts_date = d.c + CAST(day_offset AS INTEGER)) AS active,
+           COALESCE((SELECT arg_max(status, (changed_at, change_id)) FROM account_status_changes s
+                     WHERE s.did = d.user_id AND status IS NOT NULL AND CAST(changed_at AS DATE) <= d.c + CAST(day_offset AS INTEGER))
+                    IN ('deactivated', 'suspended', 'deleted'), false) AS closed
+    FROM days d
+)
+SELECT c AS cohort_date, CAST(day_offset AS INTEGER) AS day_offset, count(*) AS cohort_size, count(*) FILTER (WHERE active) AS active_users,
+       count(*) FILTER (WHERE NOT active AND NOT closed) AS inactive_users, count(*) FILTER (WHERE NOT active AND closed) AS closed_users
+FROM judged GROUP BY 1, 2
+"""
+
 FIRST_WEEK_ACTIVITY_VS_RETURN_SQL = _ACTIVITY_CTE + """
 , cohort AS (
     SELECT DISTINCT did AS user_id, CAST(created_at AS DATE) AS c FROM accounts

@@ -170,6 +170,28 @@ def commit_operation_mix(commits: DataFrame) -> DataFrame:
     )
 
 
+def current_repo_records(commits: DataFrame) -> DataFrame:
+    """What each repository holds after all its commits: one row per ``repo, path`` whose last operation is no delete.
+
+    The last operation is that of the greatest ``seq``, then of the last place in its
+    message, so the order in which messages are read does not matter.  ``cid``,
+    ``changed_seq`` and ``changed_at`` are the operation's, ``record_found`` and
+    ``record_text`` come from the block of its message with the same ``cid``.
+    """
+    ops = keep_actions(_commit_ops(commits), ("create", "update", "delete")).where("op.path IS NOT NULL")
+    record = F.col("record")
+    state = F.struct(
+        F.col("op.action").alias("action"),
+        F.col("op.cid").alias("cid"),
+        F.col("seq").alias("changed_seq"),
+        F.col("received_at").cast("timestamp_ntz").alias("changed_at"),
+        record.isNotNull().alias("record_found"),
+        record["text"].alias("record_text"),
+    )
+    last = resolve_record(ops).groupBy("repo", F.col("op.path").alias("path")).agg(F.max_by(state, F.struct("seq", "op_index")).alias("last"))
+    return last.where("last.action <> 'delete'").select("repo", "path", "last.*").drop("action")
+
+
 def missing_block_report(commits: DataFrame) -> DataFrame:
     """Per collection: created or updated operations, and those without a block."""
     ops = _commit_ops(commits).where(F.col("op.action").isin("create", "update"))
@@ -198,6 +220,21 @@ SELECT seq, CAST(op_index AS INTEGER) AS op_index, received_at AS "timestamp", o
 FROM matched
 """
 
+CURRENT_REPO_RECORDS_SQL = """
+WITH ops AS (
+    SELECT seq, received_at, repo, blocks, unnest(ops) AS op, generate_subscripts(ops, 1) AS op_index
+    FROM (SELECT DISTINCT ON (seq) * FROM repo_commits ORDER BY seq) WHERE kind = 'commit'
+),
+last_ops AS (
+    SELECT DISTINCT ON (repo, op.path) *, list_filter(blocks, lambda b: b.cid = op.cid)[1] AS block FROM ops
+    WHERE op.path IS NOT NULL AND op.action IN ('create', 'update', 'delete')
+    ORDER BY repo, op.path, seq DESC, op_index DESC
+)
+SELECT repo, op.path AS path, op.cid AS cid, seq AS changed_seq, received_at AS changed_at,
+       block IS NOT NULL AS record_found, block.text AS record_text
+FROM last_ops WHERE op.action <> 'delete'
+"""
+
 SAMPLE_COMMITS_SQL = """
 SELECT * FROM repo_commits
 WHERE CAST(('0x' || substr(md5('42:' || CAST(seq AS VARCHAR)), 1, 8)) AS UBIGINT) < 0.25 * 4294967296

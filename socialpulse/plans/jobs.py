@@ -21,7 +21,9 @@ from socialpulse.operators import (
     posts,
     prediction,
     quality,
+    sessions,
     staging,
+    threads,
     unions,
     words,
 )
@@ -298,6 +300,15 @@ def seven_day_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return activity.seven_day_retention_by_cohort(_staged_copies_ok(spark, root), tables.accounts(spark, root))
 
 
+def retention_churn_split(spark: SparkSession, root: str) -> DataFrame:
+    staged = _staged_copies_ok(spark, root)
+    return activity.retention_churn_split(staged, tables.accounts(spark, root), tables.account_status_changes(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.user_sessions(_staged(spark, root, ("timestamp", "user_id")))
+
+
 def first_week_activity_vs_return(spark: SparkSession, root: str) -> DataFrame:
     return activity.first_week_activity_vs_return(_staged(spark, root), tables.accounts(spark, root))
 
@@ -325,6 +336,10 @@ def reply_counts_per_post(spark: SparkSession, root: str) -> DataFrame:
     return posts.reply_counts_per_post(_lines(spark, root))
 
 
+def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
+    return threads.conversation_threads(_lines(spark, root))
+
+
 def posts_per_language_per_day(spark: SparkSession, root: str) -> DataFrame:
     return posts.posts_per_language_per_day(_lines(spark, root))
 
@@ -396,6 +411,10 @@ def commit_operation_mix(spark: SparkSession, root: str) -> DataFrame:
     return commits.commit_operation_mix(_commits(spark, root))
 
 
+def current_repo_records(spark: SparkSession, root: str) -> DataFrame:
+    return commits.current_repo_records(_commits(spark, root))
+
+
 def missing_block_report(spark: SparkSession, root: str) -> DataFrame:
     return commits.missing_block_report(_commits(spark, root))
 

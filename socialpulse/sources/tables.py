@@ -23,3 +23,8 @@ def repo_commits(spark: SparkSession, root: str) -> DataFrame:
 def accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account profile snapshot, one row per ``did``."""
     return read_table(spark, root, "accounts")
+
+
+def account_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When accounts were closed or came back: ``change_id, did, changed_at, status``."""
+    return read_table(spark, root, "account_status_changes")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("event_lines", "repo_commits", "accounts")
+TABLES = ("event_lines", "repo_commits", "accounts", "account_status_changes")
 
 
 def duck_rows(sf_dir: str, sql: str) -> list[tuple]:
