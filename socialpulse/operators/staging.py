@@ -73,19 +73,19 @@ def stage_events(lines: DataFrame, text_mode: str = "json", columns=None, dedupl
     return distinct_lines(parsed, *[exprs[c].alias(c) for c in wanted])
 
 
-def stage_and_quarantine(lines: DataFrame, text_mode: str = "json") -> DataFrame:
+def stage_and_quarantine(lines: DataFrame, text_mode: str = "json", deduplicate: bool = True) -> DataFrame:
     """Both outputs of staging from one parse and one de-duplication.
 
     One row per distinct landed line: the staged columns, ``landed_at``, ``reason``
     (null for staged lines) and ``line`` (kept only for rejected lines, so the raw
     text of good lines is not carried).  :func:`split_staging` separates the two.
+    ``deduplicate=False`` gives a row per line read, for sources without line numbers.
     """
     exprs = staged_columns(text_mode)
     parsed = parse_lines(lines)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return distinct_lines(
-        parsed, "landed_at", rejected_text, "reason", *[exprs[c].alias(c) for c in STAGED_COLUMNS[2:]]
-    )
+    columns = ("landed_at", rejected_text, "reason", *[exprs[c].alias(c) for c in STAGED_COLUMNS[2:]])
+    return distinct_lines(parsed, *columns) if deduplicate else parsed.select("file_name", "line_no", *columns)
 
 
 def split_staging(both: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -31,6 +31,7 @@ from socialpulse.plans import incremental, publish, sql_metrics
 from socialpulse.session import input_bytes, size_shuffles, fix_settings, work_path
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
+from socialpulse.sources.json_files import collector_lines
 from socialpulse.sources.sinks import preview, save_table, write_csv_file, write_ndjson
 
 TIME_KIND_USER = ("timestamp", "event_name", "user_id")
@@ -87,6 +88,20 @@ def stage_events(spark: SparkSession, root: str) -> DataFrame:
     return staging.register_staging(staged)
 
 
+def stage_collector_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stage events straight from collector files: ``root`` is one NDJSON file or a folder of them.
+
+    Rejected lines, empty ones aside, go to the ``quarantine`` table with their reason and
+    file.  Equal lines are events of their own, since nothing tells them from copies.
+    """
+    fix_settings(spark)
+    out = work_path(spark, "stage_collector_files")
+    staging.stage_and_quarantine(collector_lines(spark, root), deduplicate=False).write.parquet(f"{out}/lines")
+    staged, rejected = staging.split_staging(spark.read.parquet(f"{out}/lines"))
+    save_table(rejected.where("line <> ''").drop("line_no"), "quarantine", f"{out}/quarantine")
+    return staging.register_staging(staged.drop("file_name", "line_no"))
+
+
 def stage_events_plain_text(spark: SparkSession, root: str) -> DataFrame:
     """Staged events with decoded text."""
     return staging.stage_events(_lines(spark, root), text_mode="plain")

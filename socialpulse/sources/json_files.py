@@ -9,6 +9,7 @@ default bad input stops the read (``FAILFAST``); ``strict=False`` keeps torn lin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from socialpulse.schemas import CORRUPT_COLUMN, TYPED_SCAN_SCHEMA
 
@@ -28,6 +29,21 @@ def read_typed_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_events(spark, path, TYPED_SCAN_SCHEMA)
 
 
+def collector_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of a collector's file, or of all files below a folder: ``file_name, line_no, landed_at, line``.
+
+    Lines end at a line feed, a carriage return or both.  ``landed_at`` is the file's time
+    of change; ``line_no`` is null, since files are read in parts.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_text_lines(lines: DataFrame, path: str) -> str:
     """Write a one-column string DataFrame as text files, one value per line."""
     lines.write.mode("overwrite").text(path)
