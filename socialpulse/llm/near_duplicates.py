@@ -38,17 +38,20 @@ MINIMA = 3
 PARITY_WORDS = 16
 
 _seeds = mix(np.arange(1, 2 * SIDE * MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
+#: 32 bits are enough to order a set, and numpy works on them twice as fast.
+_flips, _factors = (_seeds >> np.uint64(32)).astype(np.uint32), _seeds.astype(np.uint32) | np.uint32(1)
 
 
 def _side_hashes(shingles: np.ndarray) -> np.ndarray:
     """Both collections, one after the other."""
-    least = np.full(len(_seeds), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 4096):
-        x = (shingles[None, start : start + 4096] ^ _seeds) * (_seeds | np.uint64(1))
-        x ^= x >> np.uint64(32)
-        x *= np.uint64(0xD6E8FEB86659FD93)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_seeds), np.iinfo(np.uint32).max, dtype=np.uint32)
+    for start in range(0, len(high), 1024):
+        x = (high[None, start : start + 1024] ^ _flips) * _factors
+        x ^= x >> np.uint32(15)
+        x *= np.uint32(0x846CA68B)
         np.minimum(least, x.min(axis=1), out=least)
-    pairs = least.reshape(-1, MINIMA)
+    pairs = least.astype(np.uint64).reshape(-1, MINIMA)
     joined = np.arange(1, len(pairs) + 1, dtype=np.uint64)
     for i in range(MINIMA):
         joined = mix(joined ^ pairs[:, i])
@@ -136,6 +139,15 @@ def _sharing_rare_shingles(sets: DataFrame, tables: ScratchTables) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def _joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (``node, component``) after further ``links``, for which whole components serve as nodes."""
+    known = found.unionByName(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(found, "node", "left_anti").withColumn("component", F.col("node")))
+    a, b = (known.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}")) for end in "ab")
+    joined = smallest_reachable(links.join(a, "a").join(b, "b"), "component_a", "component_b")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    return known.join(joined, "component", "left").select("node", F.coalesce("smallest", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key, n_shingles, component_id, kept``.
 
@@ -172,7 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rest = _sharing_rare_shingles(sets.join(open_nodes, "node"), tables).join(tried, ["a", "b"], "left_anti")
     more = tables.save(_confirmed(rest, sets), "more")
     if not more.isEmpty():
-        found = smallest_reachable(links.unionByName(more), "a", "b")
+        found = tables.save(_joined_components(found, more), "joined")
 
     placed = classes.join(found, "node", "left").select("name", "node", "n", F.coalesce("component", "node").alias("component"))
     placed = tables.save(placed.where("n > 1 OR component <> node").select("name", "component"), "placed")
