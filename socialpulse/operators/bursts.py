@@ -135,11 +135,21 @@ def fast_liker_counts(
 
     ``user_id, likes`` for users whose peak reaches ``n``, largest first, then by
     user.  The span starts at one of the user's likes, ties included; elapsed time.
+
+    Every like also puts a mark at the end of its span.  The likes running up to the mark,
+    less those before the like, are the likes in the span, so the work does not grow with
+    the number of likes per span.
     """
     rows = bucketed_with_lookahead(like_times(staged), seconds, bucket_seconds)
-    in_span = _bucket_window().rangeBetween(0, seconds * MICROS - 1)
-    counts = rows.select("user_id", "owned", F.count(F.lit(1)).over(in_span).alias("likes"))
-    peaks = counts.where("owned").groupBy("user_id").agg(F.max("likes").alias("likes"))
+    before = (F.rank().over(_bucket_window()) - 1).cast("long")
+    like = F.struct(F.col("us").alias("at"), F.lit(1).alias("like"), F.lit(None).cast("long").alias("before"))
+    mark = F.struct((F.col("us") + seconds * MICROS).alias("at"), F.lit(0).alias("like"), before.alias("before"))
+    points = rows.select("user_id", "bucket", "owned", like.alias("own"), mark.alias("end"))
+    points = points.select("user_id", "bucket", "owned", F.inline(F.array("own", "end")))
+    # A mark comes before likes of the same instant, which its span no longer holds.
+    upto = Window.partitionBy("user_id", "bucket").orderBy("at", "like").rowsBetween(Window.unboundedPreceding, 0)
+    counts = points.withColumn("likes", F.sum("like").over(upto) - F.col("before"))
+    peaks = counts.where("owned AND before IS NOT NULL").groupBy("user_id").agg(F.max("likes").alias("likes"))
     return peaks.where(F.col("likes") >= n).orderBy(F.desc("likes"), F.asc("user_id"))
 
 
@@ -155,24 +165,18 @@ def _merge_intervals(spans: DataFrame, keys: list[str], start: str, end: str) ->
     return grouped.groupBy(*keys, "_island").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_island")
 
 
-def _cumulative_like_counts(owned_rows: DataFrame) -> DataFrame:
-    """``user_id, us, upto, before``: the user's likes at or before / strictly before ``us``.
+def _likes_inside(episodes: DataFrame, rows: DataFrame, bucket_us: int) -> DataFrame:
+    """``episodes`` (``user_id, start_us, end_us``) with ``likes``, counted among bucketed like ``rows``.
 
-    ``owned_rows`` are bucketed like rows on their own bucket (each like once).  Counts
-    are taken per ``(user, bucket)`` on the rows' existing partitioning and offset by
-    the totals of the user's earlier buckets; the per-user pass only sees one row per
-    bucket.
+    Each episode meets only the buckets that it touches, on the rows' own partitioning.
+    Copies in the look-ahead margin are left out by the count, not by a filter: both uses
+    of ``rows`` then read one shuffle.
     """
-    ties = owned_rows.groupBy("user_id", "bucket", "us").agg(F.count(F.lit(1)).alias("n"))
-    local = ties.withColumn(
-        "local_upto", F.sum("n").over(_bucket_window().rowsBetween(Window.unboundedPreceding, 0))
-    )
-    totals = ties.groupBy("user_id", "bucket").agg(F.sum("n").alias("total"))
-    earlier = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("user_id", "bucket", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    joined = local.join(offsets, ["user_id", "bucket"])
-    upto = F.col("local_upto") + F.col("offset")
-    return joined.select("user_id", "us", upto.alias("upto"), (upto - F.col("n")).alias("before"))
+    first, last = (F.floor(F.col(c) / F.lit(bucket_us)) for c in ("start_us", "end_us"))
+    touched = episodes.select("*", F.explode(F.sequence(first, last)).alias("bucket"))
+    inside = (F.col("us") >= F.col("start_us")) & (F.col("us") <= F.col("end_us"))
+    met = rows.join(touched, ["user_id", "bucket"]).groupBy("user_id", "start_us", "end_us")
+    return met.agg(F.count(F.when(F.col("owned") & inside, F.lit(1))).alias("likes"))
 
 
 def fast_liker_episodes(
@@ -190,9 +194,9 @@ def fast_liker_episodes(
     Spans are merged first within each ``(user, bucket)``.  Only islands near a bucket
     edge (ending past their bucket, or starting within ``seconds`` of its start) can
     meet islands of other buckets; those few (at most two per user and bucket) are
-    merged per user.  Like counts come from cumulative counts looked up at both ends.
-    Spans and counts derive from the same bucketed like rows, so the log is staged
-    and shuffled once.
+    merged per user.  Likes are then counted in the buckets that episodes touch; likes of
+    other users and times are not looked at again.  Spans and counts derive from the same
+    bucketed like rows, so the log is staged and shuffled once.
     """
     rows = bucketed_with_lookahead(like_times(staged), seconds, bucket_seconds)
     spans = starts_in(rows, n, seconds, "elapsed").select("user_id", "bucket", F.col("us").alias("start_us"), "end_us")
@@ -203,17 +207,11 @@ def fast_liker_episodes(
     )
     inner = local.where(~near_edge).select("user_id", "start_us", "end_us")
     edge = _merge_intervals(local.where(near_edge).drop("bucket"), ["user_id"], "start_us", "end_us")
-    episodes = inner.unionByName(edge)
-
-    cumulative = _cumulative_like_counts(rows.where(F.col("owned")))
-    at_start = cumulative.select("user_id", F.col("us").alias("start_us"), "before")
-    at_end = cumulative.select("user_id", F.col("us").alias("end_us"), "upto")
-    counted = episodes.join(at_start, ["user_id", "start_us"]).join(at_end, ["user_id", "end_us"])
-    return counted.select(
+    return _likes_inside(inner.unionByName(edge), rows, bucket_us).select(
         "user_id",
         F.timestamp_micros("start_us").cast("timestamp_ntz").alias("episode_start"),
         F.timestamp_micros("end_us").cast("timestamp_ntz").alias("episode_end"),
-        (F.col("upto") - F.col("before")).alias("likes"),
+        "likes",
     )
 
 

@@ -14,9 +14,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.operators import activity, likes, staging
+from socialpulse.operators import likes, staging
 from socialpulse.operators.quality import late_lines
-from socialpulse.sources.event_log import valid_lines
+from socialpulse.schemas import ACTIVITY_KINDS
+from socialpulse.sources.scratch import ScratchTables
 
 
 def _version(root: str, n: int) -> str:
@@ -30,96 +31,88 @@ def replace_keys(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(fresh)
 
 
-def touched_dates(lines: DataFrame) -> DataFrame:
-    """Distinct dates of the valid staged timestamps of ``lines``."""
-    return valid_lines(lines, "timestamp", fields=("timestamp",), deduplicate=False).select(F.to_date("timestamp").alias("ts_date")).distinct()
+def _add_active_users(lines: DataFrame, folder: str) -> DataFrame:
+    """Append the distinct dates and users of activity in ``lines`` to the table in ``folder``; returns the dates.
+
+    The table is partitioned by date.  Only distinct users are ever counted from it, so
+    adding the same lines again does no harm.
+    """
+    staged = staging.stage_events(lines, columns=("timestamp", "event_name", "user_id"), deduplicate=False)
+    active = staged.where(F.col("event_name").isin(list(ACTIVITY_KINDS)))
+    active = active.select(F.to_date("timestamp").alias("ts_date"), "user_id").distinct()
+    added = ScratchTables(lines.sparkSession, "active-users").save(active, "added")
+    added.repartition("ts_date", F.pmod(F.xxhash64("user_id"), F.lit(8))).write.mode("append").partitionBy("ts_date").parquet(folder)
+    return added.select("ts_date").distinct()
+
+
+def _users_per_date(folder: str, dates: DataFrame) -> DataFrame:
+    """``ts_date, daus`` of ``dates``; partitions of other dates are not read."""
+    wanted = [row["ts_date"] for row in dates.collect()]  # one row per calendar day
+    stored = dates.sparkSession.read.schema("user_id string, ts_date date").parquet(folder)
+    return stored.where(F.col("ts_date").isin(wanted)).groupBy("ts_date").agg(F.count_distinct("user_id").alias("daus"))
 
 
 def incremental_daily_refresh(lines: DataFrame, table_dir: str, cutoff: str = "2025-03-20 00:00:00") -> DataFrame:
     """Publish daily active users from lines landed before ``cutoff``, then refresh.
 
-    The refresh finds the dates touched by lines landed at or after ``cutoff``,
-    recomputes only those dates from all lines and overwrites them; the rows of other
-    dates are the ones first published.  Returns the final table.
+    Each step parses only its own lines and adds their active users to a table by date
+    below ``table_dir``.  The refresh then recounts the dates that the new lines touched;
+    the rows of other dates are the ones first published.  Returns the final table.
     """
     spark = lines.sparkSession
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    early = lines.where(F.col("landed_at") < cut)
-    late = lines.where(F.col("landed_at") >= cut)
+    users = f"{table_dir.rstrip('/')}/active_users"
 
-    first = _version(table_dir, 1)
-    activity.daily_active_users(staging.stage_events(early, columns=("timestamp", "event_name", "user_id"))).write.mode(
-        "overwrite"
-    ).parquet(first)
-    current = spark.read.parquet(first)
-
-    dates = touched_dates(late)
-    staged_all = staging.stage_events(lines, columns=("timestamp", "event_name", "user_id"))
-    recomputed = activity.daily_active_users(staged_all.join(dates, F.to_date("timestamp") == F.col("ts_date"), "left_semi"))
-    second = _version(table_dir, 2)
-    replace_keys(current, recomputed, ["ts_date"]).write.mode("overwrite").parquet(second)
+    first, second = _version(table_dir, 1), _version(table_dir, 2)
+    dates = _add_active_users(lines.where(F.col("landed_at") < cut), users)
+    _users_per_date(users, dates).write.mode("overwrite").parquet(first)
+    dates = _add_active_users(lines.where(F.col("landed_at") >= cut), users)
+    replace_keys(spark.read.parquet(first), _users_per_date(users, dates), ["ts_date"]).write.mode("overwrite").parquet(second)
     return spark.read.parquet(second)
 
 
 SUMMARY_COUNTS = ("events", "likes", "posts", "reposts", "follows")
 
 
-def _merge_summary_version(
-    spark, lines: DataFrame, previous: str | None, target: str
-) -> DataFrame:
-    """Write version ``target`` = version ``previous`` merged with ``lines``.
+def _merge_summary_version(spark, lines: DataFrame, earlier: list[str], target: str) -> DataFrame:
+    """Write version ``target``: the last of the ``earlier`` versions merged with ``lines``.
 
-    A version holds three tables: ``summary`` (the published rows), ``user_days``
-    (distinct user-date pairs, from which active days are counted) and
-    ``merged_files`` (landed files already merged).  Files already merged are skipped,
-    so merging the same files again changes nothing.  The merge combines per-user
-    partial aggregates: counts add, first and last sightings take min and max, and
-    active days grow by the user-date pairs not seen before.
+    A version holds the whole ``summary`` and, of its own lines only, ``user_days`` (users
+    and dates not seen in earlier versions) and ``merged_files`` (the landed files).  Files
+    already merged are skipped, so merging the same files again changes nothing.  New lines
+    are parsed once, into counts per user and date.  Per-user results are then combined:
+    counts add, first and last sightings take min and max, and active days grow by the new
+    user-days.
     """
-    if previous is None:
-        summary = spark.createDataFrame(
-            [], "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint, likes bigint, "
-            "posts bigint, reposts bigint, follows bigint, active_days bigint"
-        )
-        user_days = spark.createDataFrame([], "user_id string, ts_date date")
-        merged_files = spark.createDataFrame([], "file_name string")
-    else:
-        summary = spark.read.parquet(f"{previous}/summary")
-        user_days = spark.read.parquet(f"{previous}/user_days")
-        merged_files = spark.read.parquet(f"{previous}/merged_files")
-
-    fresh_lines = lines.join(merged_files, "file_name", "left_anti")
-    staged = staging.stage_events(fresh_lines, columns=("timestamp", "event_name", "user_id")).where(
-        F.col("user_id").isNotNull()
-    )
-    partial = activity.user_activity_summary(staged).drop("active_days")
-    days = staged.select("user_id", F.to_date("timestamp").alias("ts_date")).distinct()
-    new_days = days.join(user_days, ["user_id", "ts_date"], "left_anti")
-    day_increments = new_days.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
-
-    zero = F.lit(0).cast("bigint")
-    parts = summary.unionByName(
-        partial.withColumn("active_days", zero), allowMissingColumns=False
-    ).unionByName(
-        day_increments.select(
-            "user_id",
-            F.lit(None).cast("timestamp_ntz").alias("first_seen"),
-            F.lit(None).cast("timestamp_ntz").alias("last_seen"),
-            *[zero.alias(c) for c in SUMMARY_COUNTS],
-            "active_days",
-        )
+    kinds = [c for c in SUMMARY_COUNTS if c != "events"]
+    summary_type = "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint, likes bigint, posts bigint, reposts bigint, follows bigint, active_days bigint"
+
+    def stored(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*(f"{v}/{name}" for v in earlier)) if earlier else spark.createDataFrame([], schema)
+
+    fresh_lines = lines.join(stored("merged_files", "file_name string"), "file_name", "left_anti")
+    staged = staging.stage_events(fresh_lines, columns=("timestamp", "event_name", "user_id")).where("user_id IS NOT NULL")
+    per_day = staged.groupBy("user_id", F.to_date("timestamp").alias("ts_date")).agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"),
+        *(F.count(F.when(F.col("event_name") == kind[:-1], F.lit(1))).alias(kind) for kind in kinds),
     )
+    per_day = ScratchTables(spark, "merge-summary").save(per_day, "per_day")
+    new_days = per_day.select("user_id", "ts_date").join(stored("user_days", "user_id string, ts_date date"), ["user_id", "ts_date"], "left_anti")
+    new_days.write.mode("overwrite").parquet(f"{target}/user_days")
+    new_days = spark.read.schema(new_days.schema).parquet(f"{target}/user_days").withColumn("active_days", F.lit(1).cast("long"))
+
+    parts = per_day.drop("ts_date").unionByName(new_days.drop("ts_date"), allowMissingColumns=True)
+    if earlier:
+        parts = parts.unionByName(spark.read.schema(summary_type).parquet(f"{earlier[-1]}/summary"), allowMissingColumns=True)
     merged = parts.groupBy("user_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        *[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COUNTS],
-        F.sum("active_days").cast("bigint").alias("active_days"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (*SUMMARY_COUNTS, "active_days")),
     )
     merged.write.mode("overwrite").parquet(f"{target}/summary")
-    user_days.unionByName(new_days).write.mode("overwrite").parquet(f"{target}/user_days")
-    merged_files.unionByName(fresh_lines.select("file_name").distinct()).write.mode("overwrite").parquet(
-        f"{target}/merged_files"
-    )
+    fresh_lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{target}/merged_files")
     return spark.read.parquet(f"{target}/summary")
 
 
@@ -131,8 +124,8 @@ def merge_user_activity_summary(lines: DataFrame, table_dir: str, cutoff: str =
     spark = lines.sparkSession
     cut = F.lit(cutoff).cast("timestamp_ntz")
     first = _version(table_dir, 1)
-    _merge_summary_version(spark, lines.where(F.col("landed_at") < cut), None, first)
-    return _merge_summary_version(spark, lines.where(F.col("landed_at") >= cut), first, _version(table_dir, 2))
+    _merge_summary_version(spark, lines.where(F.col("landed_at") < cut), [], first)
+    return _merge_summary_version(spark, lines.where(F.col("landed_at") >= cut), [first], _version(table_dir, 2))
 
 
 def persist_staged_events_by_date(lines: DataFrame, table_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_merged_summary_equals_full_summary_and_remerge_is_harmless(spark):
     full = activity.user_activity_summary(staging.stage_events(lines, columns=("timestamp", "event_name", "user_id")))
     assert _rows(merged) == _rows(full)
     later = lines.where(F.col("landed_at") >= F.lit("2025-03-20").cast("timestamp_ntz"))
-    again = incremental._merge_summary_version(spark, later, f"{folder}/v0002", f"{folder}/v0003")
+    again = incremental._merge_summary_version(spark, later, [f"{folder}/v0001", f"{folder}/v0002"], f"{folder}/v0003")
     assert _rows(again) == _rows(full)
 
 
@@ -37,6 +37,13 @@ def test_daily_refresh_equals_full_rebuild(spark):
     assert _rows(refreshed) == _rows(full)
 
 
+def test_recount_reads_touched_dates_only(spark):
+    folder = tempfile.mkdtemp(prefix="active-users-")
+    dates = incremental._add_active_users(_lines(spark), folder)
+    plan = incremental._users_per_date(folder, dates.orderBy("ts_date").limit(1))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(ts_date" in plan or "PartitionFilters: [(ts_date" in plan
+
+
 def test_partitioned_staging_rerun_does_not_duplicate(spark):
     lines = _lines(spark)
     folder = tempfile.mkdtemp(prefix="by-date-")
