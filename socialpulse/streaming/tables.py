@@ -71,7 +71,7 @@ class VersionedTable:
         spark = batch.sparkSession
         merged = merge(self.read(spark, before=batch_id), batch)
         merged.write.mode("overwrite").parquet(self.path(batch_id))
-        self._written.append(batch_id)
+        self._written = sorted({*self._written, batch_id})  # a replayed batch is one version, not two
         self._remove_old(spark)
 
     def _remove_old(self, spark: SparkSession) -> None:
