@@ -6,13 +6,17 @@ import re
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-#: Elements that do not interrupt a line of text.
+#: Elements that do not interrupt a line of text, formulas and their parts included.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark object param q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+    "semantics annotation annotation-xml".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
-HIDDEN = frozenset("head script style noscript template textarea select iframe object svg math audio video canvas".split())
+HIDDEN = frozenset("head title script style noscript template textarea select iframe svg audio video canvas".split())
+#: Elements that do not begin a page's body.
+BEFORE_BODY = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: A new one of these ends an open one of the same group, up to the given containers.
 SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,15 +66,25 @@ class _Blocks(HTMLParser):
             if self._open[place][0] in limits:
                 return None
 
+    def _begin_body(self) -> None:
+        """Ends an open head and opens the body, for pages that leave out the tags that would."""
+        if not self._open or self._open[-1][0] in ("html", "head"):
+            self._close_last({"head"})
+            if not self._open:
+                self._open.append(("html", ("html",)))
+            self._open.append(("body", ("body",)))
+
     def handle_starttag(self, tag, attrs):
         if tag == "body":
             self._close_last({"head"})
+        elif tag not in BEFORE_BODY:
+            self._begin_body()
         if tag == "br":
             self._parts.append(" ")
         if tag not in INLINE and tag not in HIDDEN:
             self._end_block()
             if not self._hidden:
-                self._close_last({"p"}, {"table", "td", "th", "button"})
+                self._close_last({"p"}, {"table", "td", "th", "button", "object"})
             if tag in SIBLINGS:
                 self._close_last(*SIBLINGS[tag])
         if tag not in VOID:
@@ -82,6 +96,8 @@ class _Blocks(HTMLParser):
         self._close_last({tag})
 
     def handle_data(self, data):
+        if not data.isspace():
+            self._begin_body()
         if not self._hidden:
             self._parts.append(data)
             if any(tag == "a" for tag, _ in self._open):

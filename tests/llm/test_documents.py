@@ -140,13 +140,30 @@ def test_blocks_of_broken_markup():
     assert html_blocks(None) == html_blocks("") == html_blocks("<p> &nbsp; </p>") == []
 
 
+def test_blocks_of_pages_without_head_and_body_tags():
+    for start in ("<html><head><title>T</title><meta name=a>", "<title>T</title><style>i</style>", "<head><noscript><img src=a></noscript><link rel=b>"):
+        for text in ("<article><p>Tea</article>", "<article>Tea</article>"):
+            assert [(b.path[:3], b.text) for b in html_blocks(f"<!DOCTYPE html>\n{start}\n{text}")] == [(("html", "body", "article"), "Tea")]
+        assert [b.text for b in html_blocks(f"{start} Tea <b>and</b> rivers<p>More")] == ["Tea and rivers", "More"]
+
+
+def test_formulas_and_objects_stay_in_their_sentence():
+    page = "<p>If <math><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow></math>, see <object data=a><param name=b>the map</object> below.<p>More"
+    assert [b.text for b in html_blocks(page)] == ["If x=1, see the map below.", "More"]
+
+
 def test_main_text_of_sites_with_and_without_semantic_tags(spark):
     rows = [(1, "u", PAGE.replace("{tag}", "article")), (2, None, PAGE.replace("{tag}", "div")), (3, "u", None), (4, "u", ""), (1, "u", PAGE.replace("{tag}", "main"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
-    got = main_text.main_texts(pages, main_text.fit_labeller(pages)).collect()
+    labeller = main_text.fit_labeller(pages)
+    got = main_text.main_texts(pages, labeller).collect()
     want = "Tea & rivers\nThe river runs under old bridges, while people walk home. Slowly.\nA second paragraph about tea, and more tea."
     assert [(r.page_id, r.url, r.text) for r in got] == [(1, "u", want), (2, None, want), (3, "u", ""), (4, "u", ""), (1, "u", want)]
     assert all(r.n_chars == len(r.text) for r in got)
+    short = PAGE.replace("{tag}", "article")
+    for tag in ("<html>", "<head>", "</head>", "<body>", "</body>", "</html>"):
+        short = short.replace(tag, "")
+    assert [r.text for r in main_text.main_texts(pages.limit(1).withColumn("html", F.lit(short)), labeller).collect()] == [want]
 
 
 def test_labeller_on_made_up_pages_not_trained_on():
