@@ -26,6 +26,8 @@ from socialpulse.llm.html_blocks import Block, html_blocks
 #: Pages whose texts go into training pages, and how many of those are made.
 SAMPLE_PAGES = 300
 TRAINING_PAGES = 900
+#: Block texts collected from the sampled pages, and the characters kept of each.
+SAMPLE_TEXTS, TEXT_CHARACTERS = 10_000, 2000
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 192, 48, 16
 #: Blocks labelled at a time, padding included.
 BATCH_BLOCKS = 20_000
@@ -239,11 +241,21 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
+def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, text``: the longer block texts of whole pages, each with a random place in the order of all."""
+    for batch in batches:
+        for page in batch.column(0):
+            html = page.as_py()
+            name = crc32(html.encode())
+            texts = [(crc32(f"{name} {n}".encode()), b.text[:TEXT_CHARACTERS]) for n, b in enumerate(html_blocks(html)) if len(b.text.split()) > 3]
+            yield pa.RecordBatch.from_arrays([pa.array([t[i] for t in texts], kind) for i, kind in enumerate((pa.int64(), pa.string()))], names=["place", "text"])
+
+
 def fit_labeller(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES, made: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller trained on made-up pages with texts from about ``sample`` of ``pages``."""
-    chosen = sample_about(pages.where(F.length(html) > 0).select(html), html, sample)
-    rows = chosen.select(F.substring(html, 1, 20_000).alias("html")).limit(2 * sample).collect()
-    texts = [b.text[:2000] for row in rows for b in html_blocks(row["html"]) if len(b.text.split()) > 3] or NOTICES
+    """A labeller trained on made-up pages with texts from about ``sample`` of ``pages``; equal pages count once."""
+    chosen = sample_about(pages.where(F.length(html) > 0).select(html), html, sample).distinct()
+    found = chosen.mapInArrow(_block_texts, "place long, text string").orderBy("place", "text").limit(SAMPLE_TEXTS)
+    texts = [row["text"] for row in found.collect()] or NOTICES
     rng = random.Random(4)
     return BlockLabeller().fit([training_page(rng, texts) for _ in range(made)])
 

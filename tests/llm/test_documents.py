@@ -166,6 +166,14 @@ def test_main_text_of_sites_with_and_without_semantic_tags(spark):
     assert [r.text for r in main_text.main_texts(pages.limit(1).withColumn("html", F.lit(short)), labeller).collect()] == [want]
 
 
+def test_labeller_learns_from_texts_behind_long_styles(spark, monkeypatch):
+    given, make = [], main_text.training_page
+    monkeypatch.setattr(main_text, "training_page", lambda rng, texts: given.append(texts) or make(rng, texts))
+    html = f"<head><style>{'p{margin:0}' * 5000}</style></head><body><p>Tea is served at four.<p>Rivers run under old bridges."
+    main_text.fit_labeller(spark.createDataFrame([(html,), (html,), (None,)], "html string"), made=1)
+    assert sorted(given[0]) == ["Rivers run under old bridges.", "Tea is served at four."]
+
+
 def test_labeller_on_made_up_pages_not_trained_on():
     rng = random.Random(0)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randint(5, 60))) + "." for _ in range(80)]
