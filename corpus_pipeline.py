@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialpulse.llm.common import row_key
 from socialpulse.llm.decontaminate import contamination
 from socialpulse.llm.mix_sources import mix_sources
 from socialpulse.llm.near_duplicates import drop_near_duplicates
@@ -25,9 +26,10 @@ from socialpulse.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject; rows that share a rejected row's key go with it."""
-    rejected = judge_quality(docs, read_table(spark, root, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the quality rules reject."""
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    rejected = judge_quality(keyed, read_table(spark, root, "labels"), key="_row").where("predicted = 0").select("_row")
+    return keyed.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,14 +39,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = contamination(docs, read_table(spark, root, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    found = contamination(keyed, read_table(spark, root, "benchmark"), key="_row").where("contaminated").select("_row")
+    return keyed.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the source weights ask; one taken twice becomes two rows."""
-    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
-    return mix_sources(rows).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select(row_key("doc_id", "text").alias("row_key"), "text", "source", F.struct(*docs.columns).alias("row"))
+    return mix_sources(rows, key="row_key").where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,6 +19,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def row_key(key: str, text: str) -> Column:
+    """A hash of a row's key and text, never null: rows without a key, or that share one, can differ in text."""
+    return F.xxhash64(key, text)
+
+
 def crc_remainder(key: str, divisor: int) -> Column:
     """crc32 of the decimal text of ``key`` modulo ``divisor``: a fixed split into folds (null key: null)."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

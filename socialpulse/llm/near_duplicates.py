@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialpulse.llm.common import row_key
 from socialpulse.llm.shingles import mix, shingle_set
 from socialpulse.operators.components import smallest_reachable
 from socialpulse.sources.scratch import ScratchTables
@@ -194,12 +195,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; rows that repeat a key count as copies too."""
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest key.
+
+    A null key comes after all others.  Rows equal in key and text count as copies too,
+    whatever the text; rows that share only the key do not.
+    """
     tables = ScratchTables(docs.sparkSession, "drop-near-duplicates")
-    judged = tables.save(near_duplicates(docs, key, text).select(key, "kept"), "judged")
-    dropped = judged.where("NOT kept").select(key)
-    kept = docs.join(dropped, key, "left_anti")
-    repeated = tables.save(judged.where("kept").groupBy(key).count().where("count > 1").select(key), "repeated")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    keyed = docs.withColumn("_row", row_key(key, text))
+    judged = tables.save(near_duplicates(keyed, "_row", text).select("_row", "component_id", "kept"), "judged")
+    copies = judged.where("NOT kept").select("_row", "component_id")
+    members = copies.unionByName(copies.select(F.col("component_id").alias("_row"), "component_id")).distinct()
+    members = tables.save(keyed.select("_row", F.col(key).alias("id")).join(members, "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min_by("_row", F.struct(F.col("id").isNull(), "id", "_row")).alias("first"))
+    dropped = members.join(tables.save(first, "first"), "component_id").where("_row <> first").select("_row")
+    kept = keyed.join(tables.save(dropped, "dropped"), "_row", "left_anti")
+    repeated = tables.save(judged.groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.drop("_row")

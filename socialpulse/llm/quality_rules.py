@@ -129,8 +129,8 @@ class QualityRules:
         return 1 / (1 + F.exp(-total))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, learned_from: Column | None = None) -> DataFrame:
-    """``doc_id, score, predicted`` per row of ``docs`` (``doc_id, text`` and more).
+def judge_quality(docs: DataFrame, labels: DataFrame, learned_from: Column | None = None, key: str = "doc_id") -> DataFrame:
+    """``key, score, predicted`` per row of ``docs`` (``doc_id, text`` and more).
 
     Rules are learned from ``labels`` (``doc_id, quality``) of documents among ``docs``,
     restricted to those where ``learned_from`` holds.  ``predicted`` is 1 for accepted
@@ -138,9 +138,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, learned_from: Column | Non
     for their statistics; learning and scoring use those.
     """
     tables = ScratchTables(docs.sparkSession, "quality")
-    measured = with_statistics(docs.select("doc_id", F.col("text").alias("body")), "body").drop("body")
+    measured = with_statistics(docs.select(*dict.fromkeys(("doc_id", key)), F.col("text").alias("body")), "body").drop("body")
     measured = tables.save(measured, "statistics")
     known = bounded_labels(labels, "doc_id", "quality", F.lit(True) if learned_from is None else learned_from, MOST_LABELLED)
     rules = QualityRules(tables.save(measured.join(F.broadcast(known), "doc_id"), "labelled"))
-    scored = measured.select("doc_id", rules.score().alias("score"))
+    scored = measured.select(key, rules.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
