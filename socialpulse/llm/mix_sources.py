@@ -106,9 +106,11 @@ def mix_sources(
     total = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "key", "size").rowsBetween(Window.unboundedPreceding, 0))
     edge = near.where("reach = cut").withColumn("total", total)
     edge = tables.save(edge.withColumn("inside", F.expr("abs(total - left) <= abs(total - size - left)")), "edge")
+    # Documents without words are always inside, also after one that was left out.
+    worded = F.col("inside") & (F.col("size") > 0)
     reached = edge.groupBy("source").agg(
-        F.coalesce(F.max(F.when(F.col("inside"), F.col("total"))), F.first("before")).alias("reached"),
-        F.max_by(F.struct("rank", "key"), F.when(F.col("inside"), F.struct("rank", "key"))).alias("last"),
+        F.coalesce(F.max(F.when(worded, F.col("total"))), F.first("before")).alias("reached"),
+        F.max_by(F.struct("rank", "key"), F.when(worded, F.struct("rank", "key"))).alias("last"),
     )
     gap = F.col("left") - F.col("reached")
     spare = near.join(reached.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))

@@ -87,6 +87,18 @@ def test_mix_meets_targets(spark):
     assert mix_sources.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_words_leave_no_gap_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mix_sources, "RANGES", 1)
+    rng = random.Random(6)
+    rows = [(i, " ".join(["w"] * rng.choice((3, 10, 40, 200))), f"s{i % 30}") for i in range(450)]
+    empty = [(1000 + i, None, f"s{i % 30}") for i in range(900)]
+    taken = [
+        {r.doc_id: r.taken for r in mix_sources.mix_sources(spark.createDataFrame(part, "doc_id long, text string, source string")).where("size > 0").collect()}
+        for part in (rows, rows + empty)
+    ]
+    assert taken[0] == taken[1]
+
+
 def test_preferred_documents_are_likelier_in_the_mix(spark):
     docs = spark.createDataFrame([(i, "a b", s, 9.0 if i % 2 else 1.0) for i in range(1000) for s in "abc"], "doc_id long, text string, source string, liked double")
     mixed = mix_sources.mix_sources(docs, preference="liked").where("source = 'c'")
