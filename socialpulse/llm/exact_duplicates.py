@@ -1,9 +1,10 @@
 """Exact de-duplication in two passes over a Bloom filter of text hashes.
 
-The first pass notes which filter slots two or more rows hit.  The second looks up each
-row's slots: a row with a slot of its own has no copy and passes straight through; only
-the others are shuffled and grouped by their full hash, which removes the filter's false
-alarms.  Rows carry hashes, never texts, once they have been read.
+The first pass notes which filter slots two or more rows hit.  For that it counts hits per
+slot, which shuffles the slot numbers of all rows, two for each distinct text of a task.  The
+second looks up each row's slots: a row with a slot of its own has no copy and passes straight
+through; only the others are shuffled with their key and full hash and grouped by the hash,
+which removes the filter's false alarms.  Rows carry hashes, never texts, once they have been read.
 """
 
 from __future__ import annotations
