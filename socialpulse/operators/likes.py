@@ -95,14 +95,20 @@ def likes_per_minute_deduplicated(lines: DataFrame) -> DataFrame:
 def likes_per_minute_gap_filled(per_minute: DataFrame) -> DataFrame:
     """Likes per minute with a zero row for every quiet minute between first and last.
 
-    The minute range is generated with ``sequence`` from the series' bounds and
-    joined back; the series has one row per minute, so both sides are small next to
-    the log, and the join is a plain equi-join on the minute.
+    The days between the series' bounds are dealt to all tasks, which list the minutes of
+    each, so that one stray early date makes many rows but no huge one.  The minutes are
+    joined back with a plain equi-join.
     """
     bounds = per_minute.agg(F.min("ts_minute").alias("lo"), F.max("ts_minute").alias("hi"))
-    minutes = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("ts_minute")
+    days = bounds.where(F.col("lo").isNotNull()).select(
+        "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")
     )
+    # With a number given, adaptive execution does not merge the few bytes of days into one task.
+    days = days.repartition(int(per_minute.sparkSession.conf.get("spark.sql.shuffle.partitions")), "day")
+    minute, kind = F.expr("INTERVAL 1 MINUTE"), per_minute.schema["ts_minute"].dataType
+    first = F.greatest("lo", F.col("day").cast(kind))
+    last = F.least("hi", F.date_add("day", 1).cast(kind) - minute)
+    minutes = days.select(F.explode(F.sequence(first, last, minute)).alias("ts_minute"))
     return (
         minutes.join(per_minute, "ts_minute", "left")
         .select("ts_minute", F.coalesce(F.col("likes"), F.lit(0)).cast("bigint").alias("likes"))

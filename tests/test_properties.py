@@ -76,3 +76,14 @@ def test_sampling_keeps_whole_messages(spark):
     sampled = {r.ts_minute: r.likes for r in commits.sampled_commit_likes_per_minute(source).collect()}
     full = {r.ts_minute: r.likes for r in commits.commit_likes_per_minute(source).collect()}
     assert all(v <= full[m] for m, v in sampled.items())
+
+
+def test_quiet_minutes_of_many_days_are_listed_by_many_tasks(spark):
+    ends = [(dt.datetime(2025, 3, 1, 23, 58), 2), (dt.datetime(2025, 4, 9, 0, 1), 3)]
+    gap = likes.likes_per_minute_gap_filled(spark.createDataFrame(ends, "ts_minute timestamp_ntz, likes long"))
+    rows = gap.collect()
+    assert [r.ts_minute for r in rows] == [ends[0][0] + dt.timedelta(minutes=i) for i in range(38 * 1440 + 4)]
+    assert sum(r.likes for r in rows) == 5 and (rows[0].likes, rows[-1].likes) == (2, 3)
+    # The list of minutes must come after the days are dealt out.
+    plan = gap._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [day" in plan
