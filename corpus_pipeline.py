@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.llm.common import row_key
 from socialpulse.llm.decontaminate import contamination
-from socialpulse.llm.mix_sources import mix_sources
+from socialpulse.llm.mix_sources import SIZE_EFFECT, mix_sources
 from socialpulse.llm.near_duplicates import drop_near_duplicates
 from socialpulse.llm.pack_tokens import pack_tokens
 from socialpulse.llm.quality_rules import judge_quality
@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the source weights ask; one taken twice becomes two rows."""
     rows = docs.select(row_key("doc_id", "text").alias("row_key"), "text", "source", F.struct(*docs.columns).alias("row"))
-    return mix_sources(rows, key="row_key").where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return mix_sources(rows, key="row_key", size_effect=SIZE_EFFECT).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ times as target over source size allows; what is left of the target is drawn wit
 replacement.  For the draw each document gets a random number ``u`` and an inclusion
 probability ``p``, and documents are taken in order of ``u / (1 - u)`` over
 ``p / (1 - p)`` until the target is met.  The size of the sample is thus fixed, while
-documents with a higher preference are likelier to be in it.
+documents with a higher preference are likelier to be in it.  The odds can also follow a
+document's size, as long texts fill training sequences with fewer breaks.
 
 The order is cut without sorting a source in one task: documents fall into ranges of the
 order, sums per range show in which range the cut lies, and only that range is sorted.
@@ -22,6 +23,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 #: Words that the mix takes in all, as a share of the words there are.
 MIX_SHARE = 1.5
 MAX_COPIES = 2
+#: Most by which a document's size raises or lowers its odds in production.
+SIZE_EFFECT = 4.0
 #: Ranges into which the order of one source is cut.
 RANGES = 4096
 
@@ -31,8 +34,15 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _rank(odds: Column, p_odds: Column, size: Column, mean_size: Column, size_effect: float) -> Column:
+    """Odds of ``u`` over odds of ``p``, which grow with a document's size against its source's mean."""
+    return odds / (p_odds * F.greatest(F.least(size / mean_size, F.lit(float(size_effect))), F.lit(1 / size_effect)))
+
+
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_SHARE, most: int = MAX_COPIES) -> DataFrame:
-    """``source, source_size, target``: words that each source adds to the mix.
+    """``source, source_size, mean_size, target``: words that each source adds to the mix.
+
+    ``mean_size`` is that of the documents with words.
 
     Weights are dealt to the sources in code-point order, null last, and repeat.  Targets
     follow them, but stop at ``most`` times the source's size; the excess goes to the
@@ -40,7 +50,7 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_
     place are full and the rest share alike, so running sums give the answer directly.
     These windows see one row per source.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.coalesce(F.avg(F.when(F.col("size") > 0, F.col("size"))), F.lit(1.0)).alias("mean_size"))
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     totals = totals.withColumn("weight", F.get(F.array(*map(F.lit, weights)), (place - 1) % len(weights)))
     full = F.col("source_size") * F.lit(float(most))
@@ -53,7 +63,7 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_
     # The first source that does not fill up fixes the level for all after it.
     levels = levels.withColumn("open_at", F.when(F.col("level") * F.col("weight") < F.col("full"), F.row_number().over(order)))
     level = F.min_by("level", "open_at").over(every)
-    return levels.select("source", "source_size", F.coalesce(F.least("full", level * F.col("weight")), F.col("full")).alias("target"))
+    return levels.select("source", "source_size", "mean_size", F.coalesce(F.least("full", level * F.col("weight")), F.col("full")).alias("target"))
 
 
 def mix_sources(
@@ -62,6 +72,7 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     preference: str | None = None,
+    size_effect: float = 1.0,
     seed: int = 1,
 ) -> DataFrame:
     """``docs`` with ``size, source_size, target, copies, taken``; rows with 0 copies are not in the mix.
@@ -70,7 +81,8 @@ def mix_sources(
     target as whole documents allow: the order is cut at the nearer side of the document
     that crosses the target, and one more document fills the gap where its size brings the
     sum nearer.  Ties in the order fall by key.  ``preference`` names a column of positive
-    numbers that multiply the odds of inclusion (null: 1).  Documents without words are
+    numbers that multiply the odds of inclusion (null: 1).  So does a document's size over the
+    mean of its source, by ``size_effect`` at most and its inverse at least.  Documents without words are
     taken with 0 words.  The same input and ``seed`` give the same mix.
     """
     tables = ScratchTables(docs.sparkSession, "mix-sources")
@@ -88,8 +100,8 @@ def mix_sources(
     targets = targets.withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
     targets = tables.save(targets.withColumn("p_odds", F.greatest(p, F.lit(1e-12)) / F.greatest(1 - p, F.lit(1e-12))), "targets")
 
-    # Rank = odds of u over odds of p, mapped to 0..1 and cut into ranges.
-    rank = F.col("odds") / F.col("p_odds")
+    # Ranks are mapped to 0..1 and cut into ranges.
+    rank = _rank(F.col("odds"), F.col("p_odds"), F.col("size"), F.col("mean_size"), size_effect)
     reach = F.least((rank / (1 + rank) * RANGES).cast("int"), F.lit(RANGES - 1))
     ranked = narrow.join(targets, narrow.source.eqNullSafe(targets.source)).select(
         "key", narrow.source, "size", "left", rank.alias("rank"), reach.alias("reach")
@@ -122,7 +134,7 @@ def mix_sources(
     plan = targets.join(cuts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     plan = tables.save(plan.withColumnsRenamed({c: f"_{c}" for c in plan.columns}).withColumnRenamed("__source", "_source").withColumnRenamed("_source", "_plan"), "plan")
     out = sized.join(plan, F.col("_source").eqNullSafe(F.col("_plan"))).join(picked, F.col("_key") == F.col("_picked"), "left")
-    rank = F.col("_odds") / F.col("_p_odds")
+    rank = _rank(F.col("_odds"), F.col("_p_odds"), F.col("_size"), F.col("_mean_size"), size_effect)
     reach = F.least((rank / (1 + rank) * RANGES).cast("int"), F.lit(RANGES - 1))
     # A source whose last range is still below the target is taken whole.
     drawn = (F.col("_left") > 0) & (F.coalesce(reach < F.col("_cut"), F.lit(True)) | F.col("_picked").isNotNull())

@@ -56,7 +56,7 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix by source weights takes from every document."""
-    mixed = mix_sources.mix_sources(read_table(spark, root, "documents"))
+    mixed = mix_sources.mix_sources(read_table(spark, root, "documents"), size_effect=mix_sources.SIZE_EFFECT)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -106,6 +106,12 @@ def test_preferred_documents_are_likelier_in_the_mix(spark):
     assert shares[9.0] > shares[1.0] + 0.2
 
 
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, "a b " * (9 if i % 2 else 1), s) for i in range(1000) for s in "abc"], "doc_id long, text string, source string")
+    shares = {r.size: r.n for r in mix_sources.mix_sources(docs, size_effect=4).where("source = 'c'").groupBy("size").agg(F.avg("copies").alias("n")).collect()}
+    assert shares[18] > shares[2] + 0.2
+
+
 def test_best_fit_decreasing_against_a_plain_search():
     rng = random.Random(4)
     for capacity in (1, 7, 64, 100):
