@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from socialpulse.sources.scratch import ScratchTables
 
-#: Documents per language from which a dictionary is cut, and its bytes.
+#: Documents per language from which a dictionary is cut, the most characters of each, and the dictionary's bytes.
 SAMPLE_DOCUMENTS = 200
+PART_CHARACTERS = 768
 DICTIONARY_BYTES = 48 * 1024
 PIECE_BYTES = 4096
 #: Level 7 searches far enough for the short matches that tell languages apart.
@@ -35,24 +36,37 @@ def letters_only(text: str) -> bytes:
     return f" {_not_letters.sub(' ', text.lower())} ".encode("utf-8", "replace")
 
 
+def _equal_shares(parts: list[bytes], total: int) -> bytes:
+    """``parts`` joined within ``total`` bytes; what short ones leave over goes to the longer ones."""
+    shares = []
+    for n, part in enumerate(sorted(parts, key=len)):
+        shares.append(part[: total // (len(parts) - n)])
+        total -= len(shares[-1])
+    return b"".join(shares)
+
+
 def language_dictionaries(labelled: DataFrame, key: str, text: str, lang: str) -> dict[str, bytes]:
-    """Sample text of each language; every sampled document gives an equal part of its beginning.
+    """Sample text of each language; every sampled document gives an equal part, from any place in it.
 
-    The documents are the first ``SAMPLE_DOCUMENTS`` of a language by a hash of their key.
-    Collects at most ``DICTIONARY_BYTES`` per language.
+    The place follows from a hash of the text, so copies give equal parts, which count
+    once.  The documents are the first ``SAMPLE_DOCUMENTS`` of a language by a hash of
+    their key.  Collects at most ``PART_CHARACTERS`` of each.
     """
     tables = ScratchTables(labelled.sparkSession, "language-id")
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    start = F.substring(text, 1, DICTIONARY_BYTES // 64)
-    # Sampling must not carry texts through the sort: a part of each is enough.
-    parts = known.select(F.col(lang).alias("lang"), F.col(key).alias("key"), start.alias("part"))
-    chosen = tables.save(parts.withColumn("n", order).where(F.col("n") <= SAMPLE_DOCUMENTS), "sample")
-    texts = chosen.groupBy("lang").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "part"))), lambda r: r["part"]), "\n").alias("text"))
-    found = {}
-    for row in texts.toLocalIterator():
-        found[row["lang"]] = letters_only(row["text"])[:DICTIONARY_BYTES]
-    return found
+    known = labelled.where(F.col(lang).isNotNull())
+    places = F.greatest(F.length(text) - PART_CHARACTERS, F.lit(0)) + 1
+    part = F.col(text).substr((F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(PART_CHARACTERS))
+    parts = known.select(F.col(lang).alias("lang"), F.col(key).alias("key"), part.alias("part")).where(F.col("part").rlike(r"\p{L}"))
+    parts = parts.withColumn("hash", F.xxhash64("part"))
+    # Hashes stand for the parts until few are left.
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "hash"))
+    distinct = parts.groupBy("lang", "hash").agg(F.min("key").alias("key")).withColumn("n", order)
+    chosen = tables.save(distinct.where(F.col("n") <= SAMPLE_DOCUMENTS).select("lang", "hash", "n"), "chosen")
+    sample = parts.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "part").distinct()
+    found: dict[str, list[bytes]] = {}
+    for row in tables.save(sample, "sample").orderBy("lang", "n").toLocalIterator():
+        found.setdefault(row["lang"], []).append(letters_only(row["part"]))
+    return {name: _equal_shares(texts, DICTIONARY_BYTES) for name, texts in found.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -79,6 +79,14 @@ def test_languages_of_texts_not_learned_from(spark, rng):
     assert {r.lang_pred for r in language_id.identify_languages(learned.select("doc_id", "text"), {}).collect()} == {"und"}
 
 
+def test_dictionaries_draw_on_many_documents_and_count_copies_once(spark):
+    own = [f"q{a}{b}" for a in "abcdefghij" for b in "abcdefghijklmno"]
+    rows = [(i, "same header " * 100 + f"{word} " * 2000, "en") for i, word in enumerate(own)] + [(1000 + i, "copied words " * 500, "en") for i in range(300)]
+    found = language_id.language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "text", "lang")["en"]
+    assert len(found) <= language_id.DICTIONARY_BYTES and found.count(b"copied") < 60
+    assert len({w for w in own if w.encode() in found}) > 100
+
+
 def test_quality_rules_on_held_out_texts(spark, rng):
     def junk():
         return " ".join(w.upper() + "%%%" for w in prose(rng).split())
