@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.llm import decontaminate as benchmark
 from socialpulse.llm import exact_duplicates as exact
-from socialpulse.llm import language_id, main_text, mix_sources, near_duplicates, pack_tokens, quality_rules, toxicity, url_filter
+from socialpulse.llm import language_id, main_text, mix_sources, near_duplicates, pack_tokens, quality_rules, simhash, toxicity, url_filter, whitening
 from socialpulse.llm.common import crc_remainder
 from socialpulse.llm.labels import bounded_labels
 from socialpulse.sources.scratch import ScratchTables
@@ -82,3 +82,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, root, "pages")
     return main_text.main_texts(pages, main_text.fit_labeller(pages))
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints are nearly equal."""
+    return simhash.simhash_duplicates(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the directions in which embeddings vary most, all scaled to unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
