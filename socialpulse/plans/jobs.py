@@ -2,8 +2,9 @@
 
 Every function reads ``event_lines``, ``repo_commits`` and/or ``accounts`` from
 ``root`` (``<root>/<table>.parquet``), pins the session clock to UTC, runs one job
-and returns its result as a DataFrame.  Jobs that publish tables or files write
-them under a fresh folder below the session's checkpoint directory.
+and returns its result as a DataFrame.  Jobs that publish tables or files write them to
+``<output folder>/<job>`` when the session names an output folder (see
+:func:`socialpulse.session.output_path`), else to a fresh folder per run.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from socialpulse.operators import (
     words,
 )
 from socialpulse.plans import incremental, publish, sql_metrics
-from socialpulse.session import input_bytes, size_shuffles, fix_settings, work_path
+from socialpulse.session import input_bytes, output_path, size_shuffles, fix_settings
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
 from socialpulse.sources.json_files import collector_lines
@@ -65,7 +66,7 @@ def _staged_copies_ok(spark: SparkSession, root: str, columns=TIME_KIND_USER) ->
 
 def _publish(df: DataFrame, name: str, csv_name: str | None = None, order_by=()) -> DataFrame:
     """Replace table ``name`` with ``df`` and optionally export it as one CSV file."""
-    out = work_path(df.sparkSession, name)
+    out = output_path(df.sparkSession, name)
     table = save_table(df, name, f"{out}/table")
     if csv_name:
         write_csv_file(table, f"{out}/{csv_name}", order_by=order_by)
@@ -81,7 +82,7 @@ def stage_events(spark: SparkSession, root: str) -> DataFrame:
     Lines are parsed and de-duplicated once and written as one table; the staged
     view and the quarantine table are both read from it.
     """
-    out = work_path(spark, "stage_events")
+    out = output_path(spark, "stage_events")
     staging.stage_and_quarantine(_lines(spark, root)).write.mode("overwrite").parquet(f"{out}/lines")
     staged, rejected = staging.split_staging(spark.read.parquet(f"{out}/lines"))
     save_table(rejected, "quarantine", f"{out}/quarantine")
@@ -95,8 +96,8 @@ def stage_collector_files(spark: SparkSession, root: str) -> DataFrame:
     file.  Equal lines are events of their own, since nothing tells them from copies.
     """
     fix_settings(spark)
-    out = work_path(spark, "stage_collector_files")
-    staging.stage_and_quarantine(collector_lines(spark, root), deduplicate=False).write.parquet(f"{out}/lines")
+    out = output_path(spark, "stage_collector_files")
+    staging.stage_and_quarantine(collector_lines(spark, root), deduplicate=False).write.mode("overwrite").parquet(f"{out}/lines")
     staged, rejected = staging.split_staging(spark.read.parquet(f"{out}/lines"))
     save_table(rejected.where("line <> ''").drop("line_no"), "quarantine", f"{out}/quarantine")
     return staging.register_staging(staged.drop("file_name", "line_no"))
@@ -109,12 +110,12 @@ def stage_events_plain_text(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with their reason, stored as the ``quarantine`` table."""
-    return save_table(staging.quarantine_lines(_lines(spark, root)), "quarantine", work_path(spark, "quarantine"))
+    return save_table(staging.quarantine_lines(_lines(spark, root)), "quarantine", output_path(spark, "quarantine"))
 
 
 def infer_event_schema(spark: SparkSession, root: str) -> DataFrame:
     """The log read back as NDJSON with an inferred nested schema."""
-    return sql_metrics.infer_event_schema(_lines(spark, root), work_path(spark, "inferred_events"))
+    return sql_metrics.infer_event_schema(_lines(spark, root), output_path(spark, "inferred_events"))
 
 
 def null_field_report(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +169,7 @@ def metric_preview(spark: SparkSession, root: str) -> DataFrame:
 def likes_per_minute_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Script variant, exported as ``likes_per_minute_python.csv``."""
     df = likes.likes_per_minute_typed_scan(_lines(spark, root))
-    out = work_path(spark, "likes_per_minute_python")
+    out = output_path(spark, "likes_per_minute_python")
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/likes_per_minute_python.csv", order_by=[F.asc("ts_min")])
@@ -211,7 +212,7 @@ def fast_likers_elapsed(spark: SparkSession, root: str) -> DataFrame:
 def fast_liker_counts(spark: SparkSession, root: str) -> DataFrame:
     """Peak likes per fast liker, exported as ``fast-likers.csv`` (``user_id,likes``)."""
     df = bursts.fast_liker_counts(_staged_copies_ok(spark, root))
-    out = work_path(spark, "fast_liker_counts")
+    out = output_path(spark, "fast_liker_counts")
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/fast-likers.csv", order_by=[F.desc("likes"), F.asc("user_id")])
@@ -243,7 +244,7 @@ def top_ten_words(spark: SparkSession, root: str) -> DataFrame:
 def top_meaningful_words(spark: SparkSession, root: str) -> DataFrame:
     """Real-word top ten, exported as ``top-10-word.csv``."""
     df = words.top_meaningful_words(_lines(spark, root))
-    out = work_path(spark, "top_meaningful_words")
+    out = output_path(spark, "top_meaningful_words")
     df.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_csv_file(stored, f"{out}/top-10-word.csv", order_by=[F.desc("word_count"), F.asc("word")])
@@ -403,7 +404,7 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
 def commits_to_events(spark: SparkSession, root: str) -> DataFrame:
     """Events from decoded commits, exported as NDJSON (bytes masked) and returned."""
     events = commits.commits_to_events(_commits(spark, root))
-    out = work_path(spark, "commit_events")
+    out = output_path(spark, "commit_events")
     events.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_ndjson(commits.mask_binary(stored), f"{out}/ndjson")
@@ -443,37 +444,37 @@ def union_event_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return publish.refresh_metrics(_lines(spark, root), work_path(spark, "refresh_metrics"))
+    return publish.refresh_metrics(_lines(spark, root), output_path(spark, "refresh_metrics"))
 
 
 def publish_requested_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return publish.publish_requested_metrics(_lines(spark, root), work_path(spark, "requested_metrics"))
+    return publish.publish_requested_metrics(_lines(spark, root), output_path(spark, "requested_metrics"))
 
 
 def metric_key_checks(spark: SparkSession, root: str) -> DataFrame:
     """Key tests on the four metric tables of a refresh run."""
     lines = _lines(spark, root)
-    out = work_path(spark, "metric_key_checks")
+    out = output_path(spark, "metric_key_checks")
     staged = publish.stage_to_table(lines, out)
     return publish.metric_key_checks(publish.compute_metrics(staged))
 
 
 def incremental_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.incremental_daily_refresh(_lines(spark, root), work_path(spark, "daus_incremental"))
+    return incremental.incremental_daily_refresh(_lines(spark, root), output_path(spark, "daus_incremental"))
 
 
 def merge_user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.merge_user_activity_summary(_lines(spark, root), work_path(spark, "user_activity_summary"))
+    return incremental.merge_user_activity_summary(_lines(spark, root), output_path(spark, "user_activity_summary"))
 
 
 def persist_staged_events_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.persist_staged_events_by_date(_lines(spark, root), work_path(spark, "staged_by_date"))
+    return incremental.persist_staged_events_by_date(_lines(spark, root), output_path(spark, "staged_by_date"))
 
 
 def custom_sql_metric(spark: SparkSession, root: str) -> DataFrame:
     """An example user SQL metric (events and users per kind and action), published."""
     staged = staging.stage_events(_lines(spark, root))
-    out = work_path(spark, "events_by_kind")
+    out = output_path(spark, "events_by_kind")
     return sql_metrics.publish_sql_metric(
         staged, sql_metrics.EVENTS_BY_KIND_SQL, "events_by_kind", f"{out}/table", f"{out}/events-by-kind.csv"
     )

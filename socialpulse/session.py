@@ -55,6 +55,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/socialpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Setting that names the folder in which jobs publish their tables and files.
+OUTPUT_SETTING = "spark.socialpulse.output.dir"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` publishes: the same place on every run when ``OUTPUT_SETTING`` names a folder.
+
+    Without it each run gets a fresh folder below the checkpoint root.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_path(spark, name)
+
+
 # Share of the input bytes that the widest shuffle of a job carries: jobs parse
 # JSON lines and shuffle only a few narrow parsed columns.
 SHUFFLE_SHARE = 0.25

@@ -46,18 +46,22 @@ def parse_lines(lines: DataFrame, fields=RAW_EVENT_FIELDS) -> DataFrame:
     well-formed, real event time.  ``fields`` narrows the fields that are parsed; those
     left out come back null.
 
-    Each line is read as the only element of a JSON array, since a parser of single values
-    would overlook what follows the first.  The array goes through a generator, which
-    keeps the optimizer from repeating the parse in the filters above it.
+    Each line is read as the first element of a JSON array, since a parser of single values
+    would overlook what follows the first.  The second and last element holds a hash of the
+    line: should a bracket in the line end the array early, it is missing.  The array goes
+    through a generator, which keeps the optimizer from repeating the parse in the filters
+    above it.
     """
     unknown = set(fields) - set(RAW_EVENT_FIELDS)
     if unknown or "timestamp" not in fields:
         raise ValueError(f"fields must include timestamp and come from {RAW_EVENT_FIELDS}")
     fix_settings(lines.sparkSession)
     objects = f"array<struct<{', '.join(f'`{f}` {_record_type(f)}' for f in fields)}>>"
-    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), objects, _STRICT)
+    mark = F.xxhash64("line").cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit(',{"timestamp":"'), mark, F.lit('"}]')), objects, _STRICT)
     out = lines.select("file_name", "line_no", "landed_at", "line", F.inline(F.array(F.struct(parsed.alias("parsed")))))
-    out = out.withColumn("j", F.when(F.size("parsed") == 1, F.get("parsed", F.lit(0))))
+    whole = (F.size("parsed") == 2) & (F.get("parsed", F.lit(1))["timestamp"] == mark)
+    out = out.withColumn("j", F.when(whole, F.get("parsed", F.lit(0))))
 
     def field(name: str):
         return F.col(f"j.{name}") if name in fields else F.lit(None).cast(_record_type(name))

@@ -29,13 +29,11 @@ def read_typed_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_events(spark, path, TYPED_SCAN_SCHEMA)
 
 
-def collector_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of a collector's file, or of all files below a folder: ``file_name, line_no, landed_at, line``.
+def collector_columns(text: DataFrame) -> DataFrame:
+    """Lines read as text in the shape of the event log: ``file_name, line_no, landed_at, line``.
 
-    Lines end at a line feed, a carriage return or both.  ``landed_at`` is the file's time
-    of change; ``line_no`` is null, since files are read in parts.
+    ``landed_at`` is the file's time of change; ``line_no`` is null, since files are read in parts.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),
@@ -44,6 +42,15 @@ def collector_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def collector_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of a collector's file, or of all files below a folder, as ``collector_columns``.
+
+    Lines end at a line feed, a carriage return or both.  Files whose names begin with ``_`` or
+    ``.`` are taken for unfinished ones and skipped.
+    """
+    return collector_columns(spark.read.option("recursiveFileLookup", "true").text(path))
+
+
 def write_text_lines(lines: DataFrame, path: str) -> str:
     """Write a one-column string DataFrame as text files, one value per line."""
     lines.write.mode("overwrite").text(path)

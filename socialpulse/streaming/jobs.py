@@ -1,11 +1,10 @@
 """Streaming jobs over a landing folder of event-line files.
 
 The landing folder receives Parquet files shaped like the event-line table
-(``file_name, line_no, landed_at, line``), in landing order.  Streams stage lines
-with the same expressions as the batch jobs.  A file landed twice repeats its rows
-exactly (same ``landed_at``), so copies are dropped with
-``dropDuplicatesWithinWatermark`` on the line key, whose state expires once the
-landing-time watermark has passed.
+(``file_name, line_no, landed_at, line``).  Streams stage lines with the same expressions
+as the batch jobs.  Copies of a line (a file landed twice) repeat its rows exactly.  Jobs
+whose result covers every line look such copies up by file, however late they come; those
+with an allowance for late events drop them by ``dropDuplicatesWithinWatermark``.
 
 Event-time operators use a two-minute watermark; Spark drops a row only when its
 window has already been finalised, so the published results lie between the counts
@@ -23,37 +22,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from socialpulse.functions.text import space_tokens
 from socialpulse.operators import commits as commit_ops
-from socialpulse.operators.staging import staged_columns
-from socialpulse.operators.words import excluded_words
+from socialpulse.operators.ranking import top_k
+from socialpulse.operators.staging import stage_events, staged_columns
+from socialpulse.operators.words import keyword_token_counts
 from socialpulse.schemas import EVENT_LINES_SCHEMA, KEYWORD, REPO_COMMITS_SCHEMA, STAGED_COLUMNS
 from socialpulse.sources.event_log import LINE_KEY, parse_lines
 from socialpulse.sources.sinks import write_csv_file
+from socialpulse.streaming.landing import landing_stream, seen_lines
+from socialpulse.streaming.logs import BatchLog, SeenRows, read_if_written
 from socialpulse.streaming.tables import VersionedTable, upsert
 
 # Two minutes late still counts, and Spark drops what is as old as the watermark.
 WATERMARK = "2 minutes 1 millisecond"
-LANDING_DEDUP_DELAY = "10 minutes"
 
 
 def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-line files appearing in ``folder``, oldest first, with a declared schema."""
-    reader = spark.readStream.schema(EVENT_LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def distinct_landed_lines(landing: DataFrame) -> DataFrame:
-    """Drop repeated copies of a line (a file landed twice) using bounded state."""
-    timed = landing.withColumn("landed_time", F.col("landed_at").cast("timestamp"))
-    return timed.withWatermark("landed_time", LANDING_DEDUP_DELAY).dropDuplicatesWithinWatermark(LINE_KEY)
-
-
-def parsed_stream(landing: DataFrame) -> DataFrame:
-    """Distinct landed lines with parsed fields and rejection reason."""
-    return parse_lines(distinct_landed_lines(landing))
+    return landing_stream(spark, folder, EVENT_LINES_SCHEMA, max_files_per_trigger)
 
 
 def staged_stream(landing: DataFrame, text_mode: str = "json") -> DataFrame:
@@ -79,27 +65,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, processing_
     return query
 
 
-def stage_stream_to_tables(spark: SparkSession, landing_folder: str, out: str, max_files_per_trigger: int | None = None):
-    """Append staged rows to ``<out>/staged`` and rejected lines to ``<out>/quarantine``.
-
-    Each micro-batch writes both outputs into folders named by batch id, so a replayed
-    batch overwrites its own output instead of appending it twice.
-    """
-    parsed = parsed_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
-    exprs = staged_columns()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good = batch.where(F.col("reason").isNull()).select(*LINE_KEY, *[exprs[c].alias(c) for c in STAGED_COLUMNS[2:]])
-        good.write.mode("overwrite").parquet(f"{out}/staged/batch={batch_id}")
-        bad = batch.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "line", "reason")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        batch.unpersist()
-
-    _run(parsed.writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/staged").drop("batch"), spark.read.parquet(f"{out}/quarantine").drop("batch")
-
-
 def _windowed_counts(staged: DataFrame, keys: list, size: str = "1 minute") -> DataFrame:
     grouped = staged.groupBy(F.window("event_time", size).alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"))
     return grouped.select(F.col("w.start").cast("timestamp_ntz").alias("ts_minute"), *keys, "n")
@@ -211,24 +176,22 @@ def stream_top_words(
 ) -> DataFrame:
     """Running top ``k`` raw tokens of texts containing ``keyword``.
 
-    All-time word counts live in the streaming aggregation state; in complete mode
-    each micro-batch sees the whole count table and keeps only its top ``k`` (a
-    per-task top-k, no global sort), written as ranking version ``v<batch id>``.  Copies of
-    a line are told by landing time, so no line is dropped for the age of its event.
+    Each micro-batch adds its own token counts to a table of them; the ranking over all is
+    written as version ``v<batch id>``.  Every line counts once, however late it lands.
     """
-    landing = read_landing_stream(spark, landing_folder, max_files_per_trigger)
-    valid = parsed_stream(landing).where(F.col("reason").isNull())
-    staged = valid.select(staged_columns()["record_text"].alias("record_text"))
-    texts = staged.where(F.col("record_text").contains(keyword))
-    tokens = texts.select(F.explode(space_tokens(F.col("record_text"))).alias("word"))
-    counts = tokens.where(~F.col("word").isin(excluded_words(keyword))).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    seen = seen_lines(f"{out}/seen")
+    counts = BatchLog(f"{out}/counts", "word string, word_count long", lambda rows: rows.groupBy("word").agg(F.sum("word_count").alias("word_count")))
     ranking = VersionedTable(f"{out}/ranking")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        top = batch.orderBy(F.desc("word_count"), F.asc("word")).limit(k)
+        lines = seen.new(stage_events(batch, columns=("record_text",)), batch_id).persist()
+        counts.add(keyword_token_counts(lines, keyword), batch_id)
+        seen.note(lines, batch_id)
+        lines.unpersist()
+        top = top_k(counts.read(spark, batch_id + 1), k, F.desc("word_count"), F.asc("word"))
         ranking.apply(top, batch_id, lambda current, fresh: fresh)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
+    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return ranking.read_or_empty(spark, "word string, word_count bigint")
 
 
@@ -336,31 +299,32 @@ def stream_fast_likers(
     return result if result is not None else spark.createDataFrame([], "user_id string")
 
 
-def read_commit_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded commit files appearing in ``folder``, with the declared commit schema."""
-    reader = spark.readStream.schema(REPO_COMMITS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+#: Messages per entry of the index that tells repeated deliveries.
+SEQ_RANGE = 100_000
+COMMIT_EVENTS_SCHEMA = (
+    "seq long, op_index int, timestamp timestamp_ntz, action string, path string, cid string, repo string, "
+    "record_found boolean, record_text string, record_langs array<string>, record_uri string, record_thumb string"
+)
 
 
 def stream_commits_to_events(spark: SparkSession, commit_folder: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Turn a commit stream into events, each message once, appended as NDJSON.
 
-    Repeated deliveries of a message (same ``seq``) are dropped with state keyed on
-    ``seq`` under a receive-time watermark; events are appended to ``<out>/events``
+    Repeated deliveries of a message (same ``seq``) are told by an index of the sequence
+    numbers read so far, however late they come; events are appended to ``<out>/events``
     (Parquet, for reading back) and ``<out>/ndjson`` with bytes masked.
     """
-    stream = read_commit_stream(spark, commit_folder, max_files_per_trigger)
-    timed = stream.withColumn("received_time", F.col("received_at").cast("timestamp"))
-    messages = timed.withWatermark("received_time", "1 hour").dropDuplicatesWithinWatermark(["seq"]).drop("received_time")
+    seen = SeenRows(f"{out}/seen", {"seq": "long"}, F.expr(f"seq div {SEQ_RANGE}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = commit_ops.commits_to_events(batch)
+        messages = seen.new(batch, batch_id)
+        events = commit_ops.commits_to_events(messages)
         events.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
         commit_ops.mask_binary(events).write.mode("overwrite").option("ignoreNullFields", "false").json(
             f"{out}/ndjson/batch={batch_id}"
         )
+        seen.note(messages.select("seq").distinct(), batch_id)
 
-    _run(messages.writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/events").drop("batch")
+    stream = landing_stream(spark, commit_folder, REPO_COMMITS_SCHEMA, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return read_if_written(spark, f"{out}/events", COMMIT_EVENTS_SCHEMA)

@@ -57,3 +57,19 @@ def test_command_line_runs_a_job(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "lpm")
     assert cli.main(["likes_per_minute", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_publishes_to_the_same_place_and_keeps_files_current(spark, tmp_path):
+    from socialpulse import cli
+    from socialpulse.session import OUTPUT_SETTING
+
+    log = os.path.join(data_root(), "sf0.001")
+    try:
+        for _ in range(2):
+            assert cli.main(["refresh_metrics", log, "--publish-to", str(tmp_path / "published")]) == 0
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    assert {p.name for p in (tmp_path / "published/refresh_metrics/csv").iterdir()} == {"likes-per-minute.csv", "fast-likers.csv", "top-ten-word.csv", "daus.csv"}
+    (tmp_path / "landing").mkdir()
+    assert cli.main(["keep_metrics_current", str(tmp_path / "landing"), "--output", str(tmp_path / "metrics"), "--once"]) == 0
+    assert (tmp_path / "metrics/daus.csv").read_text() == "ts_date,daus\n"

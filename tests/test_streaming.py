@@ -6,6 +6,7 @@ import tempfile
 
 from socialpulse.operators import activity, bursts, likes, staging
 from socialpulse.streaming import jobs as streams
+from socialpulse.streaming.landing import stage_landed_files
 from tests.helpers import burst, event, lines_df
 
 
@@ -36,12 +37,12 @@ def test_streams_equal_batch_after_restart(spark):
     _land(spark, a, folder, "002")
     likes_out, staged_out, fast_out, daus_out = (os.path.join(folder, n) for n in ("likes", "staged", "fast", "daus"))
     streams.stream_likes_per_minute(spark, os.path.join(folder, "landing"), likes_out)
-    streams.stage_stream_to_tables(spark, os.path.join(folder, "landing"), staged_out)
+    stage_landed_files(spark, os.path.join(folder, "landing"), staged_out)
     streams.stream_fast_likers(spark, os.path.join(folder, "landing"), fast_out)
     streams.stream_daily_active_users(spark, os.path.join(folder, "landing"), daus_out)
     _land(spark, b, folder, "003")
     streamed = streams.stream_likes_per_minute(spark, os.path.join(folder, "landing"), likes_out)
-    staged_rows, quarantined = streams.stage_stream_to_tables(spark, os.path.join(folder, "landing"), staged_out)
+    staged_rows, quarantined, ledger = stage_landed_files(spark, os.path.join(folder, "landing"), staged_out)
     fast = streams.stream_fast_likers(spark, os.path.join(folder, "landing"), fast_out)
     daus = streams.stream_daily_active_users(spark, os.path.join(folder, "landing"), daus_out)
 
@@ -51,6 +52,7 @@ def test_streams_equal_batch_after_restart(spark):
     assert sorted(tuple(r) for r in streamed.collect()) == want_likes
     assert sorted(tuple(r) for r in staged_rows.collect()) == sorted(tuple(r) for r in batch_staged.collect())
     assert quarantined.count() == 1
+    assert sorted((r.file_name, r.lines, r.quarantined_lines) for r in ledger.collect()) == [("landing/a.ndjson", 55, 0), ("landing/b.ndjson", 4, 1)]
     assert sorted(tuple(r) for r in daus.collect()) == sorted(tuple(r) for r in activity.daily_active_users(batch_staged).collect())
     assert {r.user_id for r in fast.collect()} == {r.user_id for r in bursts.fast_likers(batch_staged).collect()} == {"bot"}
 

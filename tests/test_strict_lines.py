@@ -19,6 +19,8 @@ def staged(spark, *lines):
     "line",
     [
         GOOD.replace('"', "'"), GOOD + "}", f"{GOOD} {GOOD}", f"{GOOD},{GOOD}", f"[{GOOD}]", "null", "5", "", GOOD[:-1],
+        GOOD + "]", GOOD + "] junk", GOOD + "],[", GOOD + "] {}", GOOD + "]}", GOOD + "} {", GOOD + ",", "," + GOOD, "] " + GOOD, "{}", "[],[]",
+        f'{GOOD},{{"timestamp":"{TIME}"}}] junk',
         GOOD.replace('"a.b.c.post/1"', "NaN"), GOOD.replace(TIME, TIME + "\\n"),
     ],
 )
