@@ -28,16 +28,16 @@ class ScratchTables:
         self._current: dict[str, str] = {}
         atexit.register(self._remove_all)
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the table ``name`` and return it read back."""
+    def save(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
+        """Write ``df`` as the table ``name``, in folders by ``partitions`` if given, and return it read back."""
         self._saved += 1
         path = f"{self._folder}/{name}-{self._saved}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partitions).parquet(path)
         earlier = self._current.get(name)
         self._current[name] = path
         if earlier is not None:
             self._remove(earlier)
-        return self._spark.read.schema(df.schema).parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path).select(*(f"`{c}`" for c in df.columns))
 
     def drop(self, *names: str) -> None:
         """Remove tables that nothing reads any more."""
