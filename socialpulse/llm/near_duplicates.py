@@ -118,10 +118,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _sharing_rare_shingles(sets: DataFrame, tables: ScratchTables) -> DataFrame:
     """Pairs ``a, b`` of ``sets`` (``node, component, shingles, parity``) that may be similar but are in different components.
 
-    With all shingles in one order, rarest first, two similar sets share a shingle among
-    the first ``n - ceil(0.75 n) + 1`` of each.  Every shingle that only one of two sets
-    holds flips one parity bit, so sets whose bits differ in more places than similar sets
-    may differ in shingles are passed over.
+    With all shingles in one order, rarest first, two similar sets share a shingle among the
+    first ``n - ceil(0.75 n) + 1`` of the larger and the first ``n - ceil(6/7 n) + 1`` of the
+    smaller, since at least 6/7 of the smaller are shared.  That leaves out what pages of one
+    template have in common as long as they are less similar than that.  Every shingle that
+    only one of two sets holds flips one parity bit, so sets whose bits differ in more places
+    than similar sets may differ in shingles are passed over.
     """
     size = F.size("shingles").alias("n")
     each = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
@@ -129,15 +131,17 @@ def _sharing_rare_shingles(sets: DataFrame, tables: ScratchTables) -> DataFrame:
     ordered = each.join(counts, "shingle", "left").groupBy("node", "component", "n")
     ordered = ordered.agg(F.array_sort(F.collect_list(F.struct(F.coalesce("found", F.lit(1)).alias("found"), "shingle"))).alias("shingles"))
     first = F.expr(f"slice(shingles, 1, n - cast(ceil({SIMILARITY} * n / 100) as int) + 1)")
-    rare = ordered.select("node", "component", "n", F.explode(first).alias("s")).where("s.found > 1")
-    rare = rare.select("node", "component", "n", "s.shingle").join(sets.select("node", "parity"), "node")
+    rare = ordered.select("node", "component", "n", F.posexplode(first).alias("place", "s")).where("s.found > 1")
+    of_smaller = F.expr(f"place <= n - ceil({2 * SIMILARITY} * n / {100 + SIMILARITY})").alias("of_smaller")
+    rare = rare.select("node", "component", "n", of_smaller, "s.shingle").join(sets.select("node", "parity"), "node")
     rare = tables.save(rare, "rare")
-    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "parity"))) for x in "ab")
-    sizes = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    columns = ("node", "component", "n", "parity")
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for rows, x in ((rare.where("of_smaller"), "a"), (rare, "b")))
+    sizes = F.expr(f"(n_a < n_b OR n_a = n_b AND node_a < node_b) AND 100 * n_a >= {SIMILARITY} * n_b")
     flipped = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
     close = F.expr(f"({flipped}) * (100 + {SIMILARITY}) <= (100 - {SIMILARITY}) * (n_a + n_b)")
-    pairs = a.join(b, (a.shingle == b.shingle) & F.expr("node_a < node_b AND component_a <> component_b") & sizes & close)
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = a.join(b, (a.shingle == b.shingle) & F.expr("component_a <> component_b") & sizes & close)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
