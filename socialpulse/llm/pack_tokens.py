@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Cuts text into words, numbers, other signs and white space before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space after which a text is cut, since the split pattern overflows its stack on a million spaces in a row.
+_long_gap = re.compile(r"\s{50000}")
+
 PACKED_SCHEMA = """
     doc_ids array<long>, doc_offsets array<int>, cu_seqlens array<int>, n_tokens int,
     input_ids binary, position_ids binary
@@ -88,6 +92,13 @@ def load_encoder(folder: str, ranks_file: str = RANKS_FILE):
     return tiktoken.Encoding("packed", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encode, text: str) -> np.ndarray:
+    """The ids of a whole text; only white space longer than ``_long_gap`` is encoded in pieces."""
+    cuts = [0, *(gap.end() for gap in _long_gap.finditer(text)), len(text)]
+    pieces = [np.array(encode(text[start:end]), dtype="<u4") for start, end in zip(cuts, cuts[1:])]
+    return np.concatenate(pieces)
+
+
 def _pack(documents: list[tuple[int | None, np.ndarray]], length: int) -> pa.RecordBatch:
     pieces = [(key, at, ids[at : at + length]) for key, ids in documents for at in range(0, len(ids), length)]
     rows = []
@@ -133,7 +144,7 @@ def pack_tokens(
                 words = words.as_py()
                 if not words:
                     continue
-                ids = np.array(encode(words), dtype="<u4")
+                ids = token_ids(encode, words)
                 documents.append((name.as_py(), ids))
                 size += len(ids)
                 if size >= batch_tokens:
