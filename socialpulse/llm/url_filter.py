@@ -1,8 +1,9 @@
 """URL filtering: host and path rules, and boosted trees for the URLs that no rule fits.
 
 The trees read lexical features only: lengths, depth, shares of digits, entropy, counts
-of parameters, and how often URLs with the same host suffix were blocked.  They learn
-from labelled URLs.
+of parameters, and how often other URLs with the same host suffix, domain or first section
+of the path were blocked.  They learn from labelled URLs.  For that, a URL is described by
+what happened to URLs of other folds, since its own label would give itself away.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ MOST_LABELLED = 20_000
 
 FEATURES = [
     "url_length", "host_length", "path_length", "depth", "labels", "digits", "host_digits", "hyphens",
-    "entropy", "parameters", "query_length", "suffix_blocked", "suffix_seen", "domain_blocked", "domain_seen",
+    "entropy", "parameters", "query_length",
 ]
+#: What URLs have in common: the host's last label, its last two, and the first section of the path.
+LEVELS = ["suffix", "domain", "section"]
+FOLDS = 5
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -71,10 +75,23 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "query_length": query.cast("double"),
             "suffix": F.substring_index("host", ".", -1),
             "domain": F.substring_index("host", ".", -2),
+            "section": F.coalesce(F.get(F.split("path", "/"), 1), F.lit("")),
         }
     )
 
 
+def _counts(rows: DataFrame, *keys: str, label: str = "label", weight: str | None = None) -> DataFrame:
+    """How many URLs were blocked, and how many seen, by ``keys``."""
+    return rows.groupBy(*keys).agg(F.sum(label).alias("blocked"), (F.sum(weight) if weight else F.count(F.lit(1))).alias("seen"))
+
+
+def _describe(rows: DataFrame, counts: DataFrame, level: str, *fold: str) -> DataFrame:
+    """``rows`` with the share of URLs of their ``level`` that were blocked, a half where none was seen, and their number."""
+    blocked, seen = F.coalesce("blocked", F.lit(0)), F.coalesce("seen", F.lit(0))
+    joined = rows.join(F.broadcast(counts), [level, *fold], "left")
+    return joined.withColumns({f"{level}_blocked": (blocked + 1) / (seen + 2), f"{level}_seen": F.log1p(seen)}).drop("blocked", "seen")
+
+
 class UrlFilter:
     """Fitted on ``labelled`` URLs: ``url, label`` with 1 for those to block."""
 
@@ -82,27 +99,23 @@ class UrlFilter:
         tables = ScratchTables(labelled.sparkSession, "url-filter")
         host, path = split_url(F.col("url"))
         sample = sample_about(labelled.where("label IS NOT NULL"), "url", most)
-        rows = tables.save(lexical_features(sample.select("url", "label", host.alias("host"), path.alias("path"))), "labelled")
+        rows = lexical_features(sample.select("url", "label", host.alias("host"), path.alias("path")))
+        rows = tables.save(rows.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS))), "labelled")
         # At most one row per sampled URL, so these can be broadcast.
-        self._statistics = {
-            level: tables.save(
-                rows.groupBy(level).agg(
-                    ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias(f"{level}_blocked"),
-                    F.log1p(F.count(F.lit(1))).alias(f"{level}_seen"),
-                ),
-                level,
-            )
-            for level in ("suffix", "domain")
-        }
-        self._trees = BoostedTrees(self._with_statistics(rows), FEATURES)
-
-    def _with_statistics(self, rows: DataFrame) -> DataFrame:
-        joined = reduce(lambda df, level: df.join(F.broadcast(self._statistics[level]), level, "left"), self._statistics, rows)
-        return joined.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0, "domain_blocked": 0.5, "domain_seen": 0.0})
+        counts = {level: tables.save(_counts(rows, level, "fold"), level) for level in LEVELS}
+        self._totals = {level: _counts(by_fold, level, label="blocked", weight="seen") for level, by_fold in counts.items()}
+        described = rows
+        for level, by_fold in counts.items():
+            others = by_fold.join(F.broadcast(self._totals[level].toDF(level, "all_blocked", "all_seen")), level)
+            others = others.select(level, "fold", (F.col("all_blocked") - F.col("blocked")).alias("blocked"), (F.col("all_seen") - F.col("seen")).alias("seen"))
+            described = _describe(described, others, level, "fold")
+        features = [*FEATURES, *(f"{level}_{figure}" for level in LEVELS for figure in ("blocked", "seen"))]
+        self._trees = BoostedTrees(tables.save(described, "described"), features)
 
     def score(self, urls: DataFrame, name: str = "block_score") -> DataFrame:
         """``urls`` (``url, host, path`` and more) with the probability that a URL should be blocked."""
-        scored = self._trees.score(self._with_statistics(lexical_features(urls)), name)
+        described = reduce(lambda rows, level: _describe(rows, self._totals[level], level), LEVELS, lexical_features(urls))
+        scored = self._trees.score(described, name)
         return scored.select(*urls.columns, name)
 
 
