@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,10 +31,31 @@ SIBLINGS = {
 _name_parts = re.compile(r"[a-z]+")
 
 
+class Place:
+    """An element on a page: its tag and names, and the element around it.
+
+    Elements share what is around them, so deep nesting takes no more room than the page.
+    ``vector`` is for readers that work something out once for each element.
+    """
+
+    __slots__ = ("outer", "names", "vector")
+
+    def __init__(self, outer: Place | None, names: tuple[str, ...]):
+        self.outer, self.names, self.vector = outer, names, None
+
+    def __iter__(self) -> Iterator[str]:
+        """All names from the outside in."""
+        chain, place = [], self
+        while place is not None:
+            chain.append(place.names)
+            place = place.outer
+        return (name for names in reversed(chain) for name in names)
+
+
 class Block(NamedTuple):
-    """A run of text between block elements: its surroundings from the outside in, and how much of it is links."""
+    """A run of text between block elements: where it stands, and how much of it is links."""
 
-    path: tuple[str, ...]
+    path: Place
     text: str
     linked: float
 
@@ -41,7 +64,8 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self._open: list[tuple[str, Place]] = []
+        self._tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
         self._hidden = 0
@@ -49,17 +73,29 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            path = tuple(token for tag, tokens in self._open if tag not in INLINE for token in tokens)
-            self.found.append(Block(path, text, min(1.0, self._linked / len(text))))
+            self.found.append(Block(self._place() or Place(None, ("",)), text, min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
+    def _place(self) -> Place | None:
+        return self._open[-1][1] if self._open else None
+
+    def _push(self, tag: str, *names: str) -> None:
+        outer = self._place()
+        self._open.append((tag, outer if tag in INLINE and outer else Place(outer, (tag, *names))))
+        self._tags[tag] += 1
+        self._hidden += tag in HIDDEN
+
     def _close_from(self, place: int) -> None:
         if any(tag not in INLINE and tag not in HIDDEN for tag, _ in self._open[place:]):
             self._end_block()
-        self._hidden -= sum(tag in HIDDEN for tag, _ in self._open[place:])
+        for tag, _ in self._open[place:]:
+            self._hidden -= tag in HIDDEN
+            self._tags[tag] -= 1
         del self._open[place:]
 
     def _close_last(self, tags, limits=frozenset()) -> None:
+        if not any(self._tags[tag] for tag in tags):
+            return None
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] in tags:
                 return self._close_from(place)
@@ -71,8 +107,8 @@ class _Blocks(HTMLParser):
         if not self._open or self._open[-1][0] in ("html", "head"):
             self._close_last({"head"})
             if not self._open:
-                self._open.append(("html", ("html",)))
-            self._open.append(("body", ("body",)))
+                self._push("html")
+            self._push("body")
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
@@ -89,8 +125,7 @@ class _Blocks(HTMLParser):
                 self._close_last(*SIBLINGS[tag])
         if tag not in VOID:
             named = [part for name, value in attrs if name in ("class", "id", "role") for part in _name_parts.findall((value or "").lower())]
-            self._open.append((tag, (tag, *(f".{part}" for part in named))))
-            self._hidden += tag in HIDDEN
+            self._push(tag, *(f".{part}" for part in named))
 
     def handle_endtag(self, tag):
         self._close_last({tag})
@@ -100,7 +135,7 @@ class _Blocks(HTMLParser):
             self._begin_body()
         if not self._hidden:
             self._parts.append(data)
-            if any(tag == "a" for tag, _ in self._open):
+            if self._tags["a"]:
                 self._linked += len(data)
 
     def unknown_decl(self, data):

@@ -89,12 +89,11 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], key: str
             words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(level=LEVEL)
             packers.append(zstandard.ZstdCompressor(dict_data=words, level=LEVEL, write_content_size=False, write_dict_id=False))
-        letter = re.compile(r"[^\W\d_]")
         for batch in batches:
             best, scores, certain = [], [], []
             for value in batch.column(1):
                 value = value.as_py()
-                if not value or not packers or not letter.search(value):
+                if not value or not packers or not any(map(str.isalpha, value)):
                     best.append(UNKNOWN), scores.append(0.0), certain.append(False)
                     continue
                 raw = letters_only(value)

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.llm.common import sample_about
-from socialpulse.llm.html_blocks import Block, html_blocks
+from socialpulse.llm.html_blocks import Block, Place, html_blocks
 
 #: Pages whose texts go into training pages, and how many of those are made.
 SAMPLE_PAGES = 300
-TRAINING_PAGES = 900
+TRAINING_PAGES = 1800
 #: Block texts collected from the sampled pages, and the characters kept of each.
 SAMPLE_TEXTS, TEXT_CHARACTERS = 10_000, 2000
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 192, 48, 16
@@ -68,11 +68,30 @@ _words = re.compile(r"\w+")
 
 
 @lru_cache(maxsize=10_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    x = np.zeros(PATH_BUCKETS, dtype=np.float32)
-    for i, name in enumerate(path):
-        x[crc32(name.encode()) % PATH_BUCKETS] = 1
-        x[crc32(f"{path[i - 1] if i else ''}>{name}".encode()) % PATH_BUCKETS] += 0.3
+def _place(*names: str) -> Place:
+    return Place(None, names)
+
+
+@lru_cache(maxsize=100_000)
+def _name_buckets(outer: str, name: str) -> tuple[int, int]:
+    return crc32(name.encode()) % PATH_BUCKETS, crc32(f"{outer}>{name}".encode()) % PATH_BUCKETS
+
+
+def _path_vector(place: Place) -> np.ndarray:
+    """Each name, and each with its parent; worked out from the element around it."""
+    fresh, outer = [], place
+    while outer is not None and outer.vector is None:
+        fresh.append(outer)
+        outer = outer.outer
+    x, last = (np.zeros(PATH_BUCKETS, dtype=np.float32), "") if outer is None else (outer.vector, outer.names[-1])
+    for element in reversed(fresh):
+        x = x.copy()
+        for name in element.names:
+            own, with_outer = _name_buckets(last, name)
+            x[own] = 1
+            x[with_outer] += 0.3
+            last = name
+        element.vector = x
     return x
 
 
@@ -104,7 +123,7 @@ def _around(rng: random.Random, place: str, outer: tuple[str, ...], texts: list[
             text = " ".join(text.split()[: rng.randint(1, 4)])
         elif kind == "long":
             text = rng.choice(NOTICES)
-        blocks.append(Block((*outer, *path.split(), *inner), text, float(kind == "link")))
+        blocks.append(Block(_place(*outer, *path.split(), *inner), text, float(kind == "link")))
     return blocks
 
 
@@ -122,12 +141,12 @@ def training_page(rng: random.Random, texts: list[str]) -> tuple[list[Block], li
         add(_around(rng, "top", base, texts), 0)
     if rng.random() < 0.8:
         heading = " ".join(rng.choice(texts).split()[: rng.randint(2, 14)])
-        add([Block((*own, *rng.choice(("h1", "h1", "header h1", "h2")).split()), heading, 0.0)], 1)
+        add([Block(_place(*own, *rng.choice(("h1", "h1", "header h1", "h2")).split()), heading, 0.0)], 1)
     for _ in range(rng.choice((1, 2, 4, 8, 14))):
         text = rng.choice(texts)
         if rng.random() < 0.25:
             text = " ".join(text.split()[: rng.randint(1, 5)])
-        add([Block((*own, *rng.choice(ARTICLE_BLOCKS).split()), text, float(rng.random() < 0.05))], 1)
+        add([Block(_place(*own, *rng.choice(ARTICLE_BLOCKS).split()), text, float(rng.random() < 0.05))], 1)
         if rng.random() < 0.08:
             add(_around(rng, "inside", own, texts), 0)
     for _ in range(rng.randint(0, 4)):
@@ -136,7 +155,7 @@ def training_page(rng: random.Random, texts: list[str]) -> tuple[list[Block], li
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class BlockLabeller:
@@ -150,19 +169,24 @@ class BlockLabeller:
             self.weights[f"{way}_in"] = rng.normal(0, 0.1, (size, 4 * h)).astype(np.float32)
             self.weights[f"{way}_state"] = rng.normal(0, 0.2, (h, 4 * h)).astype(np.float32)
 
-    def _read(self, way: str, x: np.ndarray, mask: np.ndarray):
-        """States of one direction over ``x`` (page, place, feature); padding keeps the state as it is."""
+    def _read(self, way: str, x: np.ndarray, mask: np.ndarray, learning: bool = False):
+        """States of one direction over ``x`` (page, place, feature); padding keeps the state as it is.
+
+        For learning, what each step worked out is returned too.
+        """
         pages, length, _ = x.shape
         h = c = np.zeros((pages, HIDDEN), dtype=np.float32)
         given, recurrent = x @ self.weights[f"{way}_in"], self.weights[f"{way}_state"]
         states, steps = np.zeros((pages, length, HIDDEN), dtype=np.float32), []
         for t in range(length) if way == "forward" else range(length - 1, -1, -1):
             z = given[:, t] + h @ recurrent
-            i, f, o = np.split(_sigmoid(z[:, : 3 * HIDDEN]), 3, axis=1)
+            gates = _sigmoid(z[:, : 3 * HIDDEN])
+            i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN :]
             g, m = np.tanh(z[:, 3 * HIDDEN :]), mask[:, t, None]
             new_c = f * c + i * g
             squashed = np.tanh(new_c)
-            steps.append((t, h, c, i, f, o, g, squashed, m))
+            if learning:
+                steps.append((t, h, c, i, f, o, g, squashed, m))
             h, c = m * o * squashed + (1 - m) * h, m * new_c + (1 - m) * c
             states[:, t] = h
         return states, steps
@@ -200,7 +224,7 @@ class BlockLabeller:
                 y = np.zeros(mask.shape, dtype=np.float32)
                 for row, (_, labels) in enumerate(chosen):
                     y[row, : len(labels)] = labels
-                (ahead, a), (back, b) = self._read("forward", x, mask), self._read("backward", x, mask)
+                (ahead, a), (back, b) = self._read("forward", x, mask, True), self._read("backward", x, mask, True)
                 both = np.concatenate([ahead, back], axis=2)
                 p = _sigmoid(both @ self.weights["out"][:-1] + self.weights["out"][-1])
                 error = (p - y) * mask / mask.sum()

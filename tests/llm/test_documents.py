@@ -1,6 +1,8 @@
 """Near-duplicates, mixing, packing and page texts, on small tables made here."""
 
+import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -139,7 +141,6 @@ def test_packed_documents_come_back_whole(spark):
         for key, offset, start, end in zip(r.doc_ids, r.doc_offsets, r.cu_seqlens, r.cu_seqlens[1:]):
             assert positions[start:end].tolist() == list(range(end - start))
             parts.setdefault(key, []).append((offset, ids[start:end].tolist()))
-    import os
 
     decode = pack_tokens.load_encoder(os.environ["TOKENIZER_DIR"]).decode
     got = {k: decode([i for _, ids in sorted(p) for i in ids]) for k, p in parts.items()}
@@ -161,7 +162,7 @@ def test_blocks_of_broken_markup():
 def test_blocks_of_pages_without_head_and_body_tags():
     for start in ("<html><head><title>T</title><meta name=a>", "<title>T</title><style>i</style>", "<head><noscript><img src=a></noscript><link rel=b>"):
         for text in ("<article><p>Tea</article>", "<article>Tea</article>"):
-            assert [(b.path[:3], b.text) for b in html_blocks(f"<!DOCTYPE html>\n{start}\n{text}")] == [(("html", "body", "article"), "Tea")]
+            assert [(tuple(b.path)[:3], b.text) for b in html_blocks(f"<!DOCTYPE html>\n{start}\n{text}")] == [(("html", "body", "article"), "Tea")]
         assert [b.text for b in html_blocks(f"{start} Tea <b>and</b> rivers<p>More")] == ["Tea and rivers", "More"]
 
 
@@ -199,3 +200,20 @@ def test_labeller_on_made_up_pages_not_trained_on():
     pages = [main_text.training_page(rng, texts) for _ in range(100)]
     right = [g == bool(w) for found, (_, labels) in zip(labeller.label([p[0] for p in pages]), pages) for g, w in zip(found, labels)]
     assert np.mean(right) > 0.97
+
+
+def test_long_white_space_is_packed_whole():
+    encoder = pack_tokens.load_encoder(os.environ["TOKENIZER_DIR"])
+    for text in ("tea" + " " * 2_000_000 + "river", "\n" * 2_000_000, "tea  and \n\n rivers"):
+        ids = pack_tokens.token_ids(encoder.encode_ordinary, text)
+        assert encoder.decode(ids.tolist()) == text
+    assert ids.tolist() == encoder.encode_ordinary(text)
+
+
+def test_deeply_nested_and_very_long_pages():
+    start = time.process_time()
+    labeller = main_text.BlockLabeller()
+    for page, count in (("<div>word " * 12_000, 12_000), ("<div class='a b'>" * 12_000 + "tea", 1), ("<a>x" * 12_000, 1)):
+        blocks = html_blocks(page)
+        assert len(blocks) == count and len(labeller.label([blocks])[0]) == count
+    assert time.process_time() - start < 20

@@ -161,3 +161,38 @@ def test_url_trees_learn_from_labels(spark, rng):
     host, path = url_filter.split_url(F.col("url"))
     new = spark.createDataFrame([(i, url(i % 2)) for i in range(60)], "i long, url string").withColumns({"host": host, "path": path})
     assert all((r.block_score > 0.5) == (r.i % 2 == 1) for r in url_filter.UrlFilter(labelled).score(new).collect())
+
+
+def test_exact_duplicates_in_many_shares(spark):
+    rows = [(i, f"text {i % 40}") for i in range(100)] + [(200, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(exact_duplicates.exact_duplicates(docs, rows=n).collect()) for n in (1000, 30))
+    assert one == many and len(many) == 101
+
+
+def test_numbers_and_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ② ²"), (2, "tea"), (3, "12 _"), (4, None)], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, {"en": b"tea and rivers"}).collect()}
+    assert got == {1: "und", 2: "en", 3: "und", 4: "und"}
+
+
+def test_url_filter_learns_in_spite_of_wrong_labels(spark):
+    """Hosts and labels are made up; hosts with a long name full of digits are to be blocked."""
+    rng = random.Random(9)
+
+    def url(bad):
+        host = "".join(rng.choice("0123456789abcdef" if bad else "aeioulmnrst") for _ in range(rng.randint(12, 20) if bad else rng.randint(5, 11)))
+        return f"http://{host}.example/{rng.choice(('a', 'b'))}/{rng.randrange(99)}"
+
+    rows = [(url(i % 2), float(i % 2 if rng.random() > 0.1 else 1 - i % 2)) for i in range(1500)]
+    new = [(i, url(i % 2)) for i in range(400)]
+    host, path = url_filter.split_url(F.col("url"))
+    urls = spark.createDataFrame(new, "i int, url string").withColumn("host", host).withColumn("path", path)
+    scored = url_filter.UrlFilter(spark.createDataFrame(rows, "url string, label double")).score(urls).collect()
+    assert sum((r.block_score > 0.5) == (r.i % 2 == 1) for r in scored) >= 0.85 * len(scored)
+
+
+def test_url_filter_reads_the_first_section_of_the_path(spark):
+    pages = [(i, f"http://h{i}.com/{('fr', 'de')[i % 2]}/{i}") for i in range(400)] + [(i, f"http://h{i}.net/{('fr', 'de')[i % 2]}/{i}") for i in range(400, 500)]
+    judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string"), {"com/fr/": "allow", "com/de/": "block"}).collect()
+    assert all(r.verdict == ("allow", "block")[r.page_id % 2] for r in judged)
