@@ -39,6 +39,37 @@ def daily_active_users(staged: DataFrame, kinds=ACTIVITY_KINDS) -> DataFrame:
     )
 
 
+def daily_metric_revisions(rows: DataFrame, kinds=ACTIVITY_KINDS) -> DataFrame:
+    """``ts_date, landed_date, new_rows, likes, daus, is_final``: each date's figures as files landed.
+
+    ``rows`` are staged rows with their line's ``landed_at``.  ``likes`` and ``daus`` are what
+    could be published at the end of ``landed_date``; ``new_rows`` is what that day added.
+    A user counts from the first day on which activity of theirs landed, so users are
+    reduced once and the running totals add up one row per pair of dates.
+    """
+    rows = rows.withColumn("ts_date", F.to_date("timestamp")).withColumn("landed_date", F.to_date("landed_at"))
+    active = F.when(F.col("event_name").isin(list(kinds)), F.col("user_id"))
+    per_user = rows.groupBy("ts_date", "landed_date", active.alias("active_user")).agg(
+        F.count(F.lit(1)).alias("new_rows"), F.count(F.when(F.col("event_name") == "like", F.lit(1))).alias("new_likes")
+    )
+    first = F.min("landed_date").over(Window.partitionBy("ts_date", "active_user"))
+    is_new = F.col("active_user").isNotNull() & (F.col("landed_date") == F.col("first_landed"))
+    known = per_user.where("active_user IS NOT NULL").withColumn("first_landed", first)
+    nobody = per_user.where("active_user IS NULL").withColumn("first_landed", F.col("landed_date"))
+    per_day = known.unionByName(nobody).groupBy("ts_date", "landed_date").agg(
+        F.sum("new_rows").alias("new_rows"), F.sum("new_likes").alias("new_likes"), F.count(F.when(is_new, F.lit(1))).alias("new_users")
+    )
+    by_landing = Window.partitionBy("ts_date").orderBy("landed_date")
+    return per_day.select(
+        "ts_date",
+        "landed_date",
+        "new_rows",
+        F.sum("new_likes").over(by_landing).alias("likes"),
+        F.sum("new_users").over(by_landing).alias("daus"),
+        F.lead("landed_date").over(by_landing).isNull().alias("is_final"),
+    )
+
+
 def approx_daily_active_users(staged: DataFrame, kinds=ACTIVITY_KINDS, rsd: float = 0.01) -> DataFrame:
     """``ts_date, daus_estimate`` from a HyperLogLog++ sketch per date.
 
@@ -283,6 +314,19 @@ FROM staged WHERE event_name IN ('follow', 'like', 'post', 'repost')
 GROUP BY 1 ORDER BY 1
 """
 
+DAILY_METRIC_REVISIONS_SQL = STAGED_EVENTS_CTE + """
+, landed AS (
+    SELECT CAST("timestamp" AS DATE) AS ts_date, CAST(landed_at AS DATE) AS landed_date, event_name, repo AS user_id FROM valid_lines
+),
+pairs AS (SELECT ts_date, landed_date, count(*) AS new_rows FROM landed GROUP BY ALL)
+SELECT p.ts_date, p.landed_date, any_value(p.new_rows) AS new_rows,
+       count(*) FILTER (l.event_name = 'like') AS likes,
+       count(DISTINCT l.user_id) FILTER (l.event_name IN ('follow', 'like', 'post', 'repost')) AS daus,
+       p.landed_date = (SELECT max(landed_date) FROM pairs q WHERE q.ts_date = p.ts_date) AS is_final
+FROM pairs p JOIN landed l ON l.ts_date = p.ts_date AND l.landed_date <= p.landed_date
+GROUP BY p.ts_date, p.landed_date
+"""
+
 DAU_BY_EVENT_KIND_SQL = _ACTIVITY_CTE + """
 SELECT ts_date, event_name, count(DISTINCT user_id) AS users FROM activity GROUP BY 1, 2
 """

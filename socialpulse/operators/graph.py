@@ -1,4 +1,4 @@
-"""Follow and block graphs: follower counts, mutual pairs, components and PageRank.
+"""Follow and block graphs: followers, mutual pairs, suggestions, reach of posts, components and PageRank.
 
 Edges come from distinct valid follow lines (``action`` create) from ``repo`` to the
 string ``record.subject``, self-follows excluded; repeated edges are one edge.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.records import string_field
 from socialpulse.operators.components import smallest_reachable
-from socialpulse.operators.ranking import top_k
+from socialpulse.operators.ranking import top_k, top_k_per_group
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.sources.event_log import valid_lines
 from socialpulse.sources.scratch import ScratchTables
@@ -60,6 +60,49 @@ def most_blocked_accounts(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, F.desc("blockers"), F.asc("user_id"))
 
 
+def follow_suggestions(edges: DataFrame, blocks: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, suggested_id, common_follows``: up to ``k`` accounts that each account could follow next.
+
+    A candidate is followed by accounts that the user follows, and ranks by how many do (ties
+    by id).  Accounts already followed, and pairs with a block either way, are left out.
+    Every path over two follows counts.  The edges are written first, so that adaptive
+    execution can split the join where one account has very many followers.
+    """
+    edges = ScratchTables(edges.sparkSession, "suggestions").save(edges.select("src", "dst"), "edges")
+    onward = edges.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    paths = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("via")).join(onward, "via")
+    common = paths.where("user_id <> suggested_id").groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("common_follows"))
+    unwanted = edges.unionByName(blocks.select("src", "dst")).unionByName(blocks.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    unwanted = unwanted.select(F.col("src").alias("user_id"), F.col("dst").alias("suggested_id"))
+    candidates = common.join(unwanted, ["user_id", "suggested_id"], "left_anti")
+    ranked = top_k_per_group(candidates, ["user_id"], k, F.desc("common_follows"), F.asc("suggested_id"))
+    return ranked.select("user_id", "rank", "suggested_id", "common_follows")
+
+
+def post_reach(posts: DataFrame, reposts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``author, path, reposters, follower_reach, reach`` of each post in ``posts`` (``author, path``).
+
+    ``reposts`` (``repo, uri``) names who shared which address and ``edges`` who follows
+    whom.  ``reach`` counts the distinct accounts, other than the author, that follow the
+    author or a reposter.  A post that nobody shared reaches just its author's followers, so
+    followers are listed one by one only for shared posts.
+    """
+    tables = ScratchTables(posts.sparkSession, "post-reach")
+    edges = tables.save(edges.select(F.col("dst").alias("sharer"), F.col("src").alias("follower")), "edges")
+    posts = posts.select("author", "path", F.concat(F.lit("at://"), "author", F.lit("/"), "path").alias("uri")).distinct()
+    shared = posts.join(reposts.select("uri", F.col("repo").alias("sharer")).distinct(), "uri").where("sharer <> author")
+    shared = tables.save(shared.select("author", "path", "sharer"), "shared")
+    reposters = shared.groupBy("author", "path").agg(F.count(F.lit(1)).alias("reposters"))
+    # The author's own followers are counted below; here only those that reposters add.
+    added = shared.join(edges, "sharer").where("follower <> author").select("author", "path", "follower").distinct()
+    own = edges.select(F.col("sharer").alias("author"), "follower")
+    added = added.join(own, ["author", "follower"], "left_anti").groupBy("author", "path").agg(F.count(F.lit(1)).alias("added"))
+    followers = edges.groupBy(F.col("sharer").alias("author")).agg(F.count(F.lit(1)).alias("follower_reach"))
+    found = posts.join(followers, "author", "left").join(reposters.join(added, ["author", "path"], "left"), ["author", "path"], "left")
+    found = found.fillna(0, ["reposters", "follower_reach", "added"])
+    return found.select("author", "path", "reposters", "follower_reach", (F.col("follower_reach") + F.col("added")).alias("reach"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest id of each node's undirected component."""
     found = smallest_reachable(edges, "src", "dst")
@@ -137,3 +180,43 @@ FROM valid_lines
 WHERE event_name = 'block' AND repo IS NOT NULL AND json_type(record, '$.subject') = 'VARCHAR'
 GROUP BY 1 ORDER BY blockers DESC, user_id LIMIT 10
 """
+
+FOLLOW_SUGGESTIONS_SQL = _FOLLOW_EDGES_CTE + """
+, blocks AS (
+    SELECT DISTINCT repo AS src, json_extract_string(record, '$.subject') AS dst FROM valid_lines
+    WHERE event_name = 'block' AND repo IS NOT NULL AND json_type(record, '$.subject') = 'VARCHAR'
+),
+candidates AS (
+    SELECT a.src AS user_id, c.dst AS suggested_id, count(*) AS common_follows
+    FROM edges a JOIN edges c ON c.src = a.dst AND c.dst <> a.src
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY common_follows DESC, suggested_id) AS rank,
+           suggested_id, common_follows
+    FROM candidates
+    WHERE (user_id, suggested_id) NOT IN (SELECT (src, dst) FROM edges)
+      AND (user_id, suggested_id) NOT IN (SELECT (src, dst) FROM blocks)
+      AND (suggested_id, user_id) NOT IN (SELECT (src, dst) FROM blocks)
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+POST_REACH_SQL = _FOLLOW_EDGES_CTE + """
+, written AS (SELECT DISTINCT repo AS author, path FROM valid_lines WHERE event_name = 'post' AND repo IS NOT NULL AND path IS NOT NULL),
+reposted AS (
+    SELECT DISTINCT w.author, w.path, l.repo AS reposter
+    FROM written w JOIN valid_lines l ON json_extract_string(l.record, '$.subject.uri') = 'at://' || w.author || '/' || w.path
+    WHERE l.event_name = 'repost' AND l.repo <> w.author AND json_type(l.record, '$.subject.uri') = 'VARCHAR'
+),
+sharers AS (SELECT * FROM reposted UNION ALL SELECT author, path, author FROM written),
+reached AS (
+    SELECT s.author, s.path, count(DISTINCT e.src) FILTER (e.src <> s.author) AS reach
+    FROM sharers s JOIN edges e ON e.dst = s.reposter GROUP BY ALL
+)
+SELECT w.author, w.path,
+       (SELECT count(*) FROM reposted r WHERE r.author = w.author AND r.path = w.path) AS reposters,
+       (SELECT count(*) FROM edges e WHERE e.dst = w.author) AS follower_reach,
+       coalesce(r.reach, 0) AS reach
+FROM written w LEFT JOIN reached r ON r.author = w.author AND r.path = w.path
+"""

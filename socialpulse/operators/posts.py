@@ -44,6 +44,19 @@ def post_addresses(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     return rows.where((F.col("event_name") == "post") & F.col("uri").isNotNull())
 
 
+def written_posts(lines: DataFrame) -> DataFrame:
+    """``author, path`` of valid post lines that name both; copies and replays kept."""
+    rows = valid_lines(lines, "event_name", F.col("repo").alias("author"), "path", fields=("timestamp", "path", "repo"), deduplicate=False)
+    return rows.where("event_name = 'post' AND author IS NOT NULL AND path IS NOT NULL").select("author", "path")
+
+
+def repost_targets(lines: DataFrame) -> DataFrame:
+    """``repo, uri`` of valid repost lines with a user and a string subject address; copies and replays kept."""
+    uri = string_field(F.col("record"), "$.subject.uri")
+    rows = valid_lines(lines, "event_name", "repo", uri.alias("uri"), deduplicate=False)
+    return rows.where("event_name = 'repost' AND repo IS NOT NULL AND uri IS NOT NULL").select("repo", "uri")
+
+
 def top_liked_posts(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most-liked addresses: ``post_uri, likes, in_log`` (ties by address)."""
     counts = like_targets(lines).groupBy(F.col("uri").alias("post_uri")).agg(F.count(F.lit(1)).alias("likes"))

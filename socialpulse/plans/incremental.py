@@ -128,26 +128,27 @@ def merge_user_activity_summary(lines: DataFrame, table_dir: str, cutoff: str =
     return _merge_summary_version(spark, lines.where(F.col("landed_at") >= cut), [first], _version(table_dir, 2))
 
 
+def overwrite_dates(rows: DataFrame, table_dir: str) -> None:
+    """Write ``rows`` to the table in ``table_dir``, replacing just the dates (``event_date``) that they hold.
+
+    Rows are range-partitioned by date (then line key) before the write: each task writes
+    one or two dates, a busy date is split over several tasks by the range sampler, and the
+    file count stays near the task count instead of tasks times dates.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(partitions, "event_date", "file_name", "line_no")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_dir)
+
+
 def persist_staged_events_by_date(lines: DataFrame, table_dir: str) -> DataFrame:
     """Write staged events partitioned by ``event_date``, overwriting touched dates only.
 
-    Uses dynamic partition overwrite, so a rerun replaces the partitions it writes and
-    never appends duplicates.  Rows are range-partitioned by date (then line key)
-    before the write: each task writes one or two dates, a busy date is split over
-    several tasks by the range sampler, and the file count stays near the task count
-    instead of tasks times dates.  Returns ``event_date, rows, likes`` read back.
+    A rerun replaces the partitions it writes and never appends duplicates.  Returns
+    ``event_date, rows, likes`` read back.
     """
-    spark = lines.sparkSession
-    staged = staging.stage_events(lines).withColumn("event_date", F.to_date("timestamp"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = staged.repartitionByRange(partitions, "event_date", "file_name", "line_no")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("event_date").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.parquet(table_dir)
+    overwrite_dates(staging.stage_events(lines).withColumn("event_date", F.to_date("timestamp")), table_dir)
+    stored = lines.sparkSession.read.parquet(table_dir)
     return stored.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("event_name") == "like", F.lit(1))).alias("likes")
     )

@@ -17,6 +17,7 @@ from socialpulse.operators import (
     approx,
     bursts,
     commits,
+    communities,
     graph,
     likes,
     posts,
@@ -28,7 +29,7 @@ from socialpulse.operators import (
     unions,
     words,
 )
-from socialpulse.plans import incremental, publish, sql_metrics
+from socialpulse.plans import erasure, incremental, publish, sql_metrics
 from socialpulse.session import input_bytes, output_path, size_shuffles, fix_settings
 from socialpulse.sources import tables
 from socialpulse.sources.event_log import valid_lines
@@ -280,6 +281,13 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return _publish(df, "daus", "daus.csv", [F.asc("ts_date")])
 
 
+def daily_metric_revisions(spark: SparkSession, root: str) -> DataFrame:
+    rows = valid_lines(
+        _lines(spark, root), "landed_at", "timestamp", "event_name", F.col("repo").alias("user_id"), fields=("timestamp", "path", "repo")
+    )
+    return activity.daily_metric_revisions(rows)
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_daily_active_users(_staged_copies_ok(spark, root))
 
@@ -385,6 +393,10 @@ def follow_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(graph.follow_edges(_lines(spark, root)))
 
 
+def follow_communities(spark: SparkSession, root: str) -> DataFrame:
+    return communities.follow_communities(graph.follow_edges(_lines(spark, root)))
+
+
 def follow_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.page_rank(graph.follow_edges(_lines(spark, root)))
 
@@ -393,6 +405,16 @@ def most_blocked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return graph.most_blocked_accounts(_lines(spark, root))
 
 
+def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return graph.follow_suggestions(graph.follow_edges(lines), graph.subject_edges(lines, "block"))
+
+
+def post_reach(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return graph.post_reach(posts.written_posts(lines), posts.repost_targets(lines), graph.follow_edges(lines))
+
+
 # Commits.
 
 
@@ -471,6 +493,12 @@ def persist_staged_events_by_date(spark: SparkSession, root: str) -> DataFrame:
     return incremental.persist_staged_events_by_date(_lines(spark, root), output_path(spark, "staged_by_date"))
 
 
+def erase_deleted_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the staged events, then erase accounts whose last status is ``deleted`` from all that is stored."""
+    changes = tables.account_status_changes(spark, root)
+    return erasure.erase_deleted_accounts(_lines(spark, root), changes, output_path(spark, "stored_events"))
+
+
 def custom_sql_metric(spark: SparkSession, root: str) -> DataFrame:
     """An example user SQL metric (events and users per kind and action), published."""
     staged = staging.stage_events(_lines(spark, root))
