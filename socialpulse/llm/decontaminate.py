@@ -6,8 +6,9 @@ on one, the shingle that is rarest over all documents.  The shingle's offset giv
 only place where the window can start, its length must fit into the document, and the
 words there are then compared one by one.
 
-Windows are broadcast in blocks of fixed size, each with a pass over the documents, so
-a larger benchmark costs more passes, not more memory.
+Two passes over the documents do this, however large the benchmark: one counts shingles,
+one finds places to compare.  Both first look a shingle up in a broadcast bit map of bounded
+size, so that of the documents' words only those around a likely match are moved.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from socialpulse.sources.scratch import ScratchTables
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
-#: Windows in one broadcast: about 20 MB.
-BLOCK_WINDOWS = 50_000
+#: Bits of the map of sought shingles.  It has at most a 64th as many rows of 16 bytes
+#: (2 million, 32 MB), which bounds the broadcast; ten million shingles fill an eighth of it.
+MAP_BITS = 1 << 27
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -44,40 +46,53 @@ def item_windows(items: DataFrame, item: str, text: str, size: int = WINDOW_WORD
     return windows.withColumn("window_id", F.sha2(F.concat_ws(" ", "window"), 256))
 
 
-def _rarest_shingles(windows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def _places(docs: DataFrame, shingles: DataFrame, size: int, bits: int) -> DataFrame:
+    """``row, at, shingle, around``: places in ``docs`` whose shingle is one of ``shingles`` or shares its bit.
+
+    ``around`` holds the words of every window that could hold the shingle, from ``WINDOW_WORDS`` before it.
+    """
+    bit = F.pmod("shingle", F.lit(bits))
+    sought = shingles.select(bit.alias("bit")).distinct().groupBy(F.expr("bit div 64").alias("cell"))
+    sought = sought.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
+    found = docs.select("row", "words", F.posexplode_outer("words").alias("at", "word"))
+    found = found.withColumn("shingle", _shingle("words", "at", size)).withColumn("bit", bit)
+    found = found.join(F.broadcast(sought), F.expr("bit div 64 = cell")).where("getbit(bits, cast(bit % 64 as int)) = 1")
+    around = F.slice("words", F.greatest(F.col("at") - WINDOW_WORDS, F.lit(0)) + 1, F.lit(2 * WINDOW_WORDS))
+    return found.select("row", "at", "shingle", around.alias("around"))
+
+
+def _rarest_shingles(windows: DataFrame, docs: DataFrame, size: int, bits: int, tables: ScratchTables) -> DataFrame:
     """Each window with its shingle that the fewest document positions hold; windows with an absent one are left out."""
     placed = windows.select("window_id", "window", F.posexplode("window").alias("offset", "word"))
     placed = placed.where(F.col("offset") <= F.size("window") - size)
-    placed = placed.select("window_id", "window", "offset", _shingle("window", "offset", size).alias("shingle"))
-    known = F.broadcast(placed.select("shingle").distinct())
-    found = docs.select("words", F.posexplode_outer("words").alias("at", "word")).select(_shingle("words", "at", size).alias("shingle"))
-    counts = found.join(known, "shingle").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    placed = tables.save(placed.select("window_id", "window", "offset", _shingle("window", "offset", size).alias("shingle")), f"placed_{size}")
+    counts = _places(docs, placed, size, bits).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     rarity = placed.join(counts, "shingle", "left").fillna(0, ["n"])
     rarest = rarity.groupBy("window_id").agg(F.min_by(F.struct("window", "offset", "shingle", "n"), F.struct("n", "offset")).alias("r"))
     return rarest.select("window_id", "r.*").where("n > 0").drop("n")
 
 
-def window_hits(docs: DataFrame, windows: DataFrame, tables: ScratchTables, block: int = BLOCK_WINDOWS) -> DataFrame:
-    """``row, start, length, window_id``: where ``docs`` (``row, words``) hold ``windows`` (``window_id, window``)."""
-    spans = windows.groupBy(F.least(F.size("window"), F.lit(SHINGLE_WORDS)).alias("size")).count().collect()
+def window_hits(docs: DataFrame, windows: DataFrame, tables: ScratchTables, bits: int = MAP_BITS) -> DataFrame:
+    """``row, start, length, window_id``: where ``docs`` (``row, words``) hold ``windows`` (``window_id, window``).
+
+    Windows have at most ``WINDOW_WORDS`` words.  Those shorter than a shingle are sought by
+    all their words, with passes of their own.
+    """
+    shingle_words = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
     hits = []
-    for size, count in sorted((r["size"], r["count"]) for r in spans):
-        blocks = -(-count // block)
-        for k in range(blocks):
-            mine = (F.least(F.size("window"), F.lit(SHINGLE_WORDS)) == size) & (F.pmod(F.xxhash64("window_id"), F.lit(blocks)) == k)
-            rarest = tables.save(_rarest_shingles(windows.where(mine), docs, size), f"rarest_{size}_{k}")
-            found = docs.select("row", "words", F.posexplode_outer("words").alias("at", "word"))
-            found = found.withColumn("shingle", _shingle("words", "at", size)).join(F.broadcast(rarest), "shingle")
-            found = found.withColumn("start", F.col("at") - F.col("offset")).withColumn("length", F.size("window"))
-            fits = (F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.size("words"))
-            same = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("length")) == F.col("window")
-            hits.append(found.where(fits & same).select("row", "start", "length", "window_id"))
+    for size in sorted(row[0] for row in windows.select(shingle_words).distinct().collect()):
+        rarest = tables.save(_rarest_shingles(windows.where(shingle_words == size), docs, size, bits, tables), f"rarest_{size}")
+        found = _places(docs, rarest, size, bits).join(rarest, "shingle")
+        found = found.withColumn("start", F.col("at") - F.col("offset")).withColumn("length", F.size("window")).where("start >= 0")
+        first = F.col("start") - F.greatest(F.col("at") - WINDOW_WORDS, F.lit(0))
+        same = F.slice("around", first + 1, F.col("length")) == F.col("window")
+        hits.append(found.where(same).select("row", "start", "length", "window_id"))
     none = docs.sparkSession.createDataFrame([], "row struct<id: bigint, hash: bigint>, start int, length int, window_id string")
     return reduce(DataFrame.unionByName, hits) if hits else none
 
 
 def contamination(
-    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", block: int = BLOCK_WINDOWS
+    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", bits: int = MAP_BITS
 ) -> DataFrame:
     """Per row of ``docs``: ``key, n_words, n_hit, n_items, items_sha256, contaminated``.
 
@@ -91,7 +106,7 @@ def contamination(
     row = F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("hash")).alias("row")
     rows = docs.select(row, F.col(key).alias("key"), words_of(text).alias("words"))
     windows = tables.save(item_windows(items, item, "text"), "windows")
-    hits = window_hits(rows, windows.select("window_id", "window").distinct(), tables, block)
+    hits = window_hits(rows, windows.select("window_id", "window").distinct(), tables, bits)
     hits = tables.save(hits.distinct(), "hits")
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")

@@ -62,9 +62,15 @@ def test_contamination_against_brute_force(spark):
         names = ",".join(sorted(str(k) for k in found if k is not None))
         want.append((i % 12, len(words), len(hit), len(found), hashlib.sha256(names.encode()).hexdigest(), 0 < len(hit) and 20 * len(hit) >= len(words)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (50_000, 7):
-        got = decontaminate.contamination(docs, benchmark, block=block).collect()
-        assert sorted(map(tuple, got)) == sorted(want)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # A map of 7 bits lets nearly every word through; without broadcasts the windows are joined as a large benchmark's are.
+        for bits, broadcast in ((decontaminate.MAP_BITS, threshold), (7, threshold), (7, "-1")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+            got = decontaminate.contamination(docs, benchmark, bits=bits).collect()
+            assert sorted(map(tuple, got)) == sorted(want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert decontaminate.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
