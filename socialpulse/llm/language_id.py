@@ -23,6 +23,8 @@ SAMPLE_DOCUMENTS = 200
 PART_CHARACTERS = 768
 DICTIONARY_BYTES = 48 * 1024
 PIECE_BYTES = 4096
+#: Parts that are ranked for each that a dictionary takes.
+DRAWN = 5
 #: Level 7 searches far enough for the short matches that tell languages apart.
 LEVEL = 7
 #: Share of the smallest size by which the next larger must exceed it to count as certain.
@@ -45,24 +47,25 @@ def _equal_shares(parts: list[bytes], total: int) -> bytes:
     return b"".join(shares)
 
 
-def language_dictionaries(labelled: DataFrame, key: str, text: str, lang: str) -> dict[str, bytes]:
+def language_dictionaries(labelled: DataFrame, text: str, lang: str) -> dict[str, bytes]:
     """Sample text of each language; every sampled document gives an equal part, from any place in it.
 
     The place follows from a hash of the text, so copies give equal parts, which count
-    once.  The documents are the first ``SAMPLE_DOCUMENTS`` of a language by a hash of
-    their key.  Collects at most ``PART_CHARACTERS`` of each.
+    once.  Parts are drawn by their hash, ``SAMPLE_DOCUMENTS`` of a language at most, so a
+    rerun draws the same ones.  Collects at most ``PART_CHARACTERS`` of each.
     """
     tables = ScratchTables(labelled.sparkSession, "language-id")
     known = labelled.where(F.col(lang).isNotNull())
     places = F.greatest(F.length(text) - PART_CHARACTERS, F.lit(0)) + 1
     part = F.col(text).substr((F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(PART_CHARACTERS))
-    parts = known.select(F.col(lang).alias("lang"), F.col(key).alias("key"), part.alias("part")).where(F.col("part").rlike(r"\p{L}"))
+    parts = known.select(F.col(lang).alias("lang"), part.alias("part")).where(F.col("part").rlike(r"\p{L}"))
     parts = parts.withColumn("hash", F.xxhash64("part"))
-    # Hashes stand for the parts until few are left.
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "hash"))
-    distinct = parts.groupBy("lang", "hash").agg(F.min("key").alias("key")).withColumn("n", order)
-    chosen = tables.save(distinct.where(F.col("n") <= SAMPLE_DOCUMENTS).select("lang", "hash", "n"), "chosen")
-    sample = parts.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "part").distinct()
+    # Ranking needs a few times the parts that stay, not all of them: the others are passed over where they are read.
+    sizes = tables.save(parts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")), "sizes")
+    drawn = F.pmod("hash", F.lit(1 << 52)) / F.lit(float(1 << 52)) * F.col("texts") < DRAWN * SAMPLE_DOCUMENTS
+    few = parts.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "hash", "part").distinct()
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "part"))
+    sample = few.withColumn("n", order).where(F.col("n") <= SAMPLE_DOCUMENTS).select("lang", "n", "part")
     found: dict[str, list[bytes]] = {}
     for row in tables.save(sample, "sample").orderBy("lang", "n").toLocalIterator():
         found.setdefault(row["lang"], []).append(letters_only(row["part"]))

@@ -68,7 +68,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document; a third of the documents, by key, is never learned from."""
     docs, held_out = read_table(spark, root, "documents"), crc_remainder("doc_id", 3) == 1
-    dictionaries = language_id.language_dictionaries(docs.where(~held_out), "doc_id", "text", "lang")
+    dictionaries = language_id.language_dictionaries(docs.where(~held_out), "text", "lang")
     predicted = language_id.identify_languages(docs, dictionaries)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "certain")
 

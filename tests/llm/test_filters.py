@@ -76,7 +76,7 @@ def test_contamination_against_brute_force(spark):
 
 def test_languages_of_texts_not_learned_from(spark, rng):
     learned = spark.createDataFrame([(i, prose(rng, lang), lang) for i in range(40) for lang in WORDS] + [(99, None, "xx"), (98, "text", None)], "doc_id long, text string, lang string")
-    dictionaries = language_id.language_dictionaries(learned, "doc_id", "text", "lang")
+    dictionaries = language_id.language_dictionaries(learned, "text", "lang")
     assert set(dictionaries) == {"en", "de"}
     rows = [(i, prose(rng, lang, 20), lang) for i in range(20) for lang in WORDS] + [(50, None, "und"), (51, "12 !?", "und"), (52, prose(rng, "de", 9000), "de")]
     got = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, score string"), dictionaries).collect()
@@ -88,11 +88,18 @@ def test_languages_of_texts_not_learned_from(spark, rng):
 def test_dictionaries_draw_on_many_documents_and_count_copies_once(spark):
     own = [f"q{a}{b}" for a in "abcdefghij" for b in "abcdefghijklmno"]
     rows = [(i, "same header " * 100 + f"{word} " * 2000, "en") for i, word in enumerate(own)] + [(1000 + i, "copied words " * 500, "en") for i in range(300)]
-    found = language_id.language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "text", "lang")["en"]
+    found = language_id.language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang")["en"]
     assert len(found) <= language_id.DICTIONARY_BYTES and found.count(b"copied") < 60
     assert len({w for w in own if w.encode() in found}) > 100
 
 
+def test_dictionaries_hold_a_fixed_number_of_parts_of_large_languages(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 20)
+    rows = spark.range(6000).selectExpr("translate(id, '0123456789', 'abcdefghij') text", "if(id < 5990, 'en', 'de') lang")
+    found, again = (language_id.language_dictionaries(r, "text", "lang") for r in (rows, rows.repartition(5).unionByName(rows)))
+    assert {lang: len(words.split()) for lang, words in found.items()} == {"en": 20, "de": 10} and again == found
+
+
 def test_quality_rules_on_held_out_texts(spark, rng):
     def junk():
         return " ".join(w.upper() + "%%%" for w in prose(rng).split())
