@@ -16,19 +16,22 @@ stop, a restart resumes from the checkpoint without losing or repeating lines.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from socialpulse.operators import commits as commit_ops
+from socialpulse.operators.bursts import fast_likers
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.staging import stage_events, staged_columns
 from socialpulse.operators.words import keyword_token_counts
 from socialpulse.schemas import EVENT_LINES_SCHEMA, KEYWORD, REPO_COMMITS_SCHEMA, STAGED_COLUMNS
+from socialpulse.session import fix_settings
 from socialpulse.sources.event_log import LINE_KEY, parse_lines
+from socialpulse.sources.scratch import ScratchTables
 from socialpulse.sources.sinks import write_csv_file
+from socialpulse.streaming.alerts import LATENESS
 from socialpulse.streaming.landing import landing_stream, seen_lines
 from socialpulse.streaming.logs import BatchLog, SeenRows, read_if_written
 from socialpulse.streaming.tables import VersionedTable, upsert
@@ -195,66 +198,6 @@ def stream_top_words(
     return ranking.read_or_empty(spark, "word string, word_count bigint")
 
 
-FAST_STATE_SCHEMA = "us array<bigint>, owned array<boolean>, emitted boolean"
-
-
-def _has_burst(times: np.ndarray, owned: np.ndarray, n: int, seconds: int) -> bool:
-    """Whether an owned like starts ``n`` likes within ``seconds`` clock seconds (sorted input)."""
-    if len(times) < n:
-        return False
-    starts = times[: len(times) - n + 1]
-    ends = times[n - 1 :]
-    return bool(((ends // 1_000_000 - starts // 1_000_000 < seconds) & owned[: len(times) - n + 1]).any())
-
-
-def _burst_state_function(n: int, seconds: int, bucket_seconds: int):
-    """State update for one ``(user, bucket)`` key.
-
-    Like times are kept only until the key is reported: after that the state is a
-    flag.  Before it, no ``n`` likes fall within ``seconds``, so the kept times are
-    bounded by about ``(n - 1) * (bucket + margin) / seconds`` whatever the user's
-    volume; new rows are folded in chunk by chunk and the remaining chunks are only
-    drained once a burst is found.
-    """
-    horizon = seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
-
-    def update(key, batches, state):
-        user_id, bucket = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            kept_us, kept_owned, emitted = state.get
-            times = np.asarray(kept_us, dtype=np.int64)
-            owned = np.asarray(kept_owned, dtype=bool)
-        else:
-            times, owned, emitted = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool), False
-        found = False
-        for pdf in batches:
-            if emitted or found:
-                continue
-            times = np.concatenate([times, pdf["us"].to_numpy(dtype=np.int64)])
-            owned = np.concatenate([owned, pdf["owned"].to_numpy(dtype=bool)])
-            order = np.argsort(times, kind="stable")
-            times, owned = times[order], owned[order]
-            found = _has_burst(times, owned, n, seconds)
-        done = bool(emitted or found)
-        if done:
-            times, owned = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
-        expiry_ms = int((bucket + 1) * bucket_us + horizon) // 1000 + 1
-        if expiry_ms <= state.getCurrentWatermarkMs():
-            # Late likes for a finished bucket: checked against what is kept, not stored.
-            state.remove()
-        else:
-            state.update((times.tolist(), owned.tolist(), done))
-            state.setTimeoutTimestamp(expiry_ms)
-        if found and not emitted:
-            yield pd.DataFrame({"user_id": [user_id]})
-
-    return update
-
-
 def stream_fast_likers(
     spark: SparkSession,
     landing_folder: str,
@@ -266,37 +209,27 @@ def stream_fast_likers(
 ) -> DataFrame:
     """Fast likers (clock-second rule) found across micro-batches.
 
-    State is kept per ``(user, time bucket)``, holding the bucket's likes plus copies of
-    the next bucket's first ``seconds``, exactly as the batch job partitions its
-    windows, so one very active user is spread over many state keys.  A key's state
-    expires once the watermark passes the end of its look-ahead margin; each user is
-    emitted once per key and the sink keeps distinct users.
+    Each micro-batch runs the batch operator over its own likes and those kept from before,
+    so one very active user is spread over many tasks.  A like is kept until the newest one
+    is so far ahead that nothing within the allowance for late events can share a burst with
+    it.  Copies of a line count once: the original is either among those likes or not counted.
     """
-    staged = staged_stream(read_landing_stream(spark, landing_folder, max_files_per_trigger))
-    likes = staged.where((F.col("event_name") == "like") & F.col("user_id").isNotNull())
-    us = F.unix_micros("event_time")
-    own = F.floor(us / F.lit(bucket_seconds * 1_000_000))
-    home = F.struct(own.alias("bucket"), F.lit(True).alias("owned"))
-    previous = F.struct((own - 1).alias("bucket"), F.lit(False).alias("owned"))
-    margin = us - own * F.lit(bucket_seconds * 1_000_000) < F.lit(seconds * 1_000_000)
-    placed = likes.select(
-        "user_id", "event_time", us.alias("us"), F.inline(F.when(margin, F.array(home, previous)).otherwise(F.array(home)))
-    )
-    found = placed.groupBy("user_id", "bucket").applyInPandasWithState(
-        _burst_state_function(n, seconds, bucket_seconds),
-        "user_id string",
-        FAST_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    table = VersionedTable(f"{out}/table")
+    fix_settings(spark)
+    recent, users = VersionedTable(f"{out}/recent"), VersionedTable(f"{out}/table")
+    scratch = ScratchTables(spark, "fast-likers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch.distinct(), batch_id, upsert(["user_id"]))
+        likes = stage_events(batch, columns=("timestamp", "event_name", "user_id"), deduplicate=False)
+        likes = likes.where("event_name = 'like' AND user_id IS NOT NULL")
+        kept = recent.read(spark, before=batch_id)
+        likes = scratch.save(likes if kept is None else kept.unionByName(likes), "likes")
+        users.apply(fast_likers(likes, n, seconds, bucket_seconds=bucket_seconds), batch_id, upsert(["user_id"]))
+        newest = likes.agg(F.max("timestamp")).first()[0]
+        horizon = F.lit(None if newest is None else newest - LATENESS - dt.timedelta(seconds=seconds)).cast("timestamp_ntz")
+        recent.apply(likes.where(F.col("timestamp") >= horizon).distinct(), batch_id, lambda current, fresh: fresh)
 
-    _run(found.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
-    result = table.read(spark)
-    return result if result is not None else spark.createDataFrame([], "user_id string")
+    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return users.read_or_empty(spark, "user_id string")
 
 
 #: Messages per entry of the index that tells repeated deliveries.

@@ -54,3 +54,19 @@ def test_words_of_very_old_events_count_and_old_versions_go(spark, tmp_path):
     got = jobs.stream_top_words(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
     assert {r.word.strip('"'): r.word_count for r in got.collect()} == {"engineering": 4, "tea": 4}
     assert len([p for p in (tmp_path / "out/ranking").iterdir() if p.name.startswith("v")]) == 2
+
+
+def test_burst_over_two_batches_is_found_once_and_copies_do_not_make_one(spark, tmp_path):
+    def likes(user, first, last):
+        return [event(at(f"10:10:{i:02d}"), f"{LIKE}/{user}{i}", repo=user) for i in range(first, last)]
+
+    folder = str(tmp_path / "in")
+    land(spark, folder, [likes("quick", 0, 30) + likes("slow", 0, 30), likes("quick", 30, 50)])
+    copies = lines_df(spark, likes("quick", 0, 30) + likes("slow", 0, 30), file_name="landing/0.ndjson", landed_at=dt.datetime(2025, 3, 3, 12))
+    copies.coalesce(1).write.mode("append").parquet(folder)
+    land(spark, folder, [[event(at("10:30:00"), f"{LIKE}/later")]])
+    got = jobs.stream_fast_likers(spark, folder, str(tmp_path / "out"), max_files_per_trigger=1)
+    assert [r.user_id for r in got.collect()] == ["quick"]
+    # Only likes that a later one can still meet in a burst are kept.
+    kept = max((tmp_path / "out/recent").iterdir())
+    assert [r.user_id for r in spark.read.parquet(str(kept)).collect()] == ["u1"]
