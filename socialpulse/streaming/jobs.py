@@ -38,6 +38,8 @@ from socialpulse.streaming.tables import VersionedTable, upsert
 
 # Two minutes late still counts, and Spark drops what is as old as the watermark.
 WATERMARK = "2 minutes 1 millisecond"
+#: A stream's state gets so many partitions on a small cluster, or fewer if the session uses fewer.
+STATE_PARTITIONS = 16
 
 
 def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,10 +61,23 @@ def staged_stream(landing: DataFrame, text_mode: str = "json") -> DataFrame:
     return staged.withWatermark("event_time", WATERMARK).dropDuplicatesWithinWatermark(LINE_KEY)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    writer = query_builder.option("checkpointLocation", checkpoint)
+def _run(rows: DataFrame, write, checkpoint: str, mode: str = "append", available_now: bool = True, processing_time: str | None = None):
+    """Pass the micro-batches of ``rows`` to ``write``; waits for the end if only what is available is drained.
+
+    A stream keeps for good the number of state partitions that it first starts with, and
+    every micro-batch runs a task for each, full or empty.  The watermark bounds the state,
+    so two partitions per task slot are enough however many the session uses for batch jobs.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    enough = max(2 * spark.sparkContext.defaultParallelism, STATE_PARTITIONS)
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(configured), enough)))
+    try:
+        query = writer.start()  # takes its own copy of the settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
     if available_now:
         query.awaitTermination()
     return query
@@ -80,7 +95,7 @@ def stream_keyed_counts(staged: DataFrame, table: VersionedTable, keys: list[str
     def write(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id, upsert(["ts_minute", *keys]))
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
+    return _run(counts, write, checkpoint, "update", **trigger)
 
 
 def stream_likes_per_minute(spark: SparkSession, landing_folder: str, out: str, max_files_per_trigger=None) -> DataFrame:
@@ -126,9 +141,7 @@ def publish_stream(
         table.apply(batch, batch_id, upsert(keys))
         write_csv_file(table.read(batch.sparkSession), csv_path, order_by=order)
 
-    query = _run(
-        changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now=drain, processing_time=every
-    )
+    query = _run(changes, write, checkpoint, "update", available_now=drain, processing_time=every)
     return table.read_or_empty(changes.sparkSession, changes.schema) if drain else query
 
 
@@ -170,7 +183,7 @@ def stream_daily_active_users(spark: SparkSession, landing_folder: str, out: str
     def write(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id, add_counts)
 
-    _run(pairs.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    _run(pairs, write, f"{out}/_checkpoint")
     return table.read_or_empty(spark, "ts_date date, daus bigint")
 
 
@@ -194,7 +207,7 @@ def stream_top_words(
         top = top_k(counts.read(spark, batch_id + 1), k, F.desc("word_count"), F.asc("word"))
         ranking.apply(top, batch_id, lambda current, fresh: fresh)
 
-    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger), write, f"{out}/_checkpoint")
     return ranking.read_or_empty(spark, "word string, word_count bigint")
 
 
@@ -228,7 +241,7 @@ def stream_fast_likers(
         horizon = F.lit(None if newest is None else newest - LATENESS - dt.timedelta(seconds=seconds)).cast("timestamp_ntz")
         recent.apply(likes.where(F.col("timestamp") >= horizon).distinct(), batch_id, lambda current, fresh: fresh)
 
-    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger).writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    _run(read_landing_stream(spark, landing_folder, max_files_per_trigger), write, f"{out}/_checkpoint")
     return users.read_or_empty(spark, "user_id string")
 
 
@@ -259,5 +272,5 @@ def stream_commits_to_events(spark: SparkSession, commit_folder: str, out: str,
         seen.note(messages.select("seq").distinct(), batch_id)
 
     stream = landing_stream(spark, commit_folder, REPO_COMMITS_SCHEMA, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    _run(stream, write, f"{out}/_checkpoint")
     return read_if_written(spark, f"{out}/events", COMMIT_EVENTS_SCHEMA)

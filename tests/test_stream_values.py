@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from tests.helpers import event, lines_df
 
 from socialpulse.streaming import jobs
@@ -70,3 +71,17 @@ def test_burst_over_two_batches_is_found_once_and_copies_do_not_make_one(spark,
     # Only likes that a later one can still meet in a burst are kept.
     kept = max((tmp_path / "out/recent").iterdir())
     assert [r.user_id for r in spark.read.parquet(str(kept)).collect()] == ["u1"]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_active_users])
+def test_state_partitions_follow_the_cluster_not_the_batch_jobs(spark, tmp_path, job):
+    land(spark, str(tmp_path / "in"), [[event(at("10:10:00"), f"{LIKE}/1")]])
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert job(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    partitions = [p for p in (tmp_path / "out/_checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == max(2 * spark.sparkContext.defaultParallelism, jobs.STATE_PARTITIONS)
