@@ -5,7 +5,8 @@ links lead into each neighbouring group and what modularity it would gain by mov
 a random half of those that gain do move, since neighbours that all moved at once would
 keep swapping places.  When moves stop paying, groups become the nodes of a smaller graph
 and the rounds start again.  A round joins the links with one label per node and
-aggregates them, so a widely followed account is no task of its own.
+aggregates them, so a widely followed account is no task of its own.  Its joins are merge
+joins: broadcasts would pass the accounts through the driver several times a round.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ def _weigh_moves(links: DataFrame, nodes: DataFrame, ends: int, turn: int) -> Da
     ``nodes`` holds ``node, degree, inner, label``; ``inner`` counts link ends inside the node itself.
     """
     totals = nodes.groupBy("label").agg(F.sum("degree").alias("total"))
-    near = links.join(nodes.select(F.col("node").alias("dst"), "label"), "dst").select(F.col("src").alias("node"), "label", "weight")
+    near = links.join(nodes.select(F.col("node").alias("dst"), "label").hint("merge"), "dst").select(F.col("src").alias("node"), "label", "weight")
     # The present group is an option even for a node without links into it.
     near = near.unionByName(nodes.select("node", "label", F.lit(0).cast("long").alias("weight")))
-    options = near.groupBy("node", "label").agg(F.sum("weight").alias("weight")).join(totals, "label")
-    options = options.withColumnRenamed("label", "option").join(nodes, "node")
+    options = near.groupBy("node", "label").agg(F.sum("weight").alias("weight")).join(totals.hint("merge"), "label")
+    options = options.withColumnRenamed("label", "option").join(nodes.hint("merge"), "node")
     stays = F.col("option") == F.col("label")
     others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
     options = options.withColumn("score", F.col("weight") - F.col("degree") * others / F.lit(float(ends)))
