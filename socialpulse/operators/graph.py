@@ -117,14 +117,18 @@ def page_rank(
     Nodes without out-edges spread their rank evenly over all nodes.  Each round is
     one join of the edge table with the current ranks, one aggregate by target and
     one small aggregate that yields both the L1 change and the next round's dangling
-    mass; iteration stops when the L1 change falls below ``tolerance``.
+    mass; iteration stops when the L1 change falls below ``tolerance``.  Rounds work on
+    numbers instead of user ids, which are several times as long.
     """
     spark = edges.sparkSession
     tables = ScratchTables(spark, "page-rank")
     edges = tables.save(edges.select("src", "dst"), "edges")
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    users = edges.select(F.col("src").alias("user_id")).unionByName(edges.select(F.col("dst").alias("user_id"))).distinct()
+    users = tables.save(users.withColumn("node", F.monotonically_increasing_id()), "users")
+    numbered = edges.join(users.toDF("src", "from"), "src").join(users.toDF("dst", "to"), "dst")
+    edges = tables.save(numbered.select(F.col("from").alias("src"), F.col("to").alias("dst")), "edges")
     out_degree = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
-    nodes = tables.save(nodes.join(out_degree, "node", "left").fillna(0, ["out_degree"]), "nodes")
+    nodes = tables.save(users.select("node").join(out_degree, "node", "left").fillna(0, ["out_degree"]), "nodes")
     stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("out_degree") == 0, F.lit(1)))).first()
     n, dangling_nodes = stats[0], stats[1]
     if n == 0:
@@ -152,7 +156,7 @@ def page_rank(
             break
     else:
         raise RuntimeError(f"ranks still move by {summary[0]:.3g} in total after {max_rounds} rounds")
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    return users.join(ranks, "node").select("user_id", "rank")
 
 
 _FOLLOW_EDGES_CTE = STAGED_EVENTS_CTE + """

@@ -9,6 +9,20 @@ from socialpulse.sources.scratch import ScratchTables
 from socialpulse.streaming import landing
 
 
+def test_page_rank_rounds_work_on_numbers(spark, monkeypatch):
+    saved = []
+
+    class Watched(ScratchTables):
+        def save(self, df, name, *partitions):
+            saved.append((name, dict(df.dtypes)))
+            return super().save(df, name, *partitions)
+
+    monkeypatch.setattr(graph, "ScratchTables", Watched)
+    ranks = {r.user_id: r["rank"] for r in graph.page_rank(spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")).collect()}
+    assert {u: round(r, 9) for u, r in ranks.items()} == {"a": 0.5, "b": 0.5}
+    assert {types["node"] for name, types in saved if name == "ranks"} == {"bigint"}
+
+
 def test_community_rounds_broadcast_no_accounts(spark):
     links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "src string, dst string, weight long")
     nodes = spark.createDataFrame([("a", 1, 0, "a"), ("b", 1, 0, "b")], "node string, degree long, inner long, label string")
