@@ -69,13 +69,14 @@ def stage_landed_files(
     ledger = BatchLog(f"{out}/ledger", LEDGER_SCHEMA, _merged_ledger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = seen.new(stage_and_quarantine(batch), batch_id).persist()
+        read = stage_and_quarantine(batch).persist()  # looked through for earlier lines, then written
+        lines = seen.new(read, batch_id)
         staged, rejected = split_staging(lines)
         staged.write.mode("overwrite").parquet(f"{out}/staged/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         ledger.add(_count_lines(lines), batch_id)
         seen.note(lines, batch_id)
-        lines.unpersist()
+        read.unpersist()
 
     landed = landing_stream(spark, landing_folder, EVENT_LINES_SCHEMA, max_files_per_trigger)
     query = landed.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True)

@@ -28,3 +28,19 @@ def test_community_rounds_broadcast_no_accounts(spark):
     nodes = spark.createDataFrame([("a", 1, 0, "a"), ("b", 1, 0, "b")], "node string, degree long, inner long, label string")
     moves = communities._weigh_moves(links, nodes, 2, 0)
     assert "Broadcast" not in moves._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landed_lines_are_kept_before_they_are_looked_up(spark, tmp_path, monkeypatch):
+    kept = []
+
+    class Watched(landing.SeenRows):
+        def new(self, rows, batch_id):
+            kept.append(rows.is_cached)
+            return super().new(rows, batch_id)
+
+    monkeypatch.setattr(landing, "SeenRows", Watched)
+    lines = lines_df(spark, [event("2025-03-03T10:10:00", "a.b.feed.like/1"), "torn"], landed_at=dt.datetime(2025, 3, 3, 12))
+    lines.coalesce(1).write.parquet(str(tmp_path / "in"))
+    staged, rejected, ledger = landing.stage_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert (staged.count(), rejected.count(), ledger.first().lines) == (1, 1, 2)
+    assert kept == [True]
