@@ -73,7 +73,13 @@ def test_burst_over_two_batches_is_found_once_and_copies_do_not_make_one(spark,
     assert [r.user_id for r in spark.read.parquet(str(kept)).collect()] == ["u1"]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_daily_active_users])
+WITH_STATE = [
+    jobs.stream_daily_active_users,
+    jobs.stream_likes_per_minute,
+]
+
+
+@pytest.mark.parametrize("job", WITH_STATE)
 def test_state_partitions_follow_the_cluster_not_the_batch_jobs(spark, tmp_path, job):
     land(spark, str(tmp_path / "in"), [[event(at("10:10:00"), f"{LIKE}/1")]])
     configured = spark.conf.get("spark.sql.shuffle.partitions")
