@@ -76,6 +76,7 @@ def test_burst_over_two_batches_is_found_once_and_copies_do_not_make_one(spark,
 WITH_STATE = [
     jobs.stream_daily_active_users,
     jobs.stream_likes_per_minute,
+    jobs.stream_publish_likes_csv,
 ]
 
 
