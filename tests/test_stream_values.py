@@ -77,6 +77,7 @@ WITH_STATE = [
     jobs.stream_daily_active_users,
     jobs.stream_likes_per_minute,
     jobs.stream_publish_likes_csv,
+    jobs.stream_events_per_minute_by_kind,
 ]
 
 
