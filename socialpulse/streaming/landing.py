@@ -13,6 +13,7 @@ from socialpulse.functions.times import seconds_between
 from socialpulse.operators.staging import split_staging, stage_and_quarantine
 from socialpulse.operators.staging_sql import STAGED_EVENTS_CTE
 from socialpulse.schemas import EVENT_LINES_SCHEMA
+from socialpulse.sources.event_log import LINE_KEY
 from socialpulse.streaming.logs import BatchLog, SeenRows, read_if_written
 
 STAGED_SCHEMA = "file_name string, line_no long, timestamp timestamp_ntz, action string, event_name string, record_text string, user_id string"
@@ -69,7 +70,10 @@ def stage_landed_files(
     ledger = BatchLog(f"{out}/ledger", LEDGER_SCHEMA, _merged_ledger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        read = stage_and_quarantine(batch).persist()  # looked through for earlier lines, then written
+        # Kept rows get as many partitions as their size needs, not one per shuffle partition of the session.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        # A landed file is often a single split, so lines are dealt out before they are parsed.
+        read = stage_and_quarantine(batch.repartition(*LINE_KEY)).persist()  # looked through for earlier lines, then written
         lines = seen.new(read, batch_id)
         staged, rejected = split_staging(lines)
         staged.write.mode("overwrite").parquet(f"{out}/staged/batch={batch_id}")

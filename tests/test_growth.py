@@ -44,3 +44,16 @@ def test_landed_lines_are_kept_before_they_are_looked_up(spark, tmp_path, monkey
     staged, rejected, ledger = landing.stage_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert (staged.count(), rejected.count(), ledger.first().lines) == (1, 1, 2)
     assert kept == [True]
+
+
+def test_small_batches_of_landed_lines_are_written_as_one_file(spark, tmp_path):
+    events = [event(f"2025-03-03T10:10:{i:02d}", f"a.b.feed.like/{i}") for i in range(60)]
+    lines_df(spark, events, landed_at=dt.datetime(2025, 3, 3, 12)).coalesce(1).write.parquet(str(tmp_path / "in"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        staged, _, _ = landing.stage_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    assert staged.count() == 60
+    assert len(list((tmp_path / "out/staged/batch=0").glob("part-*.parquet"))) == 1
