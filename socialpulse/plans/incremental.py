@@ -25,8 +25,11 @@ def _version(root: str, n: int) -> str:
 
 
 def replace_keys(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose keys are absent from ``fresh``, plus all of ``fresh``; null keys equal each other."""
-    replaced = fresh.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    """Rows of ``current`` whose keys are absent from ``fresh``, plus all of ``fresh``; null keys equal each other.
+
+    A merge join, since a broadcast would pass through the driver in every micro-batch of a stream.
+    """
+    replaced = fresh.select(*(F.col(k).alias(f"_{k}") for k in keys)).hint("merge")
     kept = current.join(replaced, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)), "left_anti")
     return kept.unionByName(fresh)
 

@@ -7,6 +7,7 @@ from tests.helpers import event, lines_df
 from socialpulse.operators import communities, graph
 from socialpulse.sources.scratch import ScratchTables
 from socialpulse.streaming import landing
+from socialpulse.streaming.tables import upsert
 
 
 def test_page_rank_rounds_work_on_numbers(spark, monkeypatch):
@@ -57,3 +58,10 @@ def test_small_batches_of_landed_lines_are_written_as_one_file(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", configured)
     assert staged.count() == 60
     assert len(list((tmp_path / "out/staged/batch=0").glob("part-*.parquet"))) == 1
+
+
+def test_published_counts_are_replaced_without_broadcasts(spark):
+    current = spark.createDataFrame([(1, 5), (None, 6), (2, 7)], "minute int, n int")
+    merged = upsert(["minute"])(current, spark.createDataFrame([(1, 8), (None, 9)], "minute int, n int"))
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert {(r.minute, r.n) for r in merged.collect()} == {(1, 8), (None, 9), (2, 7)}
