@@ -70,9 +70,10 @@ class MetricTables:
     def _add_peaks(self, events: DataFrame, batch_id: int) -> None:
         fresh = events.where("event_name = 'like' AND user_id IS NOT NULL").select("user_id", "timestamp", "ts_date")
         self.likes.add(fresh, batch_id)
-        spans = fresh.groupBy("ts_date").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).collect()
-        spans = [(r["first"] - _MARGIN, r["last"] + _MARGIN) for r in spans]  # one per calendar day
-        dates = {first.date() for first, _ in spans} | {last.date() for _, last in spans}
+        days = fresh.groupBy("ts_date").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).collect()
+        spans = [(day["first"] - _MARGIN, day["last"] + _MARGIN) for day in days]
+        # Both ends of a span can lie outside its day.
+        dates = {day["ts_date"] for day in days} | {end.date() for span in spans for end in span}
         near = F.lit(False)
         for first, last in spans:
             near |= F.col("timestamp").between(F.lit(first), F.lit(last))

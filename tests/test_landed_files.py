@@ -117,6 +117,15 @@ def test_metric_files_stay_current_with_late_lines_and_restarts(spark, tmp_path)
     assert read_files(out)["fast-likers.csv"][1:] == [["slow", "55"], ["bot", "51"]]
 
 
+def test_burst_on_a_day_with_likes_around_both_midnights(spark, tmp_path):
+    day = "2025-03-10T"
+    second = burst("bot", 25, f"{day}10:00:20", f"{day}10:00:30") + [event(f"{day}{clock}", f"{LIKE}/{clock}") for clock in ("00:00:10", "23:59:50")]
+    tables = metrics.MetricTables(str(tmp_path))
+    for i, events in enumerate((burst("bot", 30, f"{day}10:00:00", f"{day}10:00:10"), second)):
+        tables.add(lines_df(spark, events, f"{i}"), i)
+    assert rows(tables.peaks.read(spark)) == [("bot", 55)]
+
+
 @pytest.mark.parametrize("per_batch", [1, 3])
 def test_each_episode_is_alerted_once_when_it_closes(spark, tmp_path, per_batch):
     start = dt.datetime(2025, 3, 10, 10)
