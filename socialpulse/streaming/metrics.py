@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from socialpulse.functions.records import string_field
@@ -28,12 +28,21 @@ from socialpulse.streaming.landing import ANY_AGE
 from socialpulse.streaming.logs import BatchLog
 
 _MARGIN = dt.timedelta(seconds=bursts.DEFAULT_SECONDS)
+_ACTIVE = f"event_name IN {ACTIVITY_KINDS}"
+_USER_LIKE = "event_name = 'like' AND user_id IS NOT NULL"
 
 
 def _by(key: str, how, value: str):
     return lambda rows: rows.groupBy(key).agg(how(value).alias(value))
 
 
+def _active_days(events: DataFrame) -> list[Row]:
+    """One row per calendar day with activity: ``ts_date`` and the users' first and last like."""
+    liked_at = F.when(F.expr(_USER_LIKE), F.col("timestamp"))
+    days = events.where(_ACTIVE).groupBy("ts_date")
+    return days.agg(F.min(liked_at).alias("first_like"), F.max(liked_at).alias("last_like")).collect()
+
+
 class MetricTables:
     """The tables behind the four files, below ``folder``."""
 
@@ -52,33 +61,34 @@ class MetricTables:
         events = valid_lines(lines, "timestamp", "event_name", F.col("repo").alias("user_id"), text, deduplicate=False)
         events = events.drop("file_name", "line_no").withColumn("ts_date", F.to_date("timestamp")).persist()
         posts = events.where("text IS NOT NULL")
+        # The first use parses and keeps the lines; if it were four at once, executors would parse the same lines.
+        days = _active_days(events)
         run_concurrently({
             "likes": lambda: self.minutes.add(likes.likes_per_minute(events), batch_id),
             "words": lambda: self.words.add(words.keyword_post_words(posts).groupBy("word").agg(F.count(F.lit(1)).alias("word_count")), batch_id),
-            "users": lambda: self._add_users(events, batch_id),
-            "peaks": lambda: self._add_peaks(events, batch_id),
+            "users": lambda: self._add_users(events, days, batch_id),
+            "peaks": lambda: self._add_peaks(events, days, batch_id),
         })
         events.unpersist()
 
-    def _add_users(self, events: DataFrame, batch_id: int) -> None:
-        active = events.where(F.col("event_name").isin(list(ACTIVITY_KINDS))).select("user_id", "ts_date").distinct()
+    def _add_users(self, events: DataFrame, days: list[Row], batch_id: int) -> None:
+        active = events.where(_ACTIVE).select("user_id", "ts_date").distinct()
         self.users.add(active, batch_id)
-        dates = [r["ts_date"] for r in active.select("ts_date").distinct().collect()]  # one row per calendar day
+        dates = [day["ts_date"] for day in days]
         touched = self.users.read(events.sparkSession, batch_id + 1).where(F.col("ts_date").isin(dates))
         self.daus.add(touched.groupBy("ts_date").agg(F.count_distinct("user_id").alias("daus")), batch_id)
 
-    def _add_peaks(self, events: DataFrame, batch_id: int) -> None:
-        fresh = events.where("event_name = 'like' AND user_id IS NOT NULL").select("user_id", "timestamp", "ts_date")
+    def _add_peaks(self, events: DataFrame, days: list[Row], batch_id: int) -> None:
+        fresh = events.where(_USER_LIKE).select("user_id", "timestamp", "ts_date")
         self.likes.add(fresh, batch_id)
-        days = fresh.groupBy("ts_date").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).collect()
-        spans = [(day["first"] - _MARGIN, day["last"] + _MARGIN) for day in days]
+        spans = [(day["first_like"] - _MARGIN, day["last_like"] + _MARGIN) for day in days if day["first_like"]]
         # Both ends of a span can lie outside its day.
-        dates = {day["ts_date"] for day in days} | {end.date() for span in spans for end in span}
+        dates = {day["ts_date"] for day in days if day["first_like"]} | {end.date() for span in spans for end in span}
         near = F.lit(False)
         for first, last in spans:
             near |= F.col("timestamp").between(F.lit(first), F.lit(last))
-        around = self.likes.read(events.sparkSession, batch_id + 1).where(F.col("ts_date").isin(list(dates)) & near)
-        around = around.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+        earlier = self.likes.read(events.sparkSession, batch_id).where(F.col("ts_date").isin(list(dates)) & near)
+        around = earlier.join(fresh.select("user_id").distinct(), "user_id", "left_semi").unionByName(fresh)
         self.peaks.add(bursts.fast_liker_counts(around.withColumn("event_name", F.lit("like"))), batch_id)
 
     def publish(self, spark: SparkSession, folder: str) -> None:

@@ -126,6 +126,29 @@ def test_burst_on_a_day_with_likes_around_both_midnights(spark, tmp_path):
     assert rows(tables.peaks.read(spark)) == [("bot", 55)]
 
 
+def test_metrics_share_one_parse_and_reread_only_earlier_likes(spark, tmp_path, monkeypatch):
+    spark.catalog.clearCache()
+    parsed, read_back = [], []
+    together = metrics.run_concurrently
+
+    def watched(tasks):
+        if "peaks" in tasks:
+            parsed.append(sum(kept.numCachedPartitions() for kept in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return together(tasks)
+
+    monkeypatch.setattr(metrics, "run_concurrently", watched)
+    tables = metrics.MetricTables(str(tmp_path))
+    read = tables.likes.read
+    monkeypatch.setattr(tables.likes, "read", lambda session, before=None: read_back.append(read(session, before).count()) or read(session, before))
+    halves = burst("bot", 30, "2025-03-10T10:00:00", "2025-03-10T10:00:10"), burst("bot", 25, "2025-03-10T10:00:20", "2025-03-10T10:00:30")
+    odd = [event("0000-01-01T00:00:00", None, repo=None), event("2025-03-12T10:00:00", f"{LIKE}/nobody", repo=None), "torn {"]
+    for i, events in enumerate((*halves, halves[1], odd, ["torn {"])):
+        tables.add(lines_df(spark, events, f"{i}"), min(i, 1) if i < 3 else i - 1)  # the second batch comes again
+    assert parsed and all(parsed) and read_back == [0, 30, 30, 55, 55]
+    assert rows(tables.peaks.read(spark)) == [("bot", 55)]
+    assert rows(tables.daus.read(spark)) == [(dt.date(2025, 3, 10), 1), (dt.date(2025, 3, 12), 0)]
+
+
 @pytest.mark.parametrize("per_batch", [1, 3])
 def test_each_episode_is_alerted_once_when_it_closes(spark, tmp_path, per_batch):
     start = dt.datetime(2025, 3, 10, 10)
