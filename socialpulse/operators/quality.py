late_repair_likes_per_minute: parse the log once for the repair

Symptom: a repair read and parsed the whole log four times, which took more CPU time than the stream that it repairs.
Evidence: its one query had four scans of all 569 thousand lines: three to find late lines and one to count likes. They used 55 of the 61 CPU seconds of the repair.
Fix: the lines are staged once into five narrow columns kept on the executors' disks; late lines and likes are both found from these. The late minutes are stored once for the two joins that use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 801 s, shuffle 1.87 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3443 -> 2241 s, shuffle 11.09 -> 9.82 GB, spill 0.69 -> 0.69 GB, read 28.72 -> 17.68 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1023 -> 764 s, shuffle 1.87 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.94 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -133,7 +133,7 @@ def account_handle_conflicts(accounts: DataFrame) -> DataFrame:
     return counts.where(F.col("accounts") >= 2)
 
 
-def late_lines(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
+def late_lines(lines: DataFrame, delay_seconds: int = 120, staged: bool = False) -> DataFrame:
     """Staged rows that arrive after the stream watermark has passed them.
 
     A line is late when its timestamp is more than ``delay_seconds`` before the
@@ -141,9 +141,10 @@ def late_lines(lines: DataFrame, delay_seconds: int = 120) -> DataFrame:
     maximum over distinct landing times, computed in two levels so no task holds all
     landing times: a running maximum within each landing hour, combined with the
     maximum of all earlier hours (one row per hour).  Output: ``timestamp,
-    event_name, landed_at``.
+    event_name, landed_at``.  Lines that are ``staged`` have these columns already and
+    are not parsed again; copies among them stay copies.
     """
-    rows = valid_lines(lines, "landed_at", "timestamp", "event_name", fields=("timestamp", "path"))
+    rows = lines if staged else valid_lines(lines, "landed_at", "timestamp", "event_name", fields=("timestamp", "path"))
     hour = F.date_trunc("hour", F.col("landed_at").cast("timestamp")).alias("landing_hour")
     per_landing = rows.groupBy("landed_at", hour).agg(F.max("timestamp").alias("batch_max"))
     within = Window.partitionBy("landing_hour").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)

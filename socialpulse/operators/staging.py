@@ -55,22 +55,23 @@ STAGED_SOURCES = {
 }
 
 
-def stage_events(lines: DataFrame, text_mode: str = "json", columns=None, deduplicate: bool = True) -> DataFrame:
+def stage_events(lines: DataFrame, text_mode: str = "json", columns=None, deduplicate: bool = True, extra=()) -> DataFrame:
     """Stage landed event lines: one row per distinct valid line, in the staged schema.
 
     ``columns`` restricts the staged columns beyond the ``file_name, line_no`` key;
     a job that reads only time and kind then parses only those raw fields (the
     nested record is not even re-encoded), and neither decodes texts nor shuffles them.
     ``deduplicate=False`` keeps copies of a line (identical rows) for jobs that are
-    insensitive to them or collapse them on their own partitioning.
+    insensitive to them or collapse them on their own partitioning.  ``extra`` names
+    columns of the landed lines to keep besides, such as ``landed_at``.
     """
     exprs = staged_columns(text_mode)
     wanted = [c for c in STAGED_COLUMNS[2:] if columns is None or c in columns]
     fields = tuple(dict.fromkeys(["timestamp", *[STAGED_SOURCES[c] for c in wanted]]))
     parsed = parse_lines(lines, fields).where(F.col("reason").isNull())
     if not deduplicate:
-        return parsed.select("file_name", "line_no", *[exprs[c].alias(c) for c in wanted])
-    return distinct_lines(parsed, *[exprs[c].alias(c) for c in wanted])
+        return parsed.select("file_name", "line_no", *[exprs[c].alias(c) for c in wanted], *extra)
+    return distinct_lines(parsed, *[exprs[c].alias(c) for c in wanted], *extra)
 
 
 def stage_and_quarantine(lines: DataFrame, text_mode: str = "json", deduplicate: bool = True) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.operators import likes, staging
 from socialpulse.operators.quality import late_lines
 from socialpulse.schemas import ACTIVITY_KINDS
+from socialpulse.sources.event_log import distinct_lines
 from socialpulse.sources.scratch import ScratchTables
 
 
@@ -162,14 +164,21 @@ def late_repair_likes_per_minute(lines: DataFrame, streamed: DataFrame, table_di
 
     Minutes with late lines are recomputed from all staged rows and overwrite the
     streamed rows of those minutes; other minutes keep their streamed counts.
+
+    The log is parsed once, into a few narrow columns on the executors' disks.  Copies of a
+    line make no other minute late, so they are only collapsed for counting likes.
     """
     spark = lines.sparkSession
-    late_minutes = late_lines(lines).select(
+    rows = staging.stage_events(lines, columns=("timestamp", "event_name"), deduplicate=False, extra=("landed_at",))
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    rows.count()  # else the branches of the next query would start together and each parse the log
+    late_minutes = late_lines(rows, staged=True).select(
         F.date_trunc("minute", F.col("timestamp").cast("timestamp")).cast("timestamp_ntz").alias("ts_minute")
     ).distinct()
-    staged = staging.stage_events(lines, columns=("timestamp", "event_name"))
-    fresh = likes.likes_per_minute(staged).join(late_minutes, "ts_minute", "left_semi")
+    late_minutes = ScratchTables(spark, "late-repair").save(late_minutes, "minutes")  # read by both joins
+    fresh = likes.likes_per_minute(distinct_lines(rows, "timestamp", "event_name")).join(late_minutes, "ts_minute", "left_semi")
     current = streamed.join(late_minutes, "ts_minute", "left_anti")
     target = _version(table_dir, 1)
     current.unionByName(fresh).write.mode("overwrite").parquet(target)
+    rows.unpersist()
     return spark.read.parquet(target)

@@ -1,14 +1,39 @@
 """Incremental maintenance and publishing: equal to full rebuilds, safe to rerun."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from socialpulse.operators import activity, staging
+from socialpulse.operators import activity, quality, staging
 from socialpulse.plans import incremental, publish
 from socialpulse.sources import tables
 from tests.conftest import data_root
+from tests.helpers import event, lines_df
+
+LIKE = "a.b.feed.like/1"
+
+
+def test_late_repair_parses_the_log_once_and_counts_copies_once(spark, tmp_path, monkeypatch):
+    spark.catalog.clearCache()
+    kept = []
+
+    def watched(rows, *args, **kwargs):
+        kept.append(sum(table.numCachedPartitions() for table in spark.sparkContext._jsc.sc().getRDDStorageInfo()) if rows.is_cached else 0)
+        return quality.late_lines(rows, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "late_lines", watched)
+    clock = dt.datetime(2025, 3, 10, 10)
+    early = lines_df(spark, [event("2025-03-10T09:59:00", LIKE), event("2025-03-10T09:59:30", None, repo=None), "torn {"], "a", clock)
+    late = lines_df(spark, [event("2025-03-10T09:00:00", LIKE), event("2025-03-10T09:00:01", LIKE, repo=None)], "b", clock + dt.timedelta(hours=2))
+    again = late.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 HOUR"))
+    # The streamed count of the minute without late lines is made up, to show that it stays.
+    streamed = spark.createDataFrame([(dt.datetime(2025, 3, 10, 9, 59), 7)], "ts_minute timestamp_ntz, likes long")
+    for name, lines, wanted in (("all", early.unionByName(late).unionByName(again), {0: 2, 59: 7}), ("none", early.limit(0), {59: 7})):
+        repaired = incremental.late_repair_likes_per_minute(lines, streamed, str(tmp_path / name))
+        assert {r.ts_minute.minute: r.likes for r in repaired.collect()} == wanted
+    assert kept[0] > 0
 
 
 def _lines(spark):
