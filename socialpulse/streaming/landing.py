@@ -6,6 +6,7 @@ late or twice shows in it instead of vanishing behind a watermark.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +76,14 @@ def stage_landed_files(
         # A landed file is often a single split, so lines are dealt out before they are parsed.
         read = stage_and_quarantine(batch.repartition(*LINE_KEY)).persist()  # looked through for earlier lines, then written
         lines = seen.new(read, batch_id)
+        if lines is not read:  # earlier lines were looked up and left out, which each use below would repeat
+            lines = lines.persist(StorageLevel.DISK_ONLY)
         staged, rejected = split_staging(lines)
         staged.write.mode("overwrite").parquet(f"{out}/staged/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         ledger.add(_count_lines(lines), batch_id)
         seen.note(lines, batch_id)
+        lines.unpersist()
         read.unpersist()
 
     landed = landing_stream(spark, landing_folder, EVENT_LINES_SCHEMA, max_files_per_trigger)

@@ -47,6 +47,19 @@ def test_landed_lines_are_kept_before_they_are_looked_up(spark, tmp_path, monkey
     assert kept == [True]
 
 
+def test_lines_that_landed_before_are_looked_up_once(spark, tmp_path, monkeypatch):
+    spark.catalog.clearCache()
+    kept, count = [], landing._count_lines
+    monkeypatch.setattr(landing, "_count_lines", lambda lines: kept.append(lines.is_cached) or count(lines))
+    lines = lines_df(spark, [event("2025-03-03T10:10:00", "a.b.feed.like/1"), "torn", event("2025-03-03T10:11:00", None, repo=None)])
+    for part in (lines.where("line_no < 3"), lines.unionByName(lines), lines):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        staged, rejected, ledger = landing.stage_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert (staged.count(), rejected.count(), [tuple(r)[1:4] for r in ledger.collect()]) == (2, 1, [(3, 2, 1)])
+    assert kept == [True] * 3
+    assert not list(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+
 def test_small_batches_of_landed_lines_are_written_as_one_file(spark, tmp_path):
     events = [event(f"2025-03-03T10:10:{i:02d}", f"a.b.feed.like/{i}") for i in range(60)]
     lines_df(spark, events, landed_at=dt.datetime(2025, 3, 3, 12)).coalesce(1).write.parquet(str(tmp_path / "in"))
